@@ -69,7 +69,11 @@ def keyword_hit(keyword: str, text: str = "text", hashtags: str = "hashtags") ->
     return text_or_tags_hit(text, hashtags, [keyword])
 
 
-def topic_hit(terms: Iterable[str], text: str = "text", hashtags: str = "hashtags") -> Column:
+def topic_hit(terms: Iterable[str], text: str = "text", hashtags: str = "hashtags",
+              fold_terms: bool = False) -> Column:
+    """Topic hit test. Terms match as stored; ``fold_terms`` lower-cases them
+    first so that capitalised terms can hit too."""
+    terms = [t.lower() for t in terms] if fold_terms else list(terms)
     return text_or_tags_hit(text, hashtags, terms)
 
 
@@ -78,9 +82,9 @@ def keyword_flag(posts: DataFrame, keyword: str) -> DataFrame:
     return posts.select("id", flag_value(keyword_hit(keyword)).alias("keyword_flag"))
 
 
-def topic_flag(posts: DataFrame, terms: Iterable[str]) -> DataFrame:
+def topic_flag(posts: DataFrame, terms: Iterable[str], fold_terms: bool = False) -> DataFrame:
     """(id, topic_flag) for every posts row, repeats kept."""
-    return posts.select("id", flag_value(topic_hit(terms)).alias("topic_flag"))
+    return posts.select("id", flag_value(topic_hit(terms, fold_terms=fold_terms)).alias("topic_flag"))
 
 
 def _per_label_hits(labels: Mapping[str, Column], label_name: str) -> Column:
