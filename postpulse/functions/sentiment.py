@@ -19,30 +19,49 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .text import ColumnOrName, _col
 
 # Largest lexicon held as plan literals; larger lexicons are joined instead.
 DEFAULT_MAX_LITERAL_WORDS = 50_000
 
 
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 @dataclass(frozen=True)
 class LiteralLexicon:
-    """Positive and negative entries as plain sets; a word is in at most one."""
+    """Positive and negative entries as plain sets; a word is in at most one.
+
+    Polarity tests are emitted as one SQL expression with two ``IN`` lists,
+    which the optimizer turns into hash-set lookups; building them as one
+    expression keeps plan construction to a single call however long the
+    lists are.
+    """
 
     positive: tuple[str, ...]
     negative: tuple[str, ...]
 
-    def polarity(self, token: ColumnOrName) -> Column:
-        t = _col(token)
-        expr = F.lit(0)
-        if self.negative:
-            expr = F.when(t.isin(list(self.negative)), F.lit(-1)).otherwise(expr)
+    def polarity_sql(self, token_sql: str) -> str:
+        parts = ["CASE"]
         if self.positive:
-            expr = F.when(t.isin(list(self.positive)), F.lit(1)).otherwise(expr)
-        return expr.cast("int")
+            parts.append(f"WHEN {token_sql} IN ({', '.join(map(sql_string, self.positive))}) THEN 1")
+        if self.negative:
+            parts.append(f"WHEN {token_sql} IN ({', '.join(map(sql_string, self.negative))}) THEN -1")
+        parts.append("ELSE 0 END")
+        return " ".join(parts)
+
+    def polarity(self, token_column: str) -> Column:
+        """Polarity of the token held in the named string column."""
+        return F.expr(f"CAST({self.polarity_sql(_quoted(token_column))} AS INT)")
+
+    def polarity_sum(self, tokens_column: str) -> Column:
+        """Sum of polarities over the named array-of-tokens column."""
+        return F.expr(f"aggregate({_quoted(tokens_column)}, 0, (acc, t) -> acc + {self.polarity_sql('t')})")
+
 
-    def polarity_sum(self, token_array: ColumnOrName) -> Column:
-        return F.aggregate(_col(token_array), F.lit(0), lambda acc, t: acc + self.polarity(t))
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 class Scorer:
@@ -54,15 +73,41 @@ class Scorer:
     fits the literal path; nothing larger ever reaches the Spark driver.
     """
 
-    def __init__(self, lexicon: DataFrame, max_literal_words: int = DEFAULT_MAX_LITERAL_WORDS):
+    def __init__(self, lexicon: DataFrame, max_literal_words: int = DEFAULT_MAX_LITERAL_WORDS,
+                 literal: LiteralLexicon | None = None, probe: bool = True):
         self.lexicon = lexicon
-        rows = lexicon.select("word", "polarity").limit(max_literal_words + 1).collect()
-        if len(rows) <= max_literal_words:
-            positive = tuple(sorted(r.word for r in rows if r.polarity > 0))
-            negative = tuple(sorted(r.word for r in rows if r.polarity < 0))
-            self.literal: LiteralLexicon | None = LiteralLexicon(positive, negative)
-        else:
-            self.literal = None
+        self.literal = literal
+        if literal is None and probe:
+            rows = lexicon.select("word", "polarity").limit(max_literal_words + 1).collect()
+            if len(rows) <= max_literal_words:
+                positive = tuple(sorted(r.word for r in rows if r.polarity > 0))
+                negative = tuple(sorted(r.word for r in rows if r.polarity < 0))
+                self.literal = LiteralLexicon(positive, negative)
+
+    @classmethod
+    def from_word_lists(cls, positive: DataFrame, negative: DataFrame,
+                        max_literal_words: int = DEFAULT_MAX_LITERAL_WORDS) -> Scorer:
+        """Build a scorer straight from the two word lists (column ``word``).
+
+        Each list is lower-cased by Spark and fetched with a row bound, with
+        no shuffle; repeats are merged on the driver. Lists beyond the bound
+        leave the scorer on the join path.
+        """
+        from ..sources.lexicon import scoring_lexicon
+
+        lexicon = scoring_lexicon(positive, negative)
+
+        def fetch(df: DataFrame) -> list[str] | None:
+            rows = df.select(F.lower("word").alias("w")).where(F.col("w").isNotNull()).limit(
+                max_literal_words + 1).collect()
+            return None if len(rows) > max_literal_words else [r.w for r in rows]
+
+        pos, neg = fetch(positive), fetch(negative)
+        if pos is None or neg is None or len(set(pos) | set(neg)) > max_literal_words:
+            return cls(lexicon, max_literal_words, probe=False)
+        pos_set = set(pos)
+        literal = LiteralLexicon(tuple(sorted(pos_set)), tuple(sorted(set(neg) - pos_set)))
+        return cls(lexicon, max_literal_words, literal=literal)
 
     @property
     def is_literal(self) -> bool:

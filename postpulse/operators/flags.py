@@ -24,7 +24,10 @@ MAX_TERMS = 5_000
 
 
 def bounded_rows(df: DataFrame, bound: int, what: str) -> list:
-    """Fetch at most ``bound`` rows of a small table, failing loudly beyond."""
+    """Fetch at most ``bound`` rows of a small table, failing loudly beyond.
+
+    Repeats are merged by the caller, so the fetch is a plain bounded scan.
+    """
     rows = df.limit(bound + 1).collect()
     if len(rows) > bound:
         raise ValueError(f"{what} has more than {bound} rows; it is expected to be a small list")
@@ -37,7 +40,7 @@ def terms_by_topic(topic_terms: DataFrame, bound: int = MAX_TERMS) -> dict[str,
     Topics compare exactly, so 'Weather' and 'weather' are two topics.
     """
     rows = bounded_rows(
-        topic_terms.where(F.col("topic").isNotNull() & F.col("term").isNotNull()).select("topic", "term").distinct(),
+        topic_terms.where(F.col("topic").isNotNull() & F.col("term").isNotNull()).select("topic", "term"),
         bound,
         "topic term table",
     )
@@ -50,19 +53,19 @@ def terms_by_topic(topic_terms: DataFrame, bound: int = MAX_TERMS) -> dict[str,
 def topic_terms(topic_terms_df: DataFrame, topic: str, bound: int = MAX_TERMS) -> tuple[str, ...]:
     """Terms of one topic (exact topic match); empty when the topic is absent."""
     rows = bounded_rows(
-        topic_terms_df.where((F.col("topic") == F.lit(topic)) & F.col("term").isNotNull()).select("term").distinct(),
+        topic_terms_df.where((F.col("topic") == F.lit(topic)) & F.col("term").isNotNull()).select("term"),
         bound,
         f"term list of topic {topic!r}",
     )
-    return tuple(sorted(r.term for r in rows))
+    return tuple(sorted({r.term for r in rows}))
 
 
 def watch_keywords(keywords: DataFrame, bound: int = MAX_TERMS) -> tuple[str, ...]:
     """Distinct non-null keywords of a watch list, as stored."""
     rows = bounded_rows(
-        keywords.where(F.col("keyword").isNotNull()).select("keyword").distinct(), bound, "watch keyword list"
+        keywords.where(F.col("keyword").isNotNull()).select("keyword"), bound, "watch keyword list"
     )
-    return tuple(sorted(r.keyword for r in rows))
+    return tuple(sorted({r.keyword for r in rows}))
 
 
 def keyword_hit(keyword: str, text: str = "text", hashtags: str = "hashtags") -> Column:

@@ -18,6 +18,7 @@ from ..functions.text import has_tokens, tokens
 _ROW = "__row"
 _POLSUM = "__polarity_sum"
 _NTOK = "__tokens"
+_TOKENS = "__token_array"
 
 
 def post_tokens(posts: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def _join_polarity(token_rows: DataFrame, scorer: Scorer, token_col: str = "toke
 def with_polarity(token_rows: DataFrame, scorer: Scorer, token_col: str = "token") -> DataFrame:
     """Add ``polarity`` (1, -1 or 0) to rows holding one token each."""
     if scorer.literal is not None:
-        return token_rows.withColumn("polarity", scorer.literal.polarity(F.col(token_col)))
+        return token_rows.withColumn("polarity", scorer.literal.polarity(token_col))
     return _join_polarity(token_rows, scorer, token_col)
 
 
@@ -53,8 +54,12 @@ def with_token_stats(df: DataFrame, scorer: Scorer, text: str = "text") -> DataF
     group-by on the key and a join back; rows without tokens get (0, 0).
     """
     if scorer.literal is not None:
-        toks = tokens(text)
-        return df.withColumn(_POLSUM, scorer.literal.polarity_sum(toks)).withColumn(_NTOK, F.size(toks))
+        with_tokens = df.withColumn(_TOKENS, tokens(text))
+        return (
+            with_tokens.withColumn(_POLSUM, scorer.literal.polarity_sum(_TOKENS))
+            .withColumn(_NTOK, F.size(_TOKENS))
+            .drop(_TOKENS)
+        )
     keyed = df.withColumn(_ROW, F.monotonically_increasing_id())
     exploded = keyed.select(_ROW, F.explode(tokens(text)).alias("__token"))
     sums = (

@@ -26,10 +26,12 @@ class TableSet:
     scanned by Spark.
     """
 
-    def __init__(self, spark: SparkSession, root: str, max_literal_words: int = DEFAULT_MAX_LITERAL_WORDS):
+    def __init__(self, spark: SparkSession, root: str, max_literal_words: int = DEFAULT_MAX_LITERAL_WORDS,
+                 spread_small_scans: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
         self.max_literal_words = max_literal_words
+        self.spread_small_scans = spread_small_scans
         self._scorer: Scorer | None = None
 
     def path(self, name: str) -> str:
@@ -38,11 +40,23 @@ class TableSet:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def scan(self, name: str) -> DataFrame:
+        """Read a fact table. A table stored in fewer splits than the session
+        has cores (a small table in one row group) is spread over the cores
+        with a round-robin repartition; a large table is used as scanned, so
+        at scale this adds nothing."""
+        df = self.read(name)
+        if self.spread_small_scans:
+            cores = self.spark.sparkContext.defaultParallelism
+            if df.rdd.getNumPartitions() < cores:
+                df = df.repartition(cores)
+        return df
+
     def posts(self) -> DataFrame:
-        return typed_posts(self.read("posts"))
+        return typed_posts(self.scan("posts"))
 
     def messages(self) -> DataFrame:
-        return self.read("post_messages")
+        return self.scan("post_messages")
 
     def decoded_messages(self) -> DataFrame:
         return with_decoded_post(self.messages())
@@ -58,7 +72,8 @@ class TableSet:
 
     def scorer(self) -> Scorer:
         if self._scorer is None:
-            self._scorer = Scorer(self.lexicon(), self.max_literal_words)
+            self._scorer = Scorer.from_word_lists(self.positive_words(), self.negative_words(),
+                                                  self.max_literal_words)
         return self._scorer
 
     def terms(self, topic: str = DEFAULT_TOPIC) -> tuple[str, ...]:

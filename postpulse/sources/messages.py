@@ -39,6 +39,7 @@ ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\
 
 _STRING_FIELDS = ("name", "text", "country", "hashtags")
 _JSON = "__json"
+_VALID = "__valid"
 
 
 def _kind(field: str) -> Column:
@@ -55,6 +56,10 @@ def with_decoded_post(messages: DataFrame) -> DataFrame:
     """Append ``valid`` and the seven typed post columns to each message row.
 
     All input columns are kept, so bad messages can be set aside unchanged.
+    The JSON is parsed once per message. The decoded row is emitted through a
+    one-row ``inline`` generator: Catalyst never pushes a filter on generator
+    output below the generator, so a later filter such as ``valid`` cannot be
+    rewritten into copies of the parse placed before the decode.
     """
     text = F.col("value").cast("string")
     parsed = F.when(F.col("value").isNotNull() & F.is_valid_utf8(text), F.try_parse_json(text))
@@ -74,7 +79,7 @@ def with_decoded_post(messages: DataFrame) -> DataFrame:
     valid = checks[0]
     for c in checks[1:]:
         valid = valid & c
-    valid = F.coalesce(valid, F.lit(False))
+    checked = staged.withColumn(_VALID, F.coalesce(valid, F.lit(False)))
 
     values = {
         "id": F.variant_get(F.col(_JSON), "$.id", "bigint"),
@@ -82,12 +87,12 @@ def with_decoded_post(messages: DataFrame) -> DataFrame:
         "retweets": retweets,
         **{f: F.variant_get(F.col(_JSON), f"$.{f}", "string") for f in _STRING_FIELDS},
     }
-    decoded = staged.withColumn("valid", valid)
-    post_cols = [
-        F.when(F.col("valid"), values[f.name]).cast(f.dataType).alias(f.name) for f in POST_SCHEMA.fields
-    ]
-    input_cols = [F.col(c) for c in messages.columns]
-    return decoded.select(*input_cols, F.col("valid"), *post_cols)
+    row = F.struct(
+        *[F.col(c) for c in messages.columns],
+        F.col(_VALID).alias("valid"),
+        *[F.when(F.col(_VALID), values[f.name]).cast(f.dataType).alias(f.name) for f in POST_SCHEMA.fields],
+    )
+    return checked.select(F.inline(F.array(row)))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
