@@ -75,7 +75,9 @@ def has_tokens(col: ColumnOrName) -> Column:
     has one (empty) token. Never null.
     """
     c = _col(col)
-    return F.coalesce(c.isNotNull() & ((c == F.lit("")) | (F.rtrim(c) != F.lit(""))), F.lit(False))
+    # For null text the first conjunct is false, so the result is never null;
+    # keeping it a plain conjunct lets Spark push "text IS NOT NULL" into the scan.
+    return c.isNotNull() & ((c == F.lit("")) | (F.rtrim(c) != F.lit("")))
 
 
 def tokens(col: ColumnOrName) -> Column:

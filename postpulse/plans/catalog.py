@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.sentiment import DEFAULT_MAX_LITERAL_WORDS, Scorer
 from ..operators import flags
+from ..operators.partitioning import spread_if_narrow
 from ..sources.lexicon import read_word_list, scoring_lexicon
 from ..sources.messages import with_decoded_post
 from ..sources.posts import typed_posts
@@ -46,11 +47,11 @@ class TableSet:
         with a round-robin repartition; a large table is used as scanned, so
         at scale this adds nothing."""
         df = self.read(name)
-        if self.spread_small_scans:
-            cores = self.spark.sparkContext.defaultParallelism
-            if df.rdd.getNumPartitions() < cores:
-                df = df.repartition(cores)
-        return df
+        return spread_if_narrow(df) if self.spread_small_scans else df
+
+    def is_narrow(self, name: str) -> bool:
+        """True when a table is stored in fewer splits than the session has cores."""
+        return self.read(name).rdd.getNumPartitions() < self.spark.sparkContext.defaultParallelism
 
     def posts(self) -> DataFrame:
         return typed_posts(self.scan("posts"))

@@ -344,8 +344,13 @@ def current_report(spark: SparkSession, root: str, keyword: str = DEFAULT_KEYWOR
 # --- streams over the message log -------------------------------------------------
 
 
-def _message_stream(t: TableSet):
-    return stream.read_message_stream(t.spark, stream.stream_glob(t.path("post_messages")))
+def _message_stream(t: TableSet) -> DataFrame:
+    """The message table as a stream; a table stored in fewer splits than
+    cores is spread over them, as batch scans are."""
+    messages = stream.read_message_stream(t.spark, stream.stream_glob(t.path("post_messages")))
+    if t.spread_small_scans and t.is_narrow("post_messages"):
+        messages = messages.repartition(t.spark.sparkContext.defaultParallelism)
+    return messages
 
 
 def stream_decode_posts(spark: SparkSession, root: str) -> DataFrame:

@@ -87,12 +87,12 @@ def with_decoded_post(messages: DataFrame) -> DataFrame:
         "retweets": retweets,
         **{f: F.variant_get(F.col(_JSON), f"$.{f}", "string") for f in _STRING_FIELDS},
     }
-    row = F.struct(
-        *[F.col(c) for c in messages.columns],
+    post = F.struct(
         F.col(_VALID).alias("valid"),
         *[F.when(F.col(_VALID), values[f.name]).cast(f.dataType).alias(f.name) for f in POST_SCHEMA.fields],
     )
-    return checked.select(F.inline(F.array(row)))
+    # Input columns pass beside the generator, so unused ones are still pruned from the scan.
+    return checked.select(*[F.col(c) for c in messages.columns], F.inline(F.array(post)))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ..functions.dates import utc_day
 from ..functions.sentiment import Scorer, ratio
+from ..operators.partitioning import spread_if_narrow
 from ..operators.flags import keyword_hit, topic_hit, with_topic_hits
 from ..operators.report import post_report
 from ..operators.scoring import with_score
@@ -122,7 +123,7 @@ def stream_post_report(spark: SparkSession, messages: DataFrame, sink: str, quar
     terms = list(terms)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = with_decoded_post(batch).persist()
+        decoded = with_decoded_post(spread_if_narrow(batch)).persist()
         try:
             report = post_report(good_posts(decoded), scorer, keyword, terms)
             report.write.mode("overwrite").parquet(_batch_path(sink, batch_id))
@@ -231,7 +232,7 @@ def stream_upsert_posts(spark: SparkSession, messages: DataFrame, changelog: str
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        latest = _latest_by_id(good_posts(with_decoded_post(batch)))
+        latest = _latest_by_id(good_posts(with_decoded_post(spread_if_narrow(batch))))
         latest.write.mode("overwrite").parquet(_batch_path(changelog, batch_id))
 
     run_until_idle(messages.writeStream.foreachBatch(write_batch), checkpoint)
