@@ -64,3 +64,15 @@ def test_empty_tokens_and_column_pruning(spark, scratch):
     plan = report.post_details(posts).select("id", "text")._jdf.queryExecution().executedPlan().toString()
     read_schema = plan.split("ReadSchema")[1].split("\n")[0]
     assert "country" not in read_schema and "hashtags" not in read_schema
+
+
+def test_command_line_writes_a_job(spark, scratch):
+    from postpulse.__main__ import available_jobs, main
+
+    from .conftest import data_path
+
+    assert "post_report" in available_jobs() and "stream_post_report" in available_jobs()
+    main(["post_report_lines", data_path("sf0.001"), f"{scratch}/lines", "--format", "lines"])
+    assert len(glob.glob(f"{scratch}/lines/part-*")) == 1
+    main(["sentiment_by_day", data_path("sf0.001"), f"{scratch}/days"])
+    assert spark.read.parquet(f"{scratch}/days").count() > 0
