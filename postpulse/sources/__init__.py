@@ -17,6 +17,7 @@ from .messages import (
     latest_post_versions,
     message_decode_stats,
     quarantine,
+    set_aside_bad_messages,
     with_decoded_post,
 )
 from .posts import POST_COLUMNS, POST_SCHEMA, read_posts, typed_posts
@@ -37,6 +38,7 @@ __all__ = [
     "lexicon_conflicts",
     "message_decode_stats",
     "quarantine",
+    "set_aside_bad_messages",
     "read_posts",
     "read_word_list",
     "scoring_lexicon",

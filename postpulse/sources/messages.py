@@ -156,3 +156,10 @@ def late_messages(decoded: DataFrame, threshold_seconds: float = 3600.0) -> Data
         .select("partition", "offset", "id", "date", "timestamp", lateness.alias("lateness_seconds"))
         .where(F.col("lateness_seconds") > F.lit(float(threshold_seconds)))
     )
+
+
+def set_aside_bad_messages(decoded: DataFrame, quarantine_path: str, fmt: str = "parquet") -> DataFrame:
+    """Write the messages that did not decode to a quarantine table (a new
+    folder) and return the good ones as typed posts with their log position."""
+    quarantine(decoded).write.mode("errorifexists").format(fmt).save(quarantine_path)
+    return good_posts(decoded)
