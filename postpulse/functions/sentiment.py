@@ -89,25 +89,22 @@ class Scorer:
                         max_literal_words: int = DEFAULT_MAX_LITERAL_WORDS) -> Scorer:
         """Build a scorer straight from the two word lists (column ``word``).
 
-        Each list is lower-cased by Spark and fetched with a row bound, with
-        no shuffle; repeats are merged on the driver. Lists beyond the bound
-        leave the scorer on the join path.
+        Both lists are lower-cased by Spark and fetched in one bounded scan,
+        with no shuffle; repeats are merged on the driver. Lists beyond the
+        bound leave the scorer on the join path.
         """
         from ..sources.lexicon import scoring_lexicon
 
         lexicon = scoring_lexicon(positive, negative)
-
-        def fetch(df: DataFrame) -> list[str] | None:
-            rows = df.select(F.lower("word").alias("w")).where(F.col("w").isNotNull()).limit(
-                max_literal_words + 1).collect()
-            return None if len(rows) > max_literal_words else [r.w for r in rows]
-
-        pos, neg = fetch(positive), fetch(negative)
-        if pos is None or neg is None or len(set(pos) | set(neg)) > max_literal_words:
+        both = positive.select(F.lower("word").alias("w"), F.lit(True).alias("pos")).unionByName(
+            negative.select(F.lower("word").alias("w"), F.lit(False).alias("pos"))
+        )
+        rows = both.where(F.col("w").isNotNull()).limit(2 * max_literal_words + 1).collect()
+        pos = {r.w for r in rows if r.pos}
+        neg = {r.w for r in rows if not r.pos} - pos
+        if len(rows) > 2 * max_literal_words or len(pos) + len(neg) > max_literal_words:
             return cls(lexicon, max_literal_words, probe=False)
-        pos_set = set(pos)
-        literal = LiteralLexicon(tuple(sorted(pos_set)), tuple(sorted(set(neg) - pos_set)))
-        return cls(lexicon, max_literal_words, literal=literal)
+        return cls(lexicon, max_literal_words, literal=LiteralLexicon(tuple(sorted(pos)), tuple(sorted(neg))))
 
     @property
     def is_literal(self) -> bool:

@@ -1,9 +1,11 @@
 """Post-table checks: repeated ids and texts, exact copies, untokenisable texts.
 
-Repeats are counted with two-level aggregations (first by the full row or by
-(text, id), then by the coarser key). Both levels are partial aggregations,
-so a row copied millions of times or an id on a large share of rows is
-combined on every executor before any shuffle; no group is ever collected.
+Repeats are counted with two-level aggregations (first by (id, row digest) or
+by (text, id), then by the coarser key). Both levels are partial
+aggregations, so a row copied millions of times or an id on a large share of
+rows is combined on every executor before any shuffle; no group is ever
+collected. Whole-row equality uses a SHA-256 digest of the row, so the
+shuffles carry a few dozen bytes per row rather than the posts themselves.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.keys import post_digest
 from ..functions.text import has_tokens
 from ..sources.posts import POST_COLUMNS
 
@@ -27,7 +30,7 @@ def dedupe_posts(posts: DataFrame) -> DataFrame:
 
 def _versions_by_id(posts: DataFrame) -> DataFrame:
     """Per id: its number of rows and of distinct rows (versions)."""
-    copies = posts.groupBy(*POST_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
+    copies = posts.groupBy("id", post_digest().alias("__row")).agg(F.count(F.lit(1)).alias("__copies"))
     return copies.groupBy("id").agg(F.sum("__copies").alias("rows"), F.count(F.lit(1)).alias("versions"))
 
 
@@ -68,12 +71,20 @@ def posts_quality_check(posts: DataFrame) -> DataFrame:
     aggregations.
     """
     null_flags = {f"null_{c}": F.col(c).isNull() for c in POST_COLUMNS}
-    copies = posts.groupBy(*POST_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
+    flags = posts.select(
+        "id",
+        post_digest().alias("__row"),
+        *[cond.alias(name) for name, cond in null_flags.items()],
+        (~has_tokens("text")).alias("no_tokens"),
+    )
+    # Copies share their flags, so any one of them speaks for the group.
+    copies = flags.groupBy("id", "__row").agg(
+        F.count(F.lit(1)).alias("__copies"), *[F.max(n).alias(n) for n in [*null_flags, "no_tokens"]]
+    )
     per_row = copies.select(
         "id",
         "__copies",
-        *[F.when(cond, F.col("__copies")).otherwise(F.lit(0)).alias(name) for name, cond in null_flags.items()],
-        F.when(~has_tokens("text"), F.col("__copies")).otherwise(F.lit(0)).alias("no_tokens"),
+        *[F.when(F.col(n), F.col("__copies")).otherwise(F.lit(0)).alias(n) for n in [*null_flags, "no_tokens"]],
     )
     per_id = per_row.groupBy("id").agg(
         F.sum("__copies").alias("__rows"),

@@ -28,7 +28,7 @@ class TableSet:
     """
 
     def __init__(self, spark: SparkSession, root: str, max_literal_words: int = DEFAULT_MAX_LITERAL_WORDS,
-                 spread_small_scans: bool = True):
+                 spread_small_scans: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.max_literal_words = max_literal_words

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from ..functions.dates import utc_day
+from ..functions.keys import post_digest
 from ..functions.sentiment import Scorer, ratio
 from ..operators.partitioning import spread_if_narrow
 from ..operators.flags import keyword_hit, topic_hit, with_topic_hits
@@ -173,30 +174,30 @@ POST_KEY = "__post_key"
 
 
 def post_content_key() -> F.Column:
-    """A 32-byte SHA-256 key of all seven post columns, null equal to null.
+    """Whole-post key for de-duplication state: one short digest per distinct
+    post instead of the whole row."""
+    return post_digest()
 
-    De-duplication state then holds one short key per distinct post instead
-    of the whole row.
-    """
-    canonical = F.to_json(
-        F.struct(
-            F.col("id"),
-            F.unix_micros(F.col("date")).alias("date"),
-            *[F.col(c) for c in ("name", "text", "retweets", "country", "hashtags")],
-        )
-    )
-    return F.unhex(F.sha2(canonical, 256))
 
-
-def stream_dedupe_messages(spark: SparkSession, messages: DataFrame, sink: str, checkpoint: str) -> DataFrame:
+def stream_dedupe_messages(spark: SparkSession, messages: DataFrame, sink: str, checkpoint: str,
+                           within: str | None = None) -> DataFrame:
     """Append each distinct decoded post once; replays and redeliveries collapse.
 
     Versions of one id that differ in any column all stay. The seen keys
-    live in the streaming state, so a restart adds no repeats.
+    live in the streaming state, so a restart adds no repeats. By default a
+    key is kept forever, so a copy is dropped however late it comes. With
+    ``within`` (e.g. ``"2 days"``), keys expire once the log's receive time
+    has moved that far past them, which bounds the state; copies received
+    later than that are then treated as late and dropped too.
     """
-    posts = decode_stream(messages).select(*POST_COLUMNS).withColumn(POST_KEY, post_content_key())
-    distinct = posts.dropDuplicates([POST_KEY]).drop(POST_KEY)
-    run_until_idle(distinct.writeStream.format("parquet").outputMode("append"), checkpoint, sink)
+    decoded = with_decoded_post(messages).where(F.col("valid")).select("timestamp", *POST_COLUMNS)
+    keyed = decoded.withColumn(POST_KEY, post_content_key())
+    if within:
+        distinct = keyed.withWatermark("timestamp", within).dropDuplicatesWithinWatermark([POST_KEY])
+    else:
+        distinct = keyed.dropDuplicates([POST_KEY])
+    out = distinct.select(*POST_COLUMNS)
+    run_until_idle(out.writeStream.format("parquet").outputMode("append"), checkpoint, sink)
     return _read_or_empty(spark, sink, POST_SCHEMA)
 
 
@@ -253,9 +254,42 @@ def run_snapshot(spark: SparkSession, aggregated: DataFrame, snapshot: str, chec
     return _read_or_empty(spark, snapshot, aggregated.schema)
 
 
-def keyword_window_counts(messages: DataFrame, keyword: str, window: str = "1 hour") -> DataFrame:
+def run_updates(spark: SparkSession, aggregated: DataFrame, folder: str, checkpoint: str,
+                keys: list[str]) -> DataFrame:
+    """Run a streaming aggregation in update mode: each batch writes only the
+    groups it changed, to its own folder (overwrite, so a replayed batch
+    replaces itself). The current result is the latest row per key.
+
+    With a watermark on the aggregation, state of groups older than the
+    lateness bound is dropped, so state stays bounded on an endless stream.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_path(folder, batch_id))
+
+    run_until_idle(aggregated.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+    return latest_updates(_read_or_empty(
+        spark, folder, T.StructType([*aggregated.schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    ), keys)
+
+
+def latest_updates(updates: DataFrame, keys: list[str]) -> DataFrame:
+    """The latest written row per key of an update log with a batch column."""
+    values = [c for c in updates.columns if c not in keys and c != BATCH_COLUMN]
+    latest = F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(c) for c in values])).alias("__latest")
+    return updates.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in values])
+
+
+def _with_lateness(posts: DataFrame, lateness: str | None) -> DataFrame:
+    """Bound how late a post may arrive (by its date) and still be counted;
+    None counts every post however late, keeping all group state."""
+    return posts.withWatermark("date", lateness) if lateness else posts
+
+
+def keyword_window_counts(messages: DataFrame, keyword: str, window: str = "1 hour",
+                          lateness: str | None = None) -> DataFrame:
     """Per event-time window of the post's date: posts and keyword hits."""
-    posts = decode_stream(messages).where(F.col("date").isNotNull())
+    posts = _with_lateness(decode_stream(messages).where(F.col("date").isNotNull()), lateness)
     agg = posts.groupBy(F.window("date", window).alias("w")).agg(
         F.count(F.lit(1)).alias("posts"), F.count_if(keyword_hit(keyword)).alias("keyword_posts")
     )
@@ -291,11 +325,17 @@ def match_summary_stream(messages: DataFrame, keyword: str, terms: Iterable[str]
     )
 
 
-def topic_counts_stream(messages: DataFrame, topics: Mapping[str, Iterable[str]]) -> DataFrame:
+def topic_counts_stream(messages: DataFrame, topics: Mapping[str, Iterable[str]],
+                        lateness: str | None = None) -> DataFrame:
     """Per UTC day of the post's date and topic: posts and topic hits."""
-    posts = decode_stream(messages).where(F.col("date").isNotNull()).select(
-        utc_day("date").alias("day"), "text", "hashtags"
-    )
+    posts = _with_lateness(decode_stream(messages).where(F.col("date").isNotNull()), lateness)
+    if lateness:
+        day = F.window("date", "1 day").start.alias("day_start")
+        hits = with_topic_hits(posts.select("date", "text", "hashtags"), topics)
+        return hits.groupBy(day, "topic").agg(
+            F.count(F.lit(1)).alias("posts"), F.count_if(F.col("topic_hit")).alias("hit_posts")
+        ).select(utc_day("day_start").alias("day"), "topic", "posts", "hit_posts")
+    posts = posts.select(utc_day("date").alias("day"), "text", "hashtags")
     return with_topic_hits(posts, topics).groupBy("day", "topic").agg(
         F.count(F.lit(1)).alias("posts"), F.count_if(F.col("topic_hit")).alias("hit_posts")
     )
@@ -310,7 +350,9 @@ __all__ = [
     "match_summary_stream",
     "read_batches",
     "read_message_stream",
+    "latest_updates",
     "run_snapshot",
+    "run_updates",
     "run_until_idle",
     "sentiment_by_day_stream",
     "stream_decode_posts",

@@ -124,3 +124,39 @@ def test_incremental_report_appends_only_new_files(spark, tables, scratch):
         report.post_report(tables.posts(), scorer, "manchester", terms).collect()
     )
     assert run().count() == got.count()
+
+
+def test_update_mode_with_a_lateness_bound(spark, tables, message_parts, scratch):
+    # A bound longer than any lateness in the data keeps every post, so the
+    # update log reduces to the batch answer while state can expire.
+    def run(msgs):
+        return stream.run_updates(
+            spark, stream.keyword_window_counts(msgs, "manchester", lateness="3650 days"),
+            f"{scratch}/updates", f"{scratch}/ck", ["window_start"],
+        )
+
+    got = run_in_two_steps(spark, message_parts, scratch, run)
+    posts = good_posts(tables.decoded_messages()).where(F.col("date").isNotNull())
+    want = posts.groupBy(F.window("date", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_if(F.lower("text").contains("manchester") | F.lower("hashtags").contains("manchester")).alias("kw"),
+    ).select(F.col("w.start"), F.col("w.end"), "posts", "kw")
+    assert normalise(got.collect()) == normalise(want.collect())
+
+    days = stream.run_updates(
+        spark, stream.topic_counts_stream(stream.read_message_stream(spark, f"{scratch}/inbox"), tables.topics(),
+                                          lateness="3650 days"),
+        f"{scratch}/days", f"{scratch}/ck2", ["day", "topic"],
+    )
+    want_days = topic_daily_counts(posts, tables.topics()).drop("share")
+    assert normalise(days.collect()) == normalise(want_days.collect())
+
+
+def test_dedupe_with_a_key_expiry_bound(spark, tables, message_parts, scratch):
+    stage(message_parts, f"{scratch}/inbox")
+    got = stream.stream_dedupe_messages(
+        spark, stream.read_message_stream(spark, f"{scratch}/inbox", max_files_per_trigger=1),
+        f"{scratch}/distinct", f"{scratch}/ck", within="3650 days",
+    )
+    batch = good_posts(tables.decoded_messages()).select(*POST_COLUMNS).distinct()
+    assert normalise(got.collect()) == normalise(batch.collect())
