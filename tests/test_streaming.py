@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from postpulse.operators import report
 from postpulse.operators.summaries import topic_daily_counts
 from postpulse.plans.catalog import TableSet
-from postpulse.sources.messages import good_posts, latest_post_versions, with_decoded_post
+from postpulse.sources.messages import good_posts, latest_post_versions
 from postpulse.sources.posts import POST_COLUMNS
 from postpulse.streaming import jobs as stream
 
