@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .sqltext import quoted
 from .text import ColumnOrName, _col
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -40,6 +41,8 @@ def format_date_utc(col: ColumnOrName) -> Column:
     English weekday and month abbreviations, two-digit day, time to the
     second in UTC, the literal 'UTC' and the year. Null stays null.
     """
+    if isinstance(col, str):
+        return F.expr(_format_date_utc_sql(quoted(col)))
     c = _col(col)
     us = _micros(c)
     day = utc_day(c)
@@ -66,6 +69,21 @@ def format_date_utc(col: ColumnOrName) -> Column:
     )
 
 
+def _format_date_utc_sql(ts: str) -> str:
+    us = f"unix_micros(CAST({ts} AS TIMESTAMP))"
+    day = f"date_from_unix_date(CAST(({us} - pmod({us}, {_MICROS_PER_DAY})) DIV {_MICROS_PER_DAY} AS INT))"
+    second = f"CAST(pmod({us}, {_MICROS_PER_DAY}) DIV {_MICROS_PER_SECOND} AS INT)"
+    clock = (
+        f"concat_ws(':', lpad(CAST({second} DIV 3600 AS STRING), 2, '0'), "
+        f"lpad(CAST(pmod({second}, 3600) DIV 60 AS STRING), 2, '0'), "
+        f"lpad(CAST(pmod({second}, 60) AS STRING), 2, '0'))"
+    )
+    return (
+        f"CASE WHEN {ts} IS NOT NULL THEN concat(date_format({day}, 'EEE MMM dd'), ' ', {clock}, ' UTC ', "
+        f"date_format({day}, 'yyyy')) END"
+    )
+
+
 def seconds_between(later: ColumnOrName, earlier: ColumnOrName) -> Column:
     """(later - earlier) in seconds, as a double with microsecond precision."""
     return (_micros(_col(later)) - _micros(_col(earlier))) / F.lit(float(_MICROS_PER_SECOND))

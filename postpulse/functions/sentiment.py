@@ -14,21 +14,19 @@ fall back to an equi-join against the lexicon table instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .sqltext import quoted, sql_string
+
 
 # Largest lexicon held as plan literals; larger lexicons are joined instead.
 DEFAULT_MAX_LITERAL_WORDS = 50_000
 
 
-def sql_string(value: str) -> str:
-    """A Spark SQL string literal for ``value``."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 @dataclass(frozen=True)
 class LiteralLexicon:
     """Positive and negative entries as plain sets; a word is in at most one.
@@ -53,15 +51,11 @@ class LiteralLexicon:
 
     def polarity(self, token_column: str) -> Column:
         """Polarity of the token held in the named string column."""
-        return F.expr(f"CAST({self.polarity_sql(_quoted(token_column))} AS INT)")
+        return F.expr(f"CAST({self.polarity_sql(quoted(token_column))} AS INT)")
 
     def polarity_sum(self, tokens_column: str) -> Column:
         """Sum of polarities over the named array-of-tokens column."""
-        return F.expr(f"aggregate({_quoted(tokens_column)}, 0, (acc, t) -> acc + {self.polarity_sql('t')})")
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+        return F.expr(f"aggregate({quoted(tokens_column)}, 0, (acc, t) -> acc + {self.polarity_sql('t')})")
 
 
 class Scorer:
@@ -73,17 +67,24 @@ class Scorer:
     fits the literal path; nothing larger ever reaches the Spark driver.
     """
 
-    def __init__(self, lexicon: DataFrame, max_literal_words: int = DEFAULT_MAX_LITERAL_WORDS,
+    def __init__(self, lexicon: DataFrame | Callable[[], DataFrame], max_literal_words: int = DEFAULT_MAX_LITERAL_WORDS,
                  literal: LiteralLexicon | None = None, probe: bool = True):
-        self.lexicon = lexicon
+        self._lexicon = lexicon
         self.literal = literal
         if literal is None and probe:
-            rows = lexicon.select("word", "polarity").limit(max_literal_words + 1).collect()
+            rows = self.lexicon.select("word", "polarity").limit(max_literal_words + 1).collect()
             if len(rows) <= max_literal_words:
                 positive = tuple(sorted(r.word for r in rows if r.polarity > 0))
                 negative = tuple(sorted(r.word for r in rows if r.polarity < 0))
                 self.literal = LiteralLexicon(positive, negative)
 
+    @property
+    def lexicon(self) -> DataFrame:
+        """The (word, polarity) table; built on first use when given lazily."""
+        if callable(self._lexicon):
+            self._lexicon = self._lexicon()
+        return self._lexicon
+
     @classmethod
     def from_word_lists(cls, positive: DataFrame, negative: DataFrame,
                         max_literal_words: int = DEFAULT_MAX_LITERAL_WORDS) -> Scorer:
@@ -95,7 +96,9 @@ class Scorer:
         """
         from ..sources.lexicon import scoring_lexicon
 
-        lexicon = scoring_lexicon(positive, negative)
+        def lexicon() -> DataFrame:
+            return scoring_lexicon(positive, negative)
+
         both = positive.select(F.lower("word").alias("w"), F.lit(True).alias("pos")).unionByName(
             negative.select(F.lower("word").alias("w"), F.lit(False).alias("pos"))
         )

@@ -11,6 +11,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .sqltext import balanced, quoted, sql_string
+
 ColumnOrName = Column | str
 
 
@@ -43,15 +45,24 @@ def _balanced_or(conds: list[Column]) -> Column:
     return conds[0]
 
 
+def _contains_any_sql(name: str, terms: list[str]) -> str:
+    lowered = f"lower({quoted(name)})"
+    hits = [f"contains({lowered}, {sql_string(t)})" for t in terms]
+    return f"coalesce({balanced('OR', hits, 'false')}, false)"
+
+
 def lower_contains_any(col: ColumnOrName, terms: Iterable[str]) -> Column:
     """True when the lower-cased column contains any term as a literal substring.
 
     Terms are used exactly as given (not lower-cased or trimmed), so a term
     with a capital letter can never hit. A null column and an empty term list
-    give False, never null.
+    give False, never null. For a named column the test is one SQL expression
+    however many terms there are.
     """
-    lowered = F.lower(_col(col))
     distinct_terms = sorted(set(terms))
+    if isinstance(col, str):
+        return F.expr(_contains_any_sql(col, distinct_terms))
+    lowered = F.lower(col)
     hit = _balanced_or([lowered.contains(F.lit(t)) for t in distinct_terms])
     return F.coalesce(hit, F.lit(False))
 
@@ -59,7 +70,9 @@ def lower_contains_any(col: ColumnOrName, terms: Iterable[str]) -> Column:
 def text_or_tags_hit(text: ColumnOrName, hashtags: ColumnOrName, terms: Iterable[str]) -> Column:
     """Hit test used by both flags: the text and the hashtags are tested
     separately, so a match spread across the two columns does not count."""
-    terms = list(terms)
+    terms = sorted(set(terms))
+    if isinstance(text, str) and isinstance(hashtags, str):
+        return F.expr(f"({_contains_any_sql(text, terms)} OR {_contains_any_sql(hashtags, terms)})")
     return lower_contains_any(text, terms) | lower_contains_any(hashtags, terms)
 
 

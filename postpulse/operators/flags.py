@@ -90,9 +90,22 @@ def topic_flag(posts: DataFrame, terms: Iterable[str], fold_terms: bool = False)
     return posts.select("id", flag_value(topic_hit(terms, fold_terms=fold_terms)).alias("topic_flag"))
 
 
-def _per_label_hits(labels: Mapping[str, Column], label_name: str) -> Column:
-    """One struct per label: (label, hit), to be exploded into rows."""
-    return F.array(*[F.struct(F.lit(k).alias(label_name), v.alias("hit")) for k, v in labels.items()])
+def _explode_labels(df: DataFrame, hits: Mapping[str, Column], label_name: str, hit_name: str) -> DataFrame:
+    """Each row once per label, with the label and its boolean hit.
+
+    The hit tests are evaluated in a projection first, where Spark shares
+    common subexpressions (each column is lower-cased once per row); the
+    explode then only picks up the precomputed booleans.
+    """
+    labels = list(hits)
+    staged = df.select("*", *[hits[k].alias(f"__hit{i}") for i, k in enumerate(labels)])
+    pairs = F.array(*[
+        F.struct(F.lit(k).alias(label_name), F.col(f"__hit{i}").alias(hit_name)) for i, k in enumerate(labels)
+    ])
+    exploded = staged.withColumn("__pair", F.explode(pairs))
+    return exploded.select(
+        *df.columns, F.col(f"__pair.{label_name}").alias(label_name), F.col(f"__pair.{hit_name}").alias(hit_name)
+    )
 
 
 def with_topic_hits(posts: DataFrame, topics: Mapping[str, Iterable[str]]) -> DataFrame:
@@ -102,22 +115,18 @@ def with_topic_hits(posts: DataFrame, topics: Mapping[str, Iterable[str]]) -> Da
     array, not a join: it keeps the input partitioning and adds no shuffle.
     """
     if not topics:
-        return posts.withColumn("topic", F.lit(None).cast("string")).withColumn("topic_hit", F.lit(False)).limit(0)
-    hits = {t: topic_hit(terms) for t, terms in topics.items()}
-    return posts.withColumn("_th", F.explode(_per_label_hits(hits, "topic"))).select(
-        "*", F.col("_th.topic").alias("topic"), F.col("_th.hit").alias("topic_hit")
-    ).drop("_th")
+        return posts.withColumn("topic", F.lit(None).cast("string")).withColumn("topic_hit", F.lit(False)).where(
+            F.lit(False))
+    return _explode_labels(posts, {t: topic_hit(terms) for t, terms in topics.items()}, "topic", "topic_hit")
 
 
 def with_keyword_hits(posts: DataFrame, keywords: Iterable[str]) -> DataFrame:
     """Each posts row once per watched keyword, with ``keyword`` and ``keyword_hit``."""
     keywords = list(keywords)
     if not keywords:
-        return posts.withColumn("keyword", F.lit(None).cast("string")).withColumn("keyword_hit", F.lit(False)).limit(0)
-    hits = {k: keyword_hit(k) for k in keywords}
-    return posts.withColumn("_kh", F.explode(_per_label_hits(hits, "keyword"))).select(
-        "*", F.col("_kh.keyword").alias("keyword"), F.col("_kh.hit").alias("keyword_hit")
-    ).drop("_kh")
+        return posts.withColumn("keyword", F.lit(None).cast("string")).withColumn("keyword_hit", F.lit(False)).where(
+            F.lit(False))
+    return _explode_labels(posts, {k: keyword_hit(k) for k in keywords}, "keyword", "keyword_hit")
 
 
 def multi_topic_flags(posts: DataFrame, topics: Mapping[str, Iterable[str]]) -> DataFrame:

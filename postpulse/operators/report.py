@@ -90,14 +90,15 @@ def report_lines(report: DataFrame) -> DataFrame:
 def _flag_counts_by_id(posts: DataFrame, scorer: Scorer | None, keyword: str | None,
                        terms: list[str]) -> DataFrame:
     """Per id: how many of its rows are topic hits / misses, keyword hits /
-    misses and, with a scorer, the pooled polarity sum and token count."""
-    base = posts.select("id", "text", "hashtags")
-    aggs = [
-        F.count_if(topic_hit(terms)).alias("__t_si"),
-        F.count_if(~topic_hit(terms)).alias("__t_no"),
-    ]
+    misses and, with a scorer, the pooled polarity sum and token count.
+    Hits are computed in a projection first, then counted."""
+    cols = [F.col("id"), F.col("text"), topic_hit(terms).alias("__t")]
+    if keyword is not None:
+        cols.append(keyword_hit(keyword).alias("__k"))
+    base = posts.select(*cols)
+    aggs = [F.count_if(F.col("__t")).alias("__t_si"), F.count_if(~F.col("__t")).alias("__t_no")]
     if keyword is not None:
-        aggs += [F.count_if(keyword_hit(keyword)).alias("__k_si"), F.count_if(~keyword_hit(keyword)).alias("__k_no")]
+        aggs += [F.count_if(F.col("__k")).alias("__k_si"), F.count_if(~F.col("__k")).alias("__k_no")]
     if scorer is not None:
         base = with_token_stats(base, scorer)
         aggs += [F.sum(_POLSUM).alias(_POLSUM), F.sum(_NTOK).alias(_NTOK)]

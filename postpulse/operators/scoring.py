@@ -54,11 +54,11 @@ def with_token_stats(df: DataFrame, scorer: Scorer, text: str = "text") -> DataF
     group-by on the key and a join back; rows without tokens get (0, 0).
     """
     if scorer.literal is not None:
-        with_tokens = df.withColumn(_TOKENS, tokens(text))
-        return (
-            with_tokens.withColumn(_POLSUM, scorer.literal.polarity_sum(_TOKENS))
-            .withColumn(_NTOK, F.size(_TOKENS))
-            .drop(_TOKENS)
+        with_tokens = df.select("*", tokens(text).alias(_TOKENS))
+        return with_tokens.select(
+            *[F.col(c) for c in df.columns],
+            scorer.literal.polarity_sum(_TOKENS).alias(_POLSUM),
+            F.size(_TOKENS).alias(_NTOK),
         )
     keyed = df.withColumn(_ROW, F.monotonically_increasing_id())
     exploded = keyed.select(_ROW, F.explode(tokens(text)).alias("__token"))
@@ -83,10 +83,11 @@ def with_score(df: DataFrame, scorer: Scorer, text: str = "text", score: str = "
                scored: str | None = None) -> DataFrame:
     """Add the sentiment ``score`` of ``text`` (null when it has no tokens)
     and, if ``scored`` is given, a boolean column telling whether it has any."""
-    out = with_token_stats(df, scorer, text).withColumn(score, score_of_stats())
+    stats = with_token_stats(df, scorer, text)
+    extra = [score_of_stats().alias(score)]
     if scored is not None:
-        out = out.withColumn(scored, has_tokens(text))
-    return out.drop(_POLSUM, _NTOK)
+        extra.append(has_tokens(text).alias(scored))
+    return stats.select(*[F.col(c) for c in df.columns], *extra)
 
 
 def sentiment_by_id(posts: DataFrame, scorer: Scorer) -> DataFrame:

@@ -201,3 +201,45 @@ def top_keyword_accounts(posts: DataFrame, keyword: str, k: int = 20) -> DataFra
     )
     order = [F.col("keyword_posts").desc(), F.col("name").asc()]
     return ranked_top(per_name, order, k, ["name", "keyword_posts", "posts"])
+
+
+def topic_keyword_matrix(posts: DataFrame, scorer: Scorer, topics: Mapping[str, Iterable[str]],
+                         keywords: Iterable[str]) -> DataFrame:
+    """Per (topic, watched keyword): posts that hit both, and their mean score.
+
+    Every pair is counted in one global aggregation over per-row hit flags
+    (a partial aggregate per executor), so no post is copied once per pair.
+    """
+    keywords = list(keywords)
+    topic_names = list(topics)
+    flags = [topic_hit(topics[t]).alias(f"__t{i}") for i, t in enumerate(topic_names)]
+    flags += [keyword_hit(k).alias(f"__k{j}") for j, k in enumerate(keywords)]
+    rows = scored_posts(posts.select("text", "hashtags"), scorer).select("score", "scored", *flags)
+    aggs, pairs = [], []
+    for i, t in enumerate(topic_names):
+        for j, k in enumerate(keywords):
+            both = F.col(f"__t{i}") & F.col(f"__k{j}")
+            n = len(pairs)
+            aggs += [F.count_if(both).alias(f"__n{n}"),
+                     F.avg(F.when(both & F.col("scored"), F.col("score"))).alias(f"__m{n}")]
+            pairs.append((t, k))
+    if not pairs:
+        return posts.sparkSession.createDataFrame(
+            [], "topic string, keyword string, posts bigint, mean_score double")
+    totals = rows.agg(*aggs)
+    cells = F.array(*[
+        F.struct(F.lit(t).alias("topic"), F.lit(k).alias("keyword"), F.col(f"__n{n}").alias("posts"),
+                 F.col(f"__m{n}").alias("mean_score"))
+        for n, (t, k) in enumerate(pairs)
+    ])
+    return totals.select(F.inline(cells))
+
+
+def account_daily_activity(posts: DataFrame, scorer: Scorer, keyword: str) -> DataFrame:
+    """Per account name and UTC day: posts, keyword hits and sentiment."""
+    return (
+        scored_posts(posts.select("name", utc_day("date").alias("day"), "text", "hashtags"), scorer)
+        .groupBy("name", "day")
+        .agg(*_score_aggs(), F.count_if(keyword_hit(keyword)).alias("keyword_posts"))
+        .select("name", "day", "posts", "keyword_posts", "scored_posts", "mean_score")
+    )

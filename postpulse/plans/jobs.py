@@ -414,3 +414,18 @@ def stream_topic_counts(spark: SparkSession, root: str) -> DataFrame:
     """Daily topic hits of the message stream for every topic."""
     t = TableSet(spark, root)
     return _snapshot(t, "stream_topic_counts", stream.topic_counts_stream(_message_stream(t), t.topics()))
+
+
+# --- further dashboards -------------------------------------------------------------
+
+
+def topic_keyword_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Posts hitting each topic together with each watched keyword, and their sentiment."""
+    t = TableSet(spark, root)
+    return summaries.topic_keyword_matrix(t.posts(), t.scorer(), t.topics(), t.watch_keywords())
+
+
+def account_daily_activity(spark: SparkSession, root: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """Per account and UTC day: posts, keyword hits and sentiment."""
+    t = TableSet(spark, root)
+    return summaries.account_daily_activity(t.posts(), t.scorer(), keyword)
