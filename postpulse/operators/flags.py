@@ -7,7 +7,9 @@ lower-cased or trimmed). Null columns never hit. Flags are 'SI' or 'NO'.
 
 Term and keyword lists are small dimension tables. They are fetched with a
 checked row bound and compiled into substring tests, so flagging is a
-per-row projection: no join, no shuffle.
+per-row projection: no join, no shuffle. A list beyond the bound is kept as a
+``TermTable`` and matched with joins instead (``term_join``), with the same
+flags; the operators here accept either form.
 """
 
 from __future__ import annotations
@@ -18,11 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import flag_value, text_or_tags_hit
+from .term_join import TermTable, with_any_hit, with_label_rows
 
 # Largest term or keyword list compiled into a plan.
 MAX_TERMS = 5_000
 
 
+class TooManyRows(ValueError):
+    """A list meant to be fetched to the driver is longer than its bound."""
+
+
 def bounded_rows(df: DataFrame, bound: int, what: str) -> list:
     """Fetch at most ``bound`` rows of a small table, failing loudly beyond.
 
@@ -30,7 +37,7 @@ def bounded_rows(df: DataFrame, bound: int, what: str) -> list:
     """
     rows = df.limit(bound + 1).collect()
     if len(rows) > bound:
-        raise ValueError(f"{what} has more than {bound} rows; it is expected to be a small list")
+        raise TooManyRows(f"{what} has more than {bound} rows; it is expected to be a small list")
     return rows
 
 
@@ -76,17 +83,31 @@ def topic_hit(terms: Iterable[str], text: str = "text", hashtags: str = "hashtag
               fold_terms: bool = False) -> Column:
     """Topic hit test. Terms match as stored; ``fold_terms`` lower-cases them
     first so that capitalised terms can hit too."""
+    if isinstance(terms, TermTable):
+        raise TypeError(f"this job compiles its terms into the plan and takes at most {MAX_TERMS} of them")
     terms = [t.lower() for t in terms] if fold_terms else list(terms)
     return text_or_tags_hit(text, hashtags, terms)
 
 
+def with_topic_hit(df: DataFrame, terms: Iterable[str] | TermTable, name: str = "__topic_hit") -> DataFrame:
+    """``df`` with boolean column ``name`` from either form of term list."""
+    if isinstance(terms, TermTable):
+        return with_any_hit(df, terms, name)
+    return df.withColumn(name, topic_hit(terms))
+
+
 def keyword_flag(posts: DataFrame, keyword: str) -> DataFrame:
     """(id, keyword_flag) for every posts row, repeats kept."""
     return posts.select("id", flag_value(keyword_hit(keyword)).alias("keyword_flag"))
 
 
-def topic_flag(posts: DataFrame, terms: Iterable[str], fold_terms: bool = False) -> DataFrame:
+def topic_flag(posts: DataFrame, terms: Iterable[str] | TermTable, fold_terms: bool = False) -> DataFrame:
     """(id, topic_flag) for every posts row, repeats kept."""
+    if isinstance(terms, TermTable):
+        if fold_terms:
+            terms = TermTable(terms.table.withColumn("term", F.lower("term")).distinct(), terms.labels)
+        hits = with_any_hit(posts.select("id", "text", "hashtags"), terms, "__hit")
+        return hits.select("id", flag_value(F.col("__hit")).alias("topic_flag"))
     return posts.select("id", flag_value(topic_hit(terms, fold_terms=fold_terms)).alias("topic_flag"))
 
 
@@ -108,20 +129,25 @@ def _explode_labels(df: DataFrame, hits: Mapping[str, Column], label_name: str,
     )
 
 
-def with_topic_hits(posts: DataFrame, topics: Mapping[str, Iterable[str]]) -> DataFrame:
+def with_topic_hits(posts: DataFrame, topics: Mapping[str, Iterable[str]] | TermTable) -> DataFrame:
     """Each posts row once per topic, with ``topic`` and boolean ``topic_hit``.
 
     The topics are few and fixed, so this is a per-row explode of a small
     array, not a join: it keeps the input partitioning and adds no shuffle.
+    A ``TermTable`` is matched with joins first.
     """
+    if isinstance(topics, TermTable):
+        return with_label_rows(posts, topics, "topic", "topic_hit")
     if not topics:
         return posts.withColumn("topic", F.lit(None).cast("string")).withColumn("topic_hit", F.lit(False)).where(
             F.lit(False))
     return _explode_labels(posts, {t: topic_hit(terms) for t, terms in topics.items()}, "topic", "topic_hit")
 
 
-def with_keyword_hits(posts: DataFrame, keywords: Iterable[str]) -> DataFrame:
+def with_keyword_hits(posts: DataFrame, keywords: Iterable[str] | TermTable) -> DataFrame:
     """Each posts row once per watched keyword, with ``keyword`` and ``keyword_hit``."""
+    if isinstance(keywords, TermTable):
+        return with_label_rows(posts, keywords, "keyword", "keyword_hit")
     keywords = list(keywords)
     if not keywords:
         return posts.withColumn("keyword", F.lit(None).cast("string")).withColumn("keyword_hit", F.lit(False)).where(

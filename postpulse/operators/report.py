@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from ..functions.dates import format_date_utc
 from ..functions.sentiment import Scorer, ratio
 from ..functions.text import clean_field, flag_value, has_tokens
-from .flags import keyword_hit, topic_hit
+from .flags import keyword_hit, topic_hit, with_topic_hit
 from .scoring import _NTOK, _POLSUM, with_score, with_token_stats
+from .term_join import TermTable
 
 DETAIL_COLUMNS = ("id", "date", "text", "name", "country", "hashtags")
 REPORT_COLUMNS = (*DETAIL_COLUMNS, "topic_flag", "keyword_flag", "score")
@@ -42,7 +43,7 @@ def post_details(posts: DataFrame) -> DataFrame:
     return posts.select(*_details())
 
 
-def post_report(posts: DataFrame, scorer: Scorer, keyword: str, terms: Iterable[str]) -> DataFrame:
+def post_report(posts: DataFrame, scorer: Scorer, keyword: str, terms: Iterable[str] | TermTable) -> DataFrame:
     """One row per posts row that has at least one token.
 
     Columns: the details, the topic flag, the keyword flag and the score.
@@ -50,11 +51,15 @@ def post_report(posts: DataFrame, scorer: Scorer, keyword: str, terms: Iterable[
     are not merged: each row is scored from its own text. Rows are selected
     by testing the raw text, not the score, so the score is computed once.
     """
-    terms = list(terms)
-    scored = with_score(posts.where(has_tokens("text")), scorer)
+    kept = posts.where(has_tokens("text"))
+    if isinstance(terms, TermTable):
+        kept, topic = with_topic_hit(kept, terms), F.col("__topic_hit")
+    else:
+        topic = topic_hit(list(terms))
+    scored = with_score(kept, scorer)
     return scored.select(
         *_details(),
-        flag_value(topic_hit(terms)).alias("topic_flag"),
+        flag_value(topic).alias("topic_flag"),
         flag_value(keyword_hit(keyword)).alias("keyword_flag"),
         F.col("score"),
     )

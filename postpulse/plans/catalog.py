@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.sentiment import DEFAULT_MAX_LITERAL_WORDS, Scorer
 from ..operators import flags
 from ..operators.partitioning import spread_if_narrow
+from ..operators.term_join import TermTable
 from ..sources.lexicon import read_word_list, scoring_lexicon
 from ..sources.messages import with_decoded_post
 from ..sources.posts import typed_posts
@@ -77,14 +78,28 @@ class TableSet:
                                                   self.max_literal_words)
         return self._scorer
 
-    def terms(self, topic: str = DEFAULT_TOPIC) -> tuple[str, ...]:
-        return flags.topic_terms(self.read("topic_terms"), topic)
-
-    def topics(self) -> dict[str, tuple[str, ...]]:
-        return flags.terms_by_topic(self.read("topic_terms"))
-
-    def watch_keywords(self) -> tuple[str, ...]:
-        return flags.watch_keywords(self.read("watch_keywords"))
+    def terms(self, topic: str = DEFAULT_TOPIC) -> tuple[str, ...] | TermTable:
+        """The terms of one topic: a literal tuple, or a ``TermTable`` matched
+        with joins when the topic has more terms than a plan should hold."""
+        try:
+            return flags.topic_terms(self.read("topic_terms"), topic)
+        except flags.TooManyRows:
+            return TermTable.of(self.read("topic_terms"), "topic", "term").for_label(topic)
+
+    def topics(self) -> dict[str, tuple[str, ...]] | TermTable:
+        """Every topic with its terms, literal or as a ``TermTable``."""
+        try:
+            return flags.terms_by_topic(self.read("topic_terms"))
+        except flags.TooManyRows:
+            return TermTable.of(self.read("topic_terms"), "topic", "term")
+
+    def watch_keywords(self) -> tuple[str, ...] | TermTable:
+        """The watched keywords, literal or as a ``TermTable`` (each keyword
+        its own label)."""
+        try:
+            return flags.watch_keywords(self.read("watch_keywords"))
+        except flags.TooManyRows:
+            return TermTable.of(self.read("watch_keywords"), "keyword", "keyword")
 
 
 def work_root(spark: SparkSession) -> str:
