@@ -71,26 +71,42 @@ def term_lengths(terms: DataFrame) -> list[int]:
     return sorted(r.n for r in rows)
 
 
-def substrings_of_lengths(s: Column, lengths: list[int]) -> Column:
-    """The distinct substrings of ``s`` whose length is one of ``lengths``.
+# Start positions per window when cutting a string into substrings.
+WINDOW = 64
 
-    Length 0 gives the empty string, which every non-null string contains.
-    """
-    if not lengths:
-        return F.array().cast("array<string>")
-    n = F.length(s)
 
-    def pieces(k: int) -> Column:
-        return F.transform(F.sequence(F.lit(1), n - F.lit(k) + 1), lambda i: F.substring(s, i, k))
+def substring_rows(strings: DataFrame, lengths: list[int], window: int = WINDOW) -> DataFrame:
+    """(s, term): every substring of each string ``s`` whose length is one of
+    ``lengths``, each at least once (length 0 gives the empty string, which
+    every non-null string contains).
 
-    parts = [F.when(n >= F.lit(k), pieces(k)).otherwise(F.array().cast("array<string>")) for k in lengths]
-    return F.array_distinct(F.flatten(F.array(*parts)))
+    ``substring`` finds a character position by walking from the start of
+    the string, so cutting a long string directly would cost its length
+    squared. It is first cut into windows of ``window`` start positions,
+    each extended by the longest length minus one, and substrings are taken
+    inside the short windows. All steps are generators and built-in string
+    functions, so they stay in generated code; lengths count characters.
+    """
+    if not lengths:
+        return strings.select("s", F.lit(None).cast("string").alias("term")).where(F.lit(False))
+    reach = max(lengths) - 1
+    chunks = strings.select(
+        "s",
+        F.explode(F.sequence(F.lit(0), F.floor(F.length("s") / window).cast("int"))).alias("__c"),
+    ).select("s", F.substring("s", F.col("__c") * window + 1, window + reach).alias("__w"))
+    starts = chunks.select("s", "__w", F.explode(F.sequence(F.lit(1), F.least(F.lit(window), F.length("__w") + 1)))
+                           .alias("__i"))
+    pieces = F.array(*[
+        F.struct(F.lit(k).alias("k"), F.substring("__w", F.col("__i"), F.lit(k)).alias("term"))
+        for k in lengths
+    ])
+    cut = starts.select("s", F.explode(pieces).alias("__p"))
+    return cut.where(F.length("__p.term") == F.col("__p.k")).select("s", F.col("__p.term").alias("term"))
 
 
 def string_labels(strings: DataFrame, terms: TermTable) -> DataFrame:
     """(s, labels): for each distinct string that hits, the labels it hits."""
-    lengths = term_lengths(terms.table)
-    pieces = strings.select("s", F.explode(substrings_of_lengths(F.col("s"), lengths)).alias("term"))
+    pieces = substring_rows(strings, term_lengths(terms.table))
     matched = pieces.join(terms.table, "term")
     return matched.groupBy("s").agg(F.collect_set("label").alias(LABELS))
 

@@ -29,10 +29,11 @@ class TableSet:
     """
 
     def __init__(self, spark: SparkSession, root: str, max_literal_words: int = DEFAULT_MAX_LITERAL_WORDS,
-                 spread_small_scans: bool = False):
+                 spread_small_scans: bool = False, max_literal_terms: int = flags.MAX_TERMS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.max_literal_words = max_literal_words
+        self.max_literal_terms = max_literal_terms
         self.spread_small_scans = spread_small_scans
         self._scorer: Scorer | None = None
 
@@ -82,14 +83,14 @@ class TableSet:
         """The terms of one topic: a literal tuple, or a ``TermTable`` matched
         with joins when the topic has more terms than a plan should hold."""
         try:
-            return flags.topic_terms(self.read("topic_terms"), topic)
+            return flags.topic_terms(self.read("topic_terms"), topic, self.max_literal_terms)
         except flags.TooManyRows:
             return TermTable.of(self.read("topic_terms"), "topic", "term").for_label(topic)
 
     def topics(self) -> dict[str, tuple[str, ...]] | TermTable:
         """Every topic with its terms, literal or as a ``TermTable``."""
         try:
-            return flags.terms_by_topic(self.read("topic_terms"))
+            return flags.terms_by_topic(self.read("topic_terms"), self.max_literal_terms)
         except flags.TooManyRows:
             return TermTable.of(self.read("topic_terms"), "topic", "term")
 
@@ -97,7 +98,7 @@ class TableSet:
         """The watched keywords, literal or as a ``TermTable`` (each keyword
         its own label)."""
         try:
-            return flags.watch_keywords(self.read("watch_keywords"))
+            return flags.watch_keywords(self.read("watch_keywords"), self.max_literal_terms)
         except flags.TooManyRows:
             return TermTable.of(self.read("watch_keywords"), "keyword", "keyword")
 

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.sentiment import Scorer
 from postpulse.operators import flags, report, summaries
-from postpulse.operators.term_join import TermTable, substrings_of_lengths
+from postpulse.operators.term_join import TermTable, substring_rows
+from postpulse.plans.catalog import TableSet
 
 from .compare import normalise
+from .conftest import data_path
 from .fixtures import EDGE_POSTS, KEYWORD, TERMS, lexicon_df, posts_df
 
 EXTRA_POSTS = [
@@ -57,9 +59,15 @@ def keyword_table(spark, keywords):
     return TermTable.of(df, "keyword", "keyword")
 
 
-def test_substrings_cover_every_position(spark):
-    row = spark.range(1).select(substrings_of_lengths(F.lit("abcab"), [0, 2, 5, 6]).alias("s")).first()
-    assert sorted(row.s) == sorted({"", "ab", "bc", "ca", "abcab"})
+@pytest.mark.parametrize("window", [1, 2, 3, 64])
+def test_substrings_cover_every_position(spark, window):
+    text = "abcab\u00e9\U0001f600x"
+    strings = spark.createDataFrame([(text,), ("",), ("a",)], "s string")
+    lengths = [0, 1, 2, 5, 9, 10]
+    got = {(r.s, r.term) for r in substring_rows(strings, lengths, window).collect()}
+    want = {(s, s[i:i + k]) for s in (text, "", "a") for k in lengths for i in range(len(s) + 1)
+            if len(s[i:i + k]) == k}
+    assert got == want
 
 
 def test_topic_flag_matches_literal_terms(spark, posts):
@@ -116,3 +124,21 @@ def test_report_matches_literal_terms(spark, posts, scorer):
 def test_compiled_only_jobs_refuse_a_term_table(spark):
     with pytest.raises(TypeError):
         flags.topic_hit(topic_table(spark, TOPICS))
+
+
+def test_catalog_switches_to_joins_beyond_the_literal_bound(spark):
+    literal = TableSet(spark, data_path("sf0.001"))
+    joined = TableSet(spark, data_path("sf0.001"), max_literal_terms=2)
+    assert isinstance(joined.topics(), TermTable) and isinstance(joined.watch_keywords(), TermTable)
+    assert isinstance(joined.terms(), TermTable)
+    posts = literal.posts()
+    assert_same_rows(flags.multi_topic_flags(posts, joined.topics()), flags.multi_topic_flags(posts, literal.topics()))
+    assert_same_rows(
+        flags.watch_keyword_flags(posts, joined.watch_keywords()),
+        flags.watch_keyword_flags(posts, literal.watch_keywords()),
+    )
+    scorer = literal.scorer()
+    assert_same_rows(
+        report.post_report(posts, scorer, KEYWORD, joined.terms()),
+        report.post_report(posts, scorer, KEYWORD, literal.terms()),
+    )
