@@ -92,15 +92,19 @@ def report_lines(report: DataFrame) -> DataFrame:
     return report.select(F.translate(line, "[])", "").alias("value"))
 
 
+def _term_list(terms: Iterable[str] | TermTable) -> list[str] | TermTable:
+    return terms if isinstance(terms, TermTable) else list(terms)
+
+
 def _flag_counts_by_id(posts: DataFrame, scorer: Scorer | None, keyword: str | None,
-                       terms: list[str]) -> DataFrame:
+                       terms: list[str] | TermTable) -> DataFrame:
     """Per id: how many of its rows are topic hits / misses, keyword hits /
     misses and, with a scorer, the pooled polarity sum and token count.
     Hits are computed in a projection first, then counted."""
-    cols = [F.col("id"), F.col("text"), topic_hit(terms).alias("__t")]
+    cols = [F.col("id"), F.col("text"), F.col("__t")]
     if keyword is not None:
         cols.append(keyword_hit(keyword).alias("__k"))
-    base = posts.select(*cols)
+    base = with_topic_hit(posts.select("id", "text", "hashtags"), terms, "__t").select(*cols)
     aggs = [F.count_if(F.col("__t")).alias("__t_si"), F.count_if(~F.col("__t")).alias("__t_no")]
     if keyword is not None:
         aggs += [F.count_if(F.col("__k")).alias("__k_si"), F.count_if(~F.col("__k")).alias("__k_no")]
@@ -121,9 +125,9 @@ def _expand(joined: DataFrame, combos: list[Column], out_cols: list[str]) -> Dat
     return repeated.select(*[F.col(f"__c.{c}").alias(c) if c.endswith("_flag") else F.col(c) for c in out_cols])
 
 
-def details_topic_join(posts: DataFrame, terms: Iterable[str]) -> DataFrame:
+def details_topic_join(posts: DataFrame, terms: Iterable[str] | TermTable) -> DataFrame:
     """Details joined by id to the topic flags: an id on k rows gives k*k rows."""
-    counts = _flag_counts_by_id(posts, None, None, list(terms))
+    counts = _flag_counts_by_id(posts, None, None, _term_list(terms))
     joined = post_details(posts).join(counts, "id")
     combos = [_combo({"topic_flag": "SI"}, F.col("__t_si")), _combo({"topic_flag": "NO"}, F.col("__t_no"))]
     return _expand(joined, combos, [*DETAIL_COLUMNS, "topic_flag"])
@@ -137,18 +141,19 @@ def _two_flag_combos() -> list[Column]:
     ]
 
 
-def details_topic_keyword_join(posts: DataFrame, terms: Iterable[str], keyword: str) -> DataFrame:
+def details_topic_keyword_join(posts: DataFrame, terms: Iterable[str] | TermTable, keyword: str) -> DataFrame:
     """Details joined by id to topic and keyword flags: k*k*k rows per id."""
-    counts = _flag_counts_by_id(posts, None, keyword, list(terms))
+    counts = _flag_counts_by_id(posts, None, keyword, _term_list(terms))
     joined = post_details(posts).join(counts, "id")
     return _expand(joined, _two_flag_combos(), [*DETAIL_COLUMNS, "topic_flag", "keyword_flag"])
 
 
-def joined_report_by_id(posts: DataFrame, scorer: Scorer, keyword: str, terms: Iterable[str]) -> DataFrame:
+def joined_report_by_id(posts: DataFrame, scorer: Scorer, keyword: str,
+                        terms: Iterable[str] | TermTable) -> DataFrame:
     """The report as keyed joins build it: each id's rows multiplied k*k*k
     times, with the id's pooled score; ids without tokens give no rows.
     Equal to :func:`post_report` when ids are unique."""
-    counts = _flag_counts_by_id(posts, scorer, keyword, list(terms)).where(F.col(_NTOK) > 0)
+    counts = _flag_counts_by_id(posts, scorer, keyword, _term_list(terms)).where(F.col(_NTOK) > 0)
     counts = counts.withColumn("score", ratio(F.col(_POLSUM), F.col(_NTOK)))
     joined = post_details(posts).join(counts, "id")
     return _expand(joined, _two_flag_combos(), list(REPORT_COLUMNS))
@@ -172,12 +177,12 @@ def run_counts(posts: DataFrame) -> DataFrame:
     )
 
 
-def match_summary(posts: DataFrame, keyword: str, terms: Iterable[str]) -> DataFrame:
+def match_summary(posts: DataFrame, keyword: str, terms: Iterable[str] | TermTable) -> DataFrame:
     """Count and share of keyword hits and topic hits among all posts rows."""
-    agg = posts.agg(
+    agg = with_topic_hit(posts.select("text", "hashtags"), terms).agg(
         F.count(F.lit(1)).alias("total_posts"),
         F.count_if(keyword_hit(keyword)).alias("keyword_posts"),
-        F.count_if(topic_hit(list(terms))).alias("topic_posts"),
+        F.count_if(F.col("__topic_hit")).alias("topic_posts"),
     )
     return agg.select(
         "total_posts",

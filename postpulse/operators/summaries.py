@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ..functions.dates import utc_day, utc_hour
 from ..functions.sentiment import Scorer, ratio
 from ..functions.text import flag_value
-from .flags import keyword_hit, topic_hit, with_keyword_hits, with_topic_hits
+from .flags import keyword_hit, topic_hit, with_keyword_hits, with_topic_hit, with_topic_hits
+from .term_join import TermTable
 from .scoring import with_score
 
 
@@ -68,24 +69,26 @@ def daily_country_sentiment(posts: DataFrame, scorer: Scorer) -> DataFrame:
     )
 
 
-def sentiment_by_account(posts: DataFrame, scorer: Scorer, keyword: str, terms: Iterable[str]) -> DataFrame:
+def sentiment_by_account(posts: DataFrame, scorer: Scorer, keyword: str,
+                         terms: Iterable[str] | TermTable) -> DataFrame:
     """Per account name as stored: volume, sentiment, keyword and topic hits."""
+    hits = with_topic_hit(posts.select("name", "text", "hashtags"), terms)
     return (
-        scored_posts(posts.select("name", "text", "hashtags"), scorer)
+        scored_posts(hits, scorer)
         .groupBy("name")
         .agg(
             *_score_aggs(),
             F.count_if(keyword_hit(keyword)).alias("keyword_posts"),
-            F.count_if(topic_hit(list(terms))).alias("topic_posts"),
+            F.count_if(F.col("__topic_hit")).alias("topic_posts"),
         )
     )
 
 
-def flag_crosstab(posts: DataFrame, scorer: Scorer, keyword: str, terms: Iterable[str]) -> DataFrame:
+def flag_crosstab(posts: DataFrame, scorer: Scorer, keyword: str, terms: Iterable[str] | TermTable) -> DataFrame:
     """Posts and sentiment for each (topic_flag, keyword_flag) pair present."""
-    flagged = posts.select(
+    flagged = with_topic_hit(posts.select("text", "hashtags"), terms).select(
         "text",
-        flag_value(topic_hit(list(terms))).alias("topic_flag"),
+        flag_value(F.col("__topic_hit")).alias("topic_flag"),
         flag_value(keyword_hit(keyword)).alias("keyword_flag"),
     )
     return scored_posts(flagged, scorer).groupBy("topic_flag", "keyword_flag").agg(*_score_aggs())
@@ -111,15 +114,16 @@ def topic_daily_counts(posts: DataFrame, topics: Mapping[str, Iterable[str]]) ->
     return agg.withColumn("share", ratio(F.col("hit_posts"), F.col("posts")))
 
 
-def keyword_hour_profile(posts: DataFrame, keyword: str, terms: Iterable[str]) -> DataFrame:
+def keyword_hour_profile(posts: DataFrame, keyword: str, terms: Iterable[str] | TermTable) -> DataFrame:
     """Per UTC hour of day (non-null dates): posts, keyword and topic hits."""
+    dated = posts.where(F.col("date").isNotNull()).select("date", "text", "hashtags")
     return (
-        posts.where(F.col("date").isNotNull())
+        with_topic_hit(dated, terms)
         .groupBy(utc_hour("date").alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("posts"),
             F.count_if(keyword_hit(keyword)).alias("keyword_posts"),
-            F.count_if(topic_hit(list(terms))).alias("topic_posts"),
+            F.count_if(F.col("__topic_hit")).alias("topic_posts"),
         )
     )
 
@@ -210,6 +214,8 @@ def topic_keyword_matrix(posts: DataFrame, scorer: Scorer, topics: Mapping[str,
     Every pair is counted in one global aggregation over per-row hit flags
     (a partial aggregate per executor), so no post is copied once per pair.
     """
+    if isinstance(topics, TermTable) or isinstance(keywords, TermTable):
+        raise TypeError("the topic-keyword matrix compiles every pair into one aggregate and needs literal lists")
     keywords = list(keywords)
     topic_names = list(topics)
     flags = [topic_hit(topics[t]).alias(f"__t{i}") for i, t in enumerate(topic_names)]

@@ -33,6 +33,7 @@ from ..operators.partitioning import spread_if_narrow
 from ..operators.flags import keyword_hit, topic_hit, with_topic_hits
 from ..operators.report import post_report
 from ..operators.scoring import with_score
+from ..operators.term_join import TermTable
 from ..sources.messages import MESSAGE_SCHEMA, good_posts, quarantine, with_decoded_post
 from ..sources.posts import POST_COLUMNS, POST_SCHEMA, typed_posts
 
@@ -72,6 +73,13 @@ def _require_literal(scorer: Scorer) -> None:
         raise ValueError("streaming jobs score with an in-plan lexicon; this lexicon exceeds the literal bound")
 
 
+def _require_literal_terms(terms) -> None:
+    """Jobs that aggregate the stream itself test terms inside the plan; a
+    term table would need a distinct over the whole stream."""
+    if isinstance(terms, TermTable):
+        raise ValueError("this streaming job needs a term list within the literal bound")
+
+
 def run_until_idle(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> None:
     """Start a stream over everything available now and wait for it to stop."""
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
@@ -113,7 +121,7 @@ def stream_decode_posts(spark: SparkSession, messages: DataFrame, sink: str, che
 
 
 def stream_post_report(spark: SparkSession, messages: DataFrame, sink: str, quarantine_path: str,
-                       checkpoint: str, scorer: Scorer, keyword: str, terms: Iterable[str]) -> DataFrame:
+                       checkpoint: str, scorer: Scorer, keyword: str, terms: Iterable[str] | TermTable) -> DataFrame:
     """The post report over a message stream, with bad messages quarantined.
 
     Each micro-batch is decoded once (persisted for its two writes); report
@@ -121,7 +129,7 @@ def stream_post_report(spark: SparkSession, messages: DataFrame, sink: str, quar
     overwrites its own output and no row is lost or repeated.
     """
     _require_literal(scorer)
-    terms = list(terms)
+    terms = terms if isinstance(terms, TermTable) else list(terms)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = with_decoded_post(spread_if_narrow(batch)).persist()
@@ -162,6 +170,7 @@ def incremental_post_report(spark: SparkSession, posts_dir: str, report_dir: str
     failed run can be repeated. Returns the whole report table so far.
     """
     _require_literal(scorer)
+    _require_literal_terms(terms)
     reader = spark.readStream.format(fmt).schema(POST_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -310,6 +319,7 @@ def sentiment_by_day_stream(messages: DataFrame, scorer: Scorer) -> DataFrame:
 
 def match_summary_stream(messages: DataFrame, keyword: str, terms: Iterable[str]) -> DataFrame:
     """Running totals: messages, good posts, keyword and topic hits among them."""
+    _require_literal_terms(terms)
     decoded = with_decoded_post(messages)
     good = F.col("valid")
     agg = decoded.agg(
@@ -328,6 +338,7 @@ def match_summary_stream(messages: DataFrame, keyword: str, terms: Iterable[str]
 def topic_counts_stream(messages: DataFrame, topics: Mapping[str, Iterable[str]],
                         lateness: str | None = None) -> DataFrame:
     """Per UTC day of the post's date and topic: posts and topic hits."""
+    _require_literal_terms(topics)
     posts = _with_lateness(decode_stream(messages).where(F.col("date").isNotNull()), lateness)
     if lateness:
         day = F.window("date", "1 day").start.alias("day_start")

@@ -63,6 +63,21 @@ def test_stream_report_equals_batch_report(spark, tables, message_parts, scratch
     assert bad == tables.decoded_messages().where(~F.col("valid")).count()
 
 
+def test_stream_report_with_a_term_table(spark, tables, message_parts, scratch):
+    joined = TableSet(spark, data_path("sf0.01"), max_literal_terms=2)
+    scorer, terms = tables.scorer(), joined.terms("football")
+
+    def run(msgs):
+        return stream.stream_post_report(spark, msgs, f"{scratch}/report", f"{scratch}/quarantine",
+                                         f"{scratch}/ck", scorer, "manchester", terms)
+
+    got = run_in_two_steps(spark, message_parts, scratch, run)
+    batch = report.post_report(good_posts(tables.decoded_messages()), scorer, "manchester", tables.terms("football"))
+    assert normalise(got.collect()) == normalise(batch.collect())
+    with pytest.raises(ValueError):
+        stream.match_summary_stream(stream.read_message_stream(spark, f"{scratch}/inbox"), "manchester", terms)
+
+
 def test_stream_decode_and_dedupe(spark, tables, message_parts, scratch):
     decoded = run_in_two_steps(
         spark, message_parts, scratch,

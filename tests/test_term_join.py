@@ -142,3 +142,17 @@ def test_catalog_switches_to_joins_beyond_the_literal_bound(spark):
         report.post_report(posts, scorer, KEYWORD, joined.terms()),
         report.post_report(posts, scorer, KEYWORD, literal.terms()),
     )
+
+
+def test_dashboards_and_keyed_joins_match_literal_terms(spark, posts, scorer):
+    table = topic_table(spark, TOPICS).for_label("football")
+    for build in (
+        lambda t: summaries.sentiment_by_account(posts, scorer, KEYWORD, t),
+        lambda t: summaries.flag_crosstab(posts, scorer, KEYWORD, t),
+        lambda t: summaries.keyword_hour_profile(posts, KEYWORD, t),
+        lambda t: report.match_summary(posts, KEYWORD, t),
+        lambda t: report.details_topic_join(posts, t),
+        lambda t: report.details_topic_keyword_join(posts, t, KEYWORD),
+        lambda t: report.joined_report_by_id(posts, scorer, KEYWORD, t),
+    ):
+        assert_same_rows(build(table), build(TERMS))
