@@ -327,6 +327,11 @@ def late_messages(spark: SparkSession, root: str, threshold_seconds: float = 360
     return message_src.late_messages(TableSet(spark, root).decoded_messages(), threshold_seconds)
 
 
+def lateness_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day: distinct good messages by how long after the post they were logged."""
+    return message_src.lateness_profile(TableSet(spark, root).decoded_messages())
+
+
 def upsert_posts_from_messages(spark: SparkSession, root: str) -> DataFrame:
     """The post table with the message log merged in by id."""
     t = TableSet(spark, root)

@@ -158,6 +158,40 @@ def late_messages(decoded: DataFrame, threshold_seconds: float = 3600.0) -> Data
     )
 
 
+# Upper bounds, in seconds, of the lateness buckets of ``lateness_profile``.
+LATENESS_BUCKETS = (("within_minute", 60.0), ("within_hour", 3600.0), ("within_day", 86400.0))
+
+
+def lateness_profile(decoded: DataFrame) -> DataFrame:
+    """Per UTC day of the post's date: distinct good messages, how many were
+    logged before the post's date (clock skew), within a minute, an hour or
+    a day of it, or later, and the largest lateness in seconds.
+
+    Copies of a message (same topic, partition and offset) count once; the
+    de-duplication and the per-day counts are both partial aggregations, so
+    a replayed message or a busy day is pre-combined on every executor.
+    Used to choose the lateness bound of the event-time streams.
+    """
+    from ..functions.dates import seconds_between, utc_day
+
+    messages = (
+        decoded.where(F.col("valid") & F.col("date").isNotNull())
+        .select("topic", "partition", "offset", "timestamp", "date")
+        .dropDuplicates(["topic", "partition", "offset"])
+        .select(utc_day("date").alias("day"), seconds_between("timestamp", "date").alias("__late"))
+    )
+    late = F.col("__late")
+    counts = [F.count_if(late < F.lit(0.0)).alias("early")]
+    lower = 0.0
+    for name, upper in LATENESS_BUCKETS:
+        counts.append(F.count_if((late >= F.lit(lower)) & (late <= F.lit(upper))).alias(name))
+        lower = upper
+    counts.append(F.count_if(late > F.lit(lower)).alias("later"))
+    return messages.groupBy("day").agg(
+        F.count(F.lit(1)).alias("messages"), *counts, F.max(late).alias("max_lateness_seconds")
+    )
+
+
 def set_aside_bad_messages(decoded: DataFrame, quarantine_path: str, fmt: str = "parquet") -> DataFrame:
     """Write the messages that did not decode to a quarantine table (a new
     folder) and return the good ones as typed posts with their log position."""
