@@ -126,9 +126,10 @@ def test_compiled_only_jobs_refuse_a_term_table(spark):
         flags.topic_hit(topic_table(spark, TOPICS))
 
 
-def test_catalog_switches_to_joins_beyond_the_literal_bound(spark):
-    literal = TableSet(spark, data_path("sf0.001"))
-    joined = TableSet(spark, data_path("sf0.001"), max_literal_terms=2)
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_catalog_switches_to_joins_beyond_the_literal_bound(spark, sf):
+    literal = TableSet(spark, data_path(sf))
+    joined = TableSet(spark, data_path(sf), max_literal_terms=2)
     assert isinstance(joined.topics(), TermTable) and isinstance(joined.watch_keywords(), TermTable)
     assert isinstance(joined.terms(), TermTable)
     posts = literal.posts()
