@@ -4,9 +4,9 @@ Small term lists become literal ``contains`` tests in one projection (see
 ``flags``). A list with thousands of terms would put thousands of tests on
 every row, so it is matched with joins instead, with the same result:
 
-1. the distinct lower-cased texts and hashtags are collected (partial
-   aggregation per executor first, so a text repeated on many rows is
-   shuffled once per executor, not once per row);
+1. the distinct lower-cased texts and, separately, the distinct lower-cased
+   hashtags are collected (partial aggregation per executor first, so a text
+   repeated on many rows is shuffled once per executor, not once per row);
 2. each distinct string emits its distinct substrings of every length that
    some term has, and these are equi-joined with the terms, which gives
    exactly the (string, label) pairs where the string contains a term;
@@ -116,14 +116,15 @@ def with_hit_labels(df: DataFrame, terms: TermTable, text: str = "text", hashtag
     text or lower-cased hashtags contain (each column tested on its own, as
     the literal tests do). Null columns hit nothing; every row is kept."""
     staged = df.withColumn("__lt", F.lower(F.col(text))).withColumn("__lh", F.lower(F.col(hashtags)))
-    strings = (
-        staged.select(F.explode(F.array("__lt", "__lh")).alias("s"))
-        .where(F.col("s").isNotNull())
-        .distinct()
-    )
-    labels = string_labels(strings, terms)
-    by_text = labels.select(F.col("s").alias("__lt"), F.col(LABELS).alias("__text_labels"))
-    by_tags = labels.select(F.col("s").alias("__lh"), F.col(LABELS).alias("__tag_labels"))
+
+    def labels_of(column: str, name: str) -> DataFrame:
+        # Each join gets the labels of its own column's distinct strings, so
+        # every text and every hashtag string is cut into substrings once.
+        strings = staged.select(F.col(column).alias("s")).where(F.col("s").isNotNull()).distinct()
+        return string_labels(strings, terms).select(F.col("s").alias(column), F.col(LABELS).alias(name))
+
+    by_text = labels_of("__lt", "__text_labels")
+    by_tags = labels_of("__lh", "__tag_labels")
     empty = F.array().cast("array<string>")
     joined = staged.join(by_text, "__lt", "left").join(by_tags, "__lh", "left")
     return joined.select(
