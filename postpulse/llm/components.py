@@ -15,7 +15,7 @@ def _with_least(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Give each edge ``(node, other)`` the ``least`` of its node. A node may
     have very many edges, so they are dealt to several parts."""
     part = F.pmod(F.xxhash64("other"), F.lit(PARTS))
-    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).cast("long")
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long")))
     return edges.withColumn("part", part).join(least.withColumn("part", parts), ["node", "part"])
 
 

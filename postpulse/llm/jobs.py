@@ -6,15 +6,23 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.llm import byte_bpe, exact_dedup, simhash
+from postpulse.llm import byte_bpe, exact_dedup, mixing, quality, simhash
 from postpulse.llm.tables import table
 
 
-def bpe_round_trips(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
-    """Token counts and digests of every document's ids and of the text they
-    decode to. ``rank_file`` defaults to the 50k vocabulary in ``TOKENIZER_DIR``."""
-    ranks = byte_bpe.read_ranks(spark, rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return byte_bpe.round_trip_digests(table(spark, folder, "documents"), ranks)
+def vocabulary(spark: SparkSession, rank_file: str | None = None) -> bytes:
+    """A rank file; by default the 50k byte-level vocabulary in ``TOKENIZER_DIR``."""
+    return byte_bpe.read_ranks(spark, rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learnt from the positive labels."""
+    return quality.score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def bpe_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of every document's ids and of the text they decode to."""
+    return byte_bpe.round_trip_digests(table(spark, folder, "documents"), vocabulary(spark))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,3 +33,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays for every document's text."""
     return exact_dedup.exact_copies(table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix with target weights takes of every document."""
+    return mixing.mix(table(spark, folder, "documents"))
