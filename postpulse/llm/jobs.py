@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.llm import byte_bpe, exact_dedup, mixing, quality, simhash
+from postpulse.llm import byte_bpe, exact_dedup, licenses, mixing, page_text, quality, simhash
 from postpulse.llm.tables import table
 
 
@@ -38,3 +38,13 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix with target weights takes of every document."""
     return mixing.mix(table(spark, folder, "documents"))
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence statements in every document."""
+    return licenses.scan_licenses(table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.extract_pages(table(spark, folder, "pages"))
