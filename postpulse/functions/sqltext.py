@@ -8,8 +8,12 @@ from __future__ import annotations
 
 
 def sql_string(value: str) -> str:
-    """A Spark SQL string literal for ``value``."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Spark SQL string literal for ``value``.
+
+    A dollar sign is written as an escape, since Spark would put the value of a
+    setting in place of ``${name}`` before it parses the text.
+    """
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def quoted(name: str) -> str:

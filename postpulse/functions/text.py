@@ -29,9 +29,9 @@ def clean_field(col: ColumnOrName) -> Column:
     space. Null stays null.
     """
     c = _col(col)
-    no_commas = F.translate(c, ",", " ")
+    no_commas = F.replace(c, F.lit(","), F.lit(" "))
     no_lf_cr = F.replace(no_commas, F.lit("\n\r"), F.lit(" "))
-    return F.translate(no_lf_cr, "\n", " ")
+    return F.replace(no_lf_cr, F.lit("\n"), F.lit(" "))
 
 
 def _balanced_or(conds: list[Column]) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.sentiment import Scorer, ratio
 from ..functions.text import has_tokens, tokens
 
-_ROW = "__row"
+_TEXT = "__text"
 _POLSUM = "__polarity_sum"
 _NTOK = "__tokens"
 _TOKENS = "__token_array"
@@ -50,8 +50,9 @@ def with_token_stats(df: DataFrame, scorer: Scorer, text: str = "text") -> DataF
     """Add the polarity sum and the token count of ``text`` to every row.
 
     Literal path: two expressions over the token array, no shuffle. Join
-    path: a row key, an exploded token stream joined to the lexicon, a
-    group-by on the key and a join back; rows without tokens get (0, 0).
+    path: the tokens of each distinct text are joined to the lexicon and
+    summed, and every row picks up the sums of its text; rows without tokens
+    get (0, 0).
     """
     if scorer.literal is not None:
         with_tokens = df.select("*", tokens(text).alias(_TOKENS))
@@ -60,18 +61,16 @@ def with_token_stats(df: DataFrame, scorer: Scorer, text: str = "text") -> DataF
             scorer.literal.polarity_sum(_TOKENS).alias(_POLSUM),
             F.size(_TOKENS).alias(_NTOK),
         )
-    keyed = df.withColumn(_ROW, F.monotonically_increasing_id())
-    exploded = keyed.select(_ROW, F.explode(tokens(text)).alias("__token"))
+    texts = df.select(F.col(text).alias(_TEXT)).where(F.col(_TEXT).isNotNull()).distinct()
     sums = (
-        with_polarity(exploded, scorer, "__token")
-        .groupBy(_ROW)
+        with_polarity(texts.select(_TEXT, F.explode(tokens(_TEXT)).alias("__token")), scorer, "__token")
+        .groupBy(_TEXT)
         .agg(F.sum("polarity").cast("int").alias(_POLSUM), F.count(F.lit(1)).cast("int").alias(_NTOK))
     )
-    return (
-        keyed.join(sums, _ROW, "left")
-        .withColumn(_POLSUM, F.coalesce(F.col(_POLSUM), F.lit(0)))
-        .withColumn(_NTOK, F.coalesce(F.col(_NTOK), F.lit(0)))
-        .drop(_ROW)
+    return df.join(sums, F.col(text) == F.col(_TEXT), "left").select(
+        *[F.col(c) for c in df.columns],
+        F.coalesce(F.col(_POLSUM), F.lit(0)).alias(_POLSUM),
+        F.coalesce(F.col(_NTOK), F.lit(0)).alias(_NTOK),
     )
 
 

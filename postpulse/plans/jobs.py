@@ -16,6 +16,7 @@ from ..operators import approx, quality, report, scoring, summaries, token_stats
 from ..operators import flags as flag_ops
 from ..sources import lexicon as lexicon_src
 from ..sources import messages as message_src
+from ..sources import serialized
 from ..streaming import jobs as stream
 from .catalog import DEFAULT_KEYWORD, DEFAULT_TOPIC, TableSet, new_run_dir
 
@@ -307,6 +308,12 @@ def decode_messages(spark: SparkSession, root: str) -> DataFrame:
     return message_src.decode_messages(TableSet(spark, root).messages())
 
 
+def decode_serialized_posts(spark: SparkSession, root: str) -> DataFrame:
+    """The older log of Java-serialised posts, decoded like the JSON messages."""
+    messages = TableSet(spark, root).read("serialized_messages")
+    return serialized.decode_serialized_posts(messages, serialized.PostClass("poststore.Post", 7))
+
+
 def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
     """Messages that do not decode, unchanged."""
     return message_src.quarantine(TableSet(spark, root).decoded_messages())

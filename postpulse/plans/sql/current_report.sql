@@ -20,7 +20,7 @@ checked AS (
             AND t_id IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(j, '$.id') AS BIGINT) IS NOT NULL
             AND (t_date IS NULL OR t_date = 'NULL'
                  OR (t_date = 'VARCHAR'
-                     AND regexp_full_match(v_date, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})')
+                     AND regexp_full_match(v_date, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})')
                      AND TRY_CAST(v_date AS TIMESTAMPTZ) IS NOT NULL))
             AND (t_rt IS NULL OR t_rt = 'NULL'
                  OR (t_rt IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(j, '$.retweets') AS INTEGER) IS NOT NULL))

@@ -35,7 +35,8 @@ MESSAGE_SCHEMA = T.StructType(
 )
 
 # An ISO-8601 instant with an explicit zone: 'Z' or a +hh:mm / -hh:mm offset.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+# Seconds may be missing, and fractions have up to nine digits.
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})\z"
 
 _STRING_FIELDS = ("name", "text", "country", "hashtags")
 _JSON = "__json"
@@ -52,6 +53,19 @@ def _absent(field: str) -> Column:
     return k.isNull() | (k == F.lit("VOID"))
 
 
+def _one_json_value(text: Column) -> Column:
+    """The JSON value of ``text``, null unless the text holds one value and nothing else.
+
+    The parser stops at the end of a value, so the text is parsed as the only
+    element of an array. Text that closes the array itself must also parse as a
+    field of an object.
+    """
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    alone = F.variant_get(array, "$[1]", "variant").isNull() & (~F.contains(text, F.lit("]")) | field.isNotNull())
+    return F.when(alone, F.variant_get(array, "$[0]", "variant"))
+
+
 def with_decoded_post(messages: DataFrame) -> DataFrame:
     """Append ``valid`` and the seven typed post columns to each message row.
 
@@ -62,12 +76,13 @@ def with_decoded_post(messages: DataFrame) -> DataFrame:
     rewritten into copies of the parse placed before the decode.
     """
     text = F.col("value").cast("string")
-    parsed = F.when(F.col("value").isNotNull() & F.is_valid_utf8(text), F.try_parse_json(text))
+    parsed = F.when(F.col("value").isNotNull() & F.is_valid_utf8(text), _one_json_value(text))
     staged = messages.withColumn(_JSON, parsed)
 
     date_text = F.variant_get(F.col(_JSON), "$.date", "string")
     date_value = F.when(_kind("date") == F.lit("STRING"), date_text)
-    date_ts = F.when(date_value.rlike(ISO_INSTANT_PATTERN), date_value.try_cast("timestamp"))
+    with_seconds = F.regexp_replace(date_value, r"T(\d{2}:\d{2})(?=[Z+-])", "T$1:00")
+    date_ts = F.when(date_value.rlike(ISO_INSTANT_PATTERN), with_seconds.try_cast("timestamp"))
     retweets = F.try_variant_get(F.col(_JSON), "$.retweets", "int")
 
     checks = [
@@ -182,9 +197,10 @@ def lateness_profile(decoded: DataFrame) -> DataFrame:
     )
     late = F.col("__late")
     counts = [F.count_if(late < F.lit(0.0)).alias("early")]
-    lower = 0.0
+    lower = None
     for name, upper in LATENESS_BUCKETS:
-        counts.append(F.count_if((late >= F.lit(lower)) & (late <= F.lit(upper))).alias(name))
+        above = late >= F.lit(0.0) if lower is None else late > F.lit(lower)
+        counts.append(F.count_if(above & (late <= F.lit(upper))).alias(name))
         lower = upper
     counts.append(F.count_if(late > F.lit(lower)).alias("later"))
     return messages.groupBy("day").agg(

@@ -8,6 +8,7 @@ from postpulse.operators.upsert import merge_posts
 from postpulse.sources.messages import (
     MESSAGE_SCHEMA,
     decode_messages,
+    lateness_profile,
     latest_post_versions,
     quarantine,
     with_decoded_post,
@@ -45,6 +46,12 @@ BAD = [
     b'{"id":9,"date":"yesterday"}',
     b'{"id":1.0}',
     b'{"id":null}',
+    b'{"id":1} trailing',
+    b'{"id":1}{"id":2}',
+    b'{"id":1},{"id":2}',
+    b'{"id":1}],[',
+    b'{"id":1},"more":{"id":2}',
+    b'{"id":10,"date":"2017-01-03T10:00:00Z\\n"}',
 ]
 
 
@@ -61,6 +68,23 @@ def test_good_and_bad_messages(spark):
         assert all(getattr(r, c) is None for c in ("id", "date", "name", "text", "retweets", "country", "hashtags"))
 
 
+def test_dates_without_seconds_and_with_nine_digit_fractions(spark):
+    values = [b'{"id":1,"date":"2017-01-03T10:05Z"}', b'{"id":2,"date":"2017-01-03T10:05:06.123456789+02:00"}',
+              b' {"id":3,"hashtags":"[x]"} ']
+    rows = decode_messages(messages(spark, values)).orderBy("offset").collect()
+    assert [r.valid for r in rows] == [True, True, True]
+    assert rows[0].date == dt.datetime(2017, 1, 3, 10, 5)
+    assert rows[1].date == dt.datetime(2017, 1, 3, 8, 5, 6, 123456)
+
+
+def test_lateness_on_a_bound_counts_once(spark):
+    late = [60, 3600, 86400]
+    values = [b'{"id":1,"date":"%s"}' % (T0 + dt.timedelta(seconds=i - s)).isoformat().encode() for i, s in enumerate(late)]
+    rows = lateness_profile(with_decoded_post(messages(spark, values))).collect()
+    total = {k: sum(r[k] for r in rows) for k in ("early", "within_minute", "within_hour", "within_day", "later")}
+    assert total == {"early": 0, "within_minute": 1, "within_hour": 1, "within_day": 1, "later": 0}
+
+
 def test_quarantine_keeps_bad_messages_unchanged(spark):
     msgs = messages(spark, GOOD + BAD)
     q = quarantine(with_decoded_post(msgs)).orderBy("offset").collect()

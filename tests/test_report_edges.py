@@ -1,12 +1,16 @@
 """The report's row-level rules on hand-built posts with known answers."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from postpulse.functions.sentiment import Scorer
 from postpulse.functions.text import tokens
 from postpulse.operators import flags, report, scoring
+from postpulse.plans.catalog import TableSet
 
+from .conftest import data_path
 from .fixtures import (
     EDGE_POSTS,
     EXPECTED,
@@ -118,6 +122,32 @@ def test_literal_and_join_scoring_agree(spark, posts):
         assert sorted(build(literal).collect()) == sorted(build(joined).collect())
 
 
+def test_names_of_settings_are_ordinary_text(spark):
+    # Made-up words in the form in which Spark names its settings.
+    for word in ("${nope}", "${system:user.name}", "$1", "a\\$b'c"):
+        rows = posts_df(spark, [{"id": 1, "text": f"x {word} y"}, {"id": 2, "text": "x y"}, {"id": 3, "text": f"x{word}"}])
+        assert {r.id: r.keyword_flag for r in flags.keyword_flag(rows, word).collect()} == {1: "SI", 2: "NO", 3: "SI"}
+        polarity = scoring.token_polarity(rows, Scorer(lexicon_df(spark, positive=[word], negative=[])))
+        assert {(r.id, r.pos) for r in polarity.where("polarity != 0").collect()} == {(1, 1)}
+
+
+@pytest.mark.parametrize("sf, limits", [
+    ("sf0.01", {"max_literal_words": 0}),
+    ("odd", {"max_literal_words": 0}),
+    ("sf0.001", {"max_literal_words": 0, "max_literal_terms": 2}),
+])
+def test_report_with_lists_in_tables(spark, sf, limits):
+    plain = TableSet(spark, data_path(sf))
+    tables = TableSet(spark, data_path(sf), **limits)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        want, got = (Counter(report.post_report(t.posts(), t.scorer(), KEYWORD, t.terms()).collect()) for t in (plain, tables))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert want == got
+
+
 def test_word_list_from_text_files(spark, scratch):
     from postpulse.sources.lexicon import read_word_list
 
