@@ -180,7 +180,9 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, pr
     chosen = sample(labels.filter("quality = 1"), True).unionByName(sample(docs, False))
     rows = (
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "positive", features(whole_text()).alias("features")).toPandas()
+        .select("doc_id", "positive", features(whole_text()).alias("features"))
+        # An id may be on very many rows; one of them is learnt from, so the fetch stays bounded.
+        .groupBy("doc_id", "positive").agg(F.min("features").alias("features")).toPandas()
         .sort_values(["positive", "doc_id"], kind="stable")
     )
     if not rows["positive"].any():
