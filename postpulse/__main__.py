@@ -35,10 +35,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="new folder for the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "lines"])
     parser.add_argument("--single-file", action="store_true", help="write one part file")
+    parser.add_argument("--run-folder", help="where a stream job keeps its progress; name it again to go on from there")
     args = parser.parse_args(argv)
+    options = {"run_folder": args.run_folder} if args.run_folder else {}
+    if options and "run_folder" not in inspect.signature(catalog[args.job]).parameters:
+        parser.error(f"{args.job} is not a stream job and keeps no progress")
 
     spark = SparkSession.builder.appName(f"postpulse-{args.job}").getOrCreate()
-    result = catalog[args.job](spark, args.dataset)
+    result = catalog[args.job](spark, args.dataset, **options)
     if args.format == "lines":
         write_lines(result, args.output, single_file=args.single_file or args.job == "post_report_lines")
     else:

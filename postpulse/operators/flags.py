@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import flag_value, text_or_tags_hit
-from .term_join import TermTable, with_any_hit, with_label_rows
+from .term_join import LABELS, TermTable, with_any_hit, with_hit_labels, with_label_rows
 
 # Largest term or keyword list compiled into a plan.
 MAX_TERMS = 5_000
@@ -111,6 +111,29 @@ def topic_flag(posts: DataFrame, terms: Iterable[str] | TermTable, fold_terms: b
     return posts.select("id", flag_value(topic_hit(terms, fold_terms=fold_terms)).alias("topic_flag"))
 
 
+def keyword_labels(keywords: Iterable[str] | TermTable) -> dict[str, tuple[str, ...]] | TermTable:
+    """Watched keywords in the form of topics: each is its own label and term."""
+    return keywords if isinstance(keywords, TermTable) else {k: (k,) for k in keywords}
+
+
+def label_names(labels: Mapping[str, Iterable[str]] | TermTable) -> Column:
+    """All labels (topics or keywords) as one array."""
+    names = labels.labels if isinstance(labels, TermTable) else list(labels)
+    return F.array(*map(F.lit, names)).cast("array<string>")
+
+
+def with_labels_hit(df: DataFrame, labels: Mapping[str, Iterable[str]] | TermTable, name: str) -> DataFrame:
+    """``df`` with an array column ``name`` of the labels that each row hits.
+
+    Counting by label then explodes only the hits, instead of copying every
+    row once per label.
+    """
+    if isinstance(labels, TermTable):
+        return with_hit_labels(df, labels).withColumnRenamed(LABELS, name)
+    hits = F.array(*(F.when(topic_hit(terms), F.lit(label)) for label, terms in labels.items()))
+    return df.withColumn(name, F.array_except(hits.cast("array<string>"), F.array(F.lit(None).cast("string"))))
+
+
 def _explode_labels(df: DataFrame, hits: Mapping[str, Column], label_name: str, hit_name: str) -> DataFrame:
     """Each row once per label, with the label and its boolean hit.
 

@@ -114,49 +114,65 @@ def _flag_counts_by_id(posts: DataFrame, scorer: Scorer | None, keyword: str | N
     return base.groupBy("id").agg(*aggs)
 
 
-def _combo(flags: dict[str, str], count: Column) -> Column:
-    return F.struct(*[F.lit(v).alias(k) for k, v in flags.items()], count.cast("long").alias("__n"))
+def _by_flags(joined: DataFrame, keyword: bool) -> DataFrame:
+    """Each row once per flag combination that its id has, with how often the
+    combination occurs: ``__topic_rows`` times ``__keyword_rows``."""
+    def rows(flag: str, si: str, no: str) -> Column:
+        both = F.array(*(F.struct(F.lit(v).alias(flag), F.col(n).alias("rows")) for v, n in (("SI", si), ("NO", no))))
+        return F.explode(F.filter(both, lambda f: f["rows"] > 0))
 
+    out = joined.withColumn("__t", rows("topic_flag", "__t_si", "__t_no"))
+    out = out.withColumn("topic_flag", F.col("__t.topic_flag")).withColumn("__topic_rows", F.col("__t.rows"))
+    if not keyword:
+        return out.withColumn("__keyword_rows", F.lit(1).cast("long"))
+    out = out.withColumn("__k", rows("keyword_flag", "__k_si", "__k_no"))
+    return out.withColumn("keyword_flag", F.col("__k.keyword_flag")).withColumn("__keyword_rows", F.col("__k.rows"))
 
-def _expand(joined: DataFrame, combos: list[Column], out_cols: list[str]) -> DataFrame:
-    """Emit each row once per flag combination and multiplicity."""
-    exploded = joined.withColumn("__c", F.explode(F.array(*combos))).where(F.col("__c.__n") > 0)
-    repeated = exploded.withColumn("__i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__c.__n"))))
-    return repeated.select(*[F.col(f"__c.{c}").alias(c) if c.endswith("_flag") else F.col(c) for c in out_cols])
+
+def _repeated(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Each row as often as its flag combination occurs."""
+    for times in ("__topic_rows", "__keyword_rows"):
+        rows = rows.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col(times))))
+    return rows.select(*columns)
 
 
 def details_topic_join(posts: DataFrame, terms: Iterable[str] | TermTable) -> DataFrame:
     """Details joined by id to the topic flags: an id on k rows gives k*k rows."""
     counts = _flag_counts_by_id(posts, None, None, _term_list(terms))
-    joined = post_details(posts).join(counts, "id")
-    combos = [_combo({"topic_flag": "SI"}, F.col("__t_si")), _combo({"topic_flag": "NO"}, F.col("__t_no"))]
-    return _expand(joined, combos, [*DETAIL_COLUMNS, "topic_flag"])
-
-
-def _two_flag_combos() -> list[Column]:
-    return [
-        _combo({"topic_flag": t, "keyword_flag": k}, F.col(f"__t_{t.lower()}") * F.col(f"__k_{k.lower()}"))
-        for t in ("SI", "NO")
-        for k in ("SI", "NO")
-    ]
+    return _repeated(_by_flags(post_details(posts).join(counts, "id"), keyword=False), [*DETAIL_COLUMNS, "topic_flag"])
 
 
 def details_topic_keyword_join(posts: DataFrame, terms: Iterable[str] | TermTable, keyword: str) -> DataFrame:
     """Details joined by id to topic and keyword flags: k*k*k rows per id."""
     counts = _flag_counts_by_id(posts, None, keyword, _term_list(terms))
-    joined = post_details(posts).join(counts, "id")
-    return _expand(joined, _two_flag_combos(), [*DETAIL_COLUMNS, "topic_flag", "keyword_flag"])
+    joined = _by_flags(post_details(posts).join(counts, "id"), keyword=True)
+    return _repeated(joined, [*DETAIL_COLUMNS, "topic_flag", "keyword_flag"])
+
+
+def _pooled(posts: DataFrame, scorer: Scorer, keyword: str, terms: Iterable[str] | TermTable) -> DataFrame:
+    counts = _flag_counts_by_id(posts, scorer, keyword, _term_list(terms)).where(F.col(_NTOK) > 0)
+    counts = counts.withColumn("score", ratio(F.col(_POLSUM), F.col(_NTOK)))
+    return _by_flags(post_details(posts).join(counts, "id"), keyword=True)
+
+
+def pooled_report_by_id(posts: DataFrame, scorer: Scorer, keyword: str,
+                        terms: Iterable[str] | TermTable) -> DataFrame:
+    """The rows of :func:`joined_report_by_id` with their number in ``copies``.
+
+    A post has one row for each combination of flags among the rows of its id,
+    four at most, so an id on very many rows makes no more output than others.
+    """
+    copies = (F.col("__topic_rows") * F.col("__keyword_rows")).alias("copies")
+    return _pooled(posts, scorer, keyword, terms).select(*REPORT_COLUMNS, copies)
 
 
 def joined_report_by_id(posts: DataFrame, scorer: Scorer, keyword: str,
                         terms: Iterable[str] | TermTable) -> DataFrame:
     """The report as keyed joins build it: each id's rows multiplied k*k*k
     times, with the id's pooled score; ids without tokens give no rows.
-    Equal to :func:`post_report` when ids are unique."""
-    counts = _flag_counts_by_id(posts, scorer, keyword, _term_list(terms)).where(F.col(_NTOK) > 0)
-    counts = counts.withColumn("score", ratio(F.col(_POLSUM), F.col(_NTOK)))
-    joined = post_details(posts).join(counts, "id")
-    return _expand(joined, _two_flag_combos(), list(REPORT_COLUMNS))
+    Equal to :func:`post_report` when ids are unique. For ids on many rows use
+    :func:`pooled_report_by_id`, which counts the copies instead."""
+    return _repeated(_pooled(posts, scorer, keyword, terms), list(REPORT_COLUMNS))
 
 
 def run_counts(posts: DataFrame) -> DataFrame:

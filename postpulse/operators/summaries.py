@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from ..functions.dates import utc_day, utc_hour
 from ..functions.sentiment import Scorer, ratio
 from ..functions.text import flag_value
-from .flags import keyword_hit, topic_hit, with_keyword_hits, with_topic_hit, with_topic_hits
-from .term_join import TermTable
+from .flags import keyword_hit, keyword_labels, label_names, with_labels_hit, with_topic_hit
 from .scoring import with_score
+from .term_join import TermTable
 
 
 def scored_posts(posts: DataFrame, scorer: Scorer) -> DataFrame:
@@ -102,16 +102,46 @@ def keyword_daily_counts(posts: DataFrame, keyword: str) -> DataFrame:
     return agg.withColumn("keyword_share", ratio(F.col("keyword_posts"), F.col("posts")))
 
 
-def topic_daily_counts(posts: DataFrame, topics: Mapping[str, Iterable[str]]) -> DataFrame:
+def label_counts(rows: DataFrame, labels: Mapping[str, Iterable[str]] | TermTable, name: str,
+                 by: tuple[str, ...] = (), scores: bool = False) -> DataFrame:
+    """Per group of ``by`` and label (column ``name``): all its ``posts``, the
+    ``hit_posts`` among them and, with ``scores``, the ``mean_score`` of the hits.
+
+    A row is counted once for itself, under the null label, and once for each
+    label it hits. The counts of the null label are then handed to every label,
+    so labels without a hit have their row too. That step works on one row per
+    group and label.
+    """
+    carried = ["score", "scored"] if scores else []
+    counted = F.explode(F.concat("__hit_labels", F.array(F.lit(None).cast("string")))).alias(name)
+    mean = F.avg(F.when(F.col("scored"), F.col("score"))) if scores else F.lit(None).cast("double")
+    counts = (
+        with_labels_hit(rows, labels, "__hit_labels").select(*by, *carried, counted)
+        .groupBy(*by, name).agg(F.count(F.lit(1)).alias("__n"), mean.alias("__mean"))
+    )
+    every = F.col(name).isNull()
+    spread = counts.select(
+        *by,
+        F.when(every, F.col("__n")).alias("__all"),
+        F.when(~every, F.col("__n")).alias("__hits"),
+        F.when(~every, F.col("__mean")).alias("__mean"),
+        F.explode(F.when(every, label_names(labels)).otherwise(F.array(name))).alias(name),
+    )
+    return spread.groupBy(*by, name).agg(
+        F.max("__all").alias("posts"),
+        F.coalesce(F.max("__hits"), F.lit(0).cast("long")).alias("hit_posts"),
+        *([F.max("__mean").alias("mean_score")] if scores else []),
+    )
+
+
+def topic_daily_counts(posts: DataFrame, topics: Mapping[str, Iterable[str]] | TermTable) -> DataFrame:
     """Per UTC day and topic: posts that day, topic hits and their share.
 
     Every topic gets a row on every day with posts, with 0 hits if none.
     """
-    rows = with_topic_hits(posts.select(utc_day("date").alias("day"), "text", "hashtags"), topics)
-    agg = rows.groupBy("day", "topic").agg(
-        F.count(F.lit(1)).alias("posts"), F.count_if(F.col("topic_hit")).alias("hit_posts")
-    )
-    return agg.withColumn("share", ratio(F.col("hit_posts"), F.col("posts")))
+    days = posts.select(utc_day("date").alias("day"), "text", "hashtags")
+    return label_counts(days, topics, "topic", by=("day",)).withColumn(
+        "share", ratio(F.col("hit_posts"), F.col("posts")))
 
 
 def keyword_hour_profile(posts: DataFrame, keyword: str, terms: Iterable[str] | TermTable) -> DataFrame:
@@ -128,29 +158,18 @@ def keyword_hour_profile(posts: DataFrame, keyword: str, terms: Iterable[str] |
     )
 
 
-def topic_summary(posts: DataFrame, scorer: Scorer, topics: Mapping[str, Iterable[str]]) -> DataFrame:
+def topic_summary(posts: DataFrame, scorer: Scorer, topics: Mapping[str, Iterable[str]] | TermTable) -> DataFrame:
     """Per topic: all posts, topic hits, their share and their mean score."""
-    rows = with_topic_hits(scored_posts(posts.select("text", "hashtags"), scorer), topics)
-    agg = rows.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("total_posts"),
-        F.count_if(F.col("topic_hit")).alias("hit_posts"),
-        F.avg(F.when(F.col("topic_hit") & F.col("scored"), F.col("score"))).alias("mean_score"),
-    )
-    return agg.select(
-        "topic", "total_posts", "hit_posts", ratio(F.col("hit_posts"), F.col("total_posts")).alias("share"),
-        "mean_score",
-    )
+    counts = label_counts(scored_posts(posts.select("text", "hashtags"), scorer), topics, "topic", scores=True)
+    return counts.select("topic", F.col("posts").alias("total_posts"), "hit_posts",
+                         ratio(F.col("hit_posts"), F.col("posts")).alias("share"), "mean_score")
 
 
-def watch_keyword_summary(posts: DataFrame, scorer: Scorer, keywords: Iterable[str]) -> DataFrame:
+def watch_keyword_summary(posts: DataFrame, scorer: Scorer, keywords: Iterable[str] | TermTable) -> DataFrame:
     """Per watched keyword: hits, their share of all posts and their mean score."""
-    rows = with_keyword_hits(scored_posts(posts.select("text", "hashtags"), scorer), keywords)
-    agg = rows.groupBy("keyword").agg(
-        F.count(F.lit(1)).alias("__all"),
-        F.count_if(F.col("keyword_hit")).alias("hit_posts"),
-        F.avg(F.when(F.col("keyword_hit") & F.col("scored"), F.col("score"))).alias("mean_score"),
-    )
-    return agg.select("keyword", "hit_posts", ratio(F.col("hit_posts"), F.col("__all")).alias("share"), "mean_score")
+    scored = scored_posts(posts.select("text", "hashtags"), scorer)
+    counts = label_counts(scored, keyword_labels(keywords), "keyword", scores=True)
+    return counts.select("keyword", "hit_posts", ratio(F.col("hit_posts"), F.col("posts")).alias("share"), "mean_score")
 
 
 def sentiment_classes(posts: DataFrame, scorer: Scorer) -> DataFrame:
@@ -207,38 +226,29 @@ def top_keyword_accounts(posts: DataFrame, keyword: str, k: int = 20) -> DataFra
     return ranked_top(per_name, order, k, ["name", "keyword_posts", "posts"])
 
 
-def topic_keyword_matrix(posts: DataFrame, scorer: Scorer, topics: Mapping[str, Iterable[str]],
-                         keywords: Iterable[str]) -> DataFrame:
+def topic_keyword_matrix(posts: DataFrame, scorer: Scorer, topics: Mapping[str, Iterable[str]] | TermTable,
+                         keywords: Iterable[str] | TermTable) -> DataFrame:
     """Per (topic, watched keyword): posts that hit both, and their mean score.
 
-    Every pair is counted in one global aggregation over per-row hit flags
-    (a partial aggregate per executor), so no post is copied once per pair.
+    Only the pairs that a post hits are counted; pairs without a post are added
+    from the two lists.
     """
-    if isinstance(topics, TermTable) or isinstance(keywords, TermTable):
-        raise TypeError("the topic-keyword matrix compiles every pair into one aggregate and needs literal lists")
-    keywords = list(keywords)
-    topic_names = list(topics)
-    flags = [topic_hit(topics[t]).alias(f"__t{i}") for i, t in enumerate(topic_names)]
-    flags += [keyword_hit(k).alias(f"__k{j}") for j, k in enumerate(keywords)]
-    rows = scored_posts(posts.select("text", "hashtags"), scorer).select("score", "scored", *flags)
-    aggs, pairs = [], []
-    for i, t in enumerate(topic_names):
-        for j, k in enumerate(keywords):
-            both = F.col(f"__t{i}") & F.col(f"__k{j}")
-            n = len(pairs)
-            aggs += [F.count_if(both).alias(f"__n{n}"),
-                     F.avg(F.when(both & F.col("scored"), F.col("score"))).alias(f"__m{n}")]
-            pairs.append((t, k))
-    if not pairs:
-        return posts.sparkSession.createDataFrame(
-            [], "topic string, keyword string, posts bigint, mean_score double")
-    totals = rows.agg(*aggs)
-    cells = F.array(*[
-        F.struct(F.lit(t).alias("topic"), F.lit(k).alias("keyword"), F.col(f"__n{n}").alias("posts"),
-                 F.col(f"__m{n}").alias("mean_score"))
-        for n, (t, k) in enumerate(pairs)
-    ])
-    return totals.select(F.inline(cells))
+    keywords = keyword_labels(keywords)
+    rows = with_labels_hit(scored_posts(posts.select("text", "hashtags"), scorer), topics, "__topics")
+    rows = with_labels_hit(rows.where(F.size("__topics") > 0), keywords, "__keywords")
+    hits = (
+        rows.select("score", "scored", "__keywords", F.explode("__topics").alias("topic"))
+        .select("score", "scored", "topic", F.explode("__keywords").alias("keyword"))
+        .groupBy("topic", "keyword")
+        .agg(F.count(F.lit(1)).alias("posts"), F.avg(F.when(F.col("scored"), F.col("score"))).alias("mean_score"))
+    )
+    pairs = (
+        posts.sparkSession.range(1).select(F.explode(label_names(topics)).alias("topic"))
+        .select("topic", F.explode(label_names(keywords)).alias("keyword"),
+                F.lit(0).cast("long").alias("posts"), F.lit(None).cast("double").alias("mean_score"))
+    )
+    return hits.unionByName(pairs).groupBy("topic", "keyword").agg(
+        F.max("posts").alias("posts"), F.max("mean_score").alias("mean_score"))
 
 
 def account_daily_activity(posts: DataFrame, scorer: Scorer, keyword: str) -> DataFrame:

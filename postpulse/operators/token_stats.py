@@ -64,14 +64,14 @@ def unmatched_tokens(posts: DataFrame, scorer: Scorer, k: int = 200) -> DataFram
     return ranked_top(counts, [F.col("occurrences").desc(), F.col("token").asc()], k, ["token", "occurrences"])
 
 
-def top_tokens(posts: DataFrame, k: int = 100) -> DataFrame:
-    """The k most frequent tokens with their counts.
+def top_tokens(posts: DataFrame, k: int = 100, tracked: int = 10_000) -> DataFrame:
+    """The k most frequent tokens with their estimated counts.
 
-    Counts are exact (a partial aggregation per token followed by a bounded
-    top-k), which is within any error bound an estimate would promise.
+    Every task keeps a sketch of ``tracked`` tokens and only the sketches are
+    merged, so rare tokens are never shuffled. Counts are off by at most about
+    3.5 / ``tracked`` of all tokens.
     """
-    counts = posts.select(F.explode(tokens("text")).alias("token")).groupBy("token").agg(
-        F.count(F.lit(1)).alias("occurrences")
-    )
-    top = counts.orderBy(F.col("occurrences").desc(), F.col("token").asc()).limit(k)
-    return top.select("token", F.col("occurrences").cast("double").alias("occurrences"))
+    top = posts.select(F.explode(tokens("text")).alias("token")).agg(
+        F.expr(f"approx_top_k(token, {int(k)}, {int(tracked)})").alias("__top"))
+    return top.select(F.inline("__top").alias("token", "occurrences")).select(
+        "token", F.col("occurrences").cast("double").alias("occurrences"))

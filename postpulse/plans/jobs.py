@@ -140,6 +140,13 @@ def joined_report_by_id(spark: SparkSession, root: str, keyword: str = DEFAULT_K
     return report.joined_report_by_id(t.posts(), t.scorer(), keyword, t.terms(topic))
 
 
+def pooled_report_by_id(spark: SparkSession, root: str, keyword: str = DEFAULT_KEYWORD,
+                        topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """The keyed-join report with a number of copies instead of repeated rows."""
+    t = TableSet(spark, root)
+    return report.pooled_report_by_id(t.posts(), t.scorer(), keyword, t.terms(topic))
+
+
 # --- dashboards -------------------------------------------------------------------
 
 
@@ -355,77 +362,83 @@ def current_report(spark: SparkSession, root: str, keyword: str = DEFAULT_KEYWOR
 
 # --- streams over the message log -------------------------------------------------
 
+# Each job keeps its progress and output in ``run_folder``. Run again with the same
+# folder, it goes on from there; without one, it starts anew in a fresh folder.
+
+# Most files of the log taken into one micro-batch.
+MAX_FILES_PER_BATCH = 1_000
+
 
 def _message_stream(t: TableSet) -> DataFrame:
     """The message table as a stream; a table stored in fewer splits than
     cores is spread over them, as batch scans are."""
-    messages = stream.read_message_stream(t.spark, stream.stream_glob(t.path("post_messages")))
+    messages = stream.read_message_stream(t.spark, stream.stream_glob(t.path("post_messages")),
+                                          max_files_per_trigger=MAX_FILES_PER_BATCH)
     if t.spread_small_scans and t.is_narrow("post_messages"):
         messages = messages.repartition(t.spark.sparkContext.defaultParallelism)
     return messages
 
 
-def stream_decode_posts(spark: SparkSession, root: str) -> DataFrame:
+def stream_decode_posts(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:
     """Decode the message stream into an appended table of posts."""
     t = TableSet(spark, root)
-    run = new_run_dir(spark, "stream_decode_posts")
+    run = run_folder or new_run_dir(spark, "stream_decode_posts")
     return stream.stream_decode_posts(spark, _message_stream(t), f"{run}/posts", f"{run}/checkpoint")
 
 
 def stream_post_report(spark: SparkSession, root: str, keyword: str = DEFAULT_KEYWORD,
-                       topic: str = DEFAULT_TOPIC) -> DataFrame:
+                       topic: str = DEFAULT_TOPIC, run_folder: str | None = None) -> DataFrame:
     """The post report run over the message stream."""
     t = TableSet(spark, root)
-    run = new_run_dir(spark, "stream_post_report")
+    run = run_folder or new_run_dir(spark, "stream_post_report")
     return stream.stream_post_report(
         spark, _message_stream(t), f"{run}/report", f"{run}/quarantine", f"{run}/checkpoint",
         t.scorer(), keyword, t.terms(topic),
     )
 
 
-def stream_dedupe_messages(spark: SparkSession, root: str) -> DataFrame:
+def stream_dedupe_messages(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:
     """Each distinct decoded post of the message stream, once."""
     t = TableSet(spark, root)
-    run = new_run_dir(spark, "stream_dedupe_messages")
+    run = run_folder or new_run_dir(spark, "stream_dedupe_messages")
     return stream.stream_dedupe_messages(spark, _message_stream(t), f"{run}/posts", f"{run}/checkpoint")
 
 
-def stream_upsert_posts(spark: SparkSession, root: str) -> DataFrame:
+def stream_upsert_posts(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:
     """The keyed post table kept current from the message stream."""
     t = TableSet(spark, root)
-    run = new_run_dir(spark, "stream_upsert_posts")
+    run = run_folder or new_run_dir(spark, "stream_upsert_posts")
     return stream.stream_upsert_posts(spark, _message_stream(t), f"{run}/changes", f"{run}/checkpoint")
 
 
-def _snapshot(t: TableSet, name: str, aggregated: DataFrame) -> DataFrame:
-    run = new_run_dir(t.spark, name)
-    return stream.run_snapshot(t.spark, aggregated, f"{run}/snapshot", f"{run}/checkpoint")
-
-
-def stream_keyword_window_counts(spark: SparkSession, root: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+def stream_keyword_window_counts(spark: SparkSession, root: str, keyword: str = DEFAULT_KEYWORD,
+                                 run_folder: str | None = None) -> DataFrame:
     """Hourly posts and keyword hits of the message stream by post time."""
     t = TableSet(spark, root)
-    return _snapshot(t, "stream_keyword_window_counts", stream.keyword_window_counts(_message_stream(t), keyword))
+    run = run_folder or new_run_dir(spark, "stream_keyword_window_counts")
+    return stream.stream_keyword_windows(_message_stream(t), keyword, f"{run}/counts", f"{run}/checkpoint")
 
 
-def stream_sentiment_by_day(spark: SparkSession, root: str) -> DataFrame:
+def stream_sentiment_by_day(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:
     """Daily volume and sentiment of the message stream."""
     t = TableSet(spark, root)
-    return _snapshot(t, "stream_sentiment_by_day", stream.sentiment_by_day_stream(_message_stream(t), t.scorer()))
+    run = run_folder or new_run_dir(spark, "stream_sentiment_by_day")
+    return stream.stream_sentiment_by_day(_message_stream(t), t.scorer(), f"{run}/counts", f"{run}/checkpoint")
 
 
 def stream_match_summary(spark: SparkSession, root: str, keyword: str = DEFAULT_KEYWORD,
-                         topic: str = DEFAULT_TOPIC) -> DataFrame:
+                         topic: str = DEFAULT_TOPIC, run_folder: str | None = None) -> DataFrame:
     """Running totals of messages, good posts and hits on the stream."""
     t = TableSet(spark, root)
-    agg = stream.match_summary_stream(_message_stream(t), keyword, t.terms(topic))
-    return _snapshot(t, "stream_match_summary", agg)
+    run = run_folder or new_run_dir(spark, "stream_match_summary")
+    return stream.stream_match_summary(_message_stream(t), keyword, t.terms(topic), f"{run}/counts", f"{run}/checkpoint")
 
 
-def stream_topic_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_topic_counts(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:
     """Daily topic hits of the message stream for every topic."""
     t = TableSet(spark, root)
-    return _snapshot(t, "stream_topic_counts", stream.topic_counts_stream(_message_stream(t), t.topics()))
+    run = run_folder or new_run_dir(spark, "stream_topic_counts")
+    return stream.stream_topic_counts(_message_stream(t), t.topics(), f"{run}/counts", f"{run}/checkpoint")
 
 
 # --- further dashboards -------------------------------------------------------------

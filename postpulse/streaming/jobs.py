@@ -8,8 +8,7 @@ started again:
   the file sink, whose commit log drops files of unfinished batches;
 * ``foreachBatch`` outputs are written to a folder named after the batch id
   with overwrite, so a batch replayed after a restart replaces itself;
-* running totals are streaming aggregations in complete mode whose state
-  lives in the checkpoint, rewritten as one snapshot per batch.
+* running totals are counted per batch and added up when they are read.
 
 No watermark drops data: counts include every post however late it arrives.
 Jobs are run with ``trigger(availableNow=True)`` so each call processes what
@@ -19,7 +18,7 @@ trigger.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +29,10 @@ from ..functions.dates import utc_day
 from ..functions.keys import post_digest
 from ..functions.sentiment import Scorer, ratio
 from ..operators.partitioning import spread_if_narrow
-from ..operators.flags import keyword_hit, topic_hit, with_topic_hits
+from ..operators.flags import keyword_hit, with_topic_hit
 from ..operators.report import post_report
 from ..operators.scoring import with_score
+from ..operators.summaries import topic_daily_counts
 from ..operators.term_join import TermTable
 from ..sources.messages import MESSAGE_SCHEMA, good_posts, quarantine, with_decoded_post
 from ..sources.posts import POST_COLUMNS, POST_SCHEMA, typed_posts
@@ -68,18 +68,6 @@ def read_message_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.load(path) if path is not None else reader.load()
 
 
-def _require_literal(scorer: Scorer) -> None:
-    if scorer.literal is None:
-        raise ValueError("streaming jobs score with an in-plan lexicon; this lexicon exceeds the literal bound")
-
-
-def _require_literal_terms(terms) -> None:
-    """Jobs that aggregate the stream itself test terms inside the plan; a
-    term table would need a distinct over the whole stream."""
-    if isinstance(terms, TermTable):
-        raise ValueError("this streaming job needs a term list within the literal bound")
-
-
 def run_until_idle(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> None:
     """Start a stream over everything available now and wait for it to stop."""
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
@@ -128,7 +116,6 @@ def stream_post_report(spark: SparkSession, messages: DataFrame, sink: str, quar
     rows and bad messages go to per-batch folders, so a replayed batch
     overwrites its own output and no row is lost or repeated.
     """
-    _require_literal(scorer)
     terms = terms if isinstance(terms, TermTable) else list(terms)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -160,23 +147,26 @@ REPORT_SCHEMA = T.StructType(
 
 
 def incremental_post_report(spark: SparkSession, posts_dir: str, report_dir: str, checkpoint: str,
-                            scorer: Scorer, keyword: str, terms: Iterable[str], fmt: str = "parquet",
+                            scorer: Scorer, keyword: str, terms: Iterable[str] | TermTable, fmt: str = "parquet",
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Report only the post files that arrived since the last run.
 
     The file stream source remembers processed files in the checkpoint and
-    the file sink commits each batch atomically, so repeated runs append
-    exactly the new files' rows, a run with no new files adds nothing, and a
-    failed run can be repeated. Returns the whole report table so far.
+    each batch has a report folder of its own, so repeated runs append exactly
+    the new files' rows, a run with no new files adds nothing, and a failed run
+    can be repeated. Returns the whole report table so far.
     """
-    _require_literal(scorer)
-    _require_literal_terms(terms)
+    terms = terms if isinstance(terms, TermTable) else list(terms)
     reader = spark.readStream.format(fmt).schema(POST_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    report = post_report(typed_posts(reader.load(posts_dir)), scorer, keyword, list(terms))
-    run_until_idle(report.writeStream.format("parquet").outputMode("append"), checkpoint, report_dir)
-    return _read_or_empty(spark, report_dir, REPORT_SCHEMA)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        report = post_report(typed_posts(batch), scorer, keyword, terms)
+        report.write.mode("overwrite").parquet(_batch_path(report_dir, batch_id))
+
+    run_until_idle(reader.load(posts_dir).writeStream.foreachBatch(write_batch), checkpoint)
+    return read_batches(spark, report_dir, REPORT_SCHEMA)
 
 
 POST_KEY = "__post_key"
@@ -252,15 +242,25 @@ def stream_upsert_posts(spark: SparkSession, messages: DataFrame, changelog: str
 # --- running aggregations ---------------------------------------------------
 
 
-def run_snapshot(spark: SparkSession, aggregated: DataFrame, snapshot: str, checkpoint: str) -> DataFrame:
-    """Run a streaming aggregation in complete mode, keeping its latest result
-    as a parquet snapshot that each batch rewrites."""
+def run_counts(messages: DataFrame, count: Callable[[DataFrame], DataFrame], keys: list[str],
+               folder: str, checkpoint: str) -> DataFrame:
+    """Count each micro-batch on its own and return the sums over all batches.
+
+    ``count`` turns messages into one row per group: the ``keys`` and numbers
+    that add up. Each batch writes these to a folder of its own (overwrite, so
+    a replayed batch replaces itself) and nothing written before is touched, so
+    readers always find whole counts. Batches may use any batch operator, joins
+    with long term lists included, and no state is kept.
+    """
+    spark = messages.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(snapshot)
+        count(batch).write.mode("overwrite").parquet(_batch_path(folder, batch_id))
 
-    run_until_idle(aggregated.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint)
-    return _read_or_empty(spark, snapshot, aggregated.schema)
+    run_until_idle(messages.writeStream.foreachBatch(write_batch), checkpoint)
+    schema = count(spark.createDataFrame([], messages.schema)).schema
+    counts = read_batches(spark, folder, schema)
+    return counts.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in schema.fieldNames() if c not in keys))
 
 
 def run_updates(spark: SparkSession, aggregated: DataFrame, folder: str, checkpoint: str,
@@ -306,50 +306,59 @@ def keyword_window_counts(messages: DataFrame, keyword: str, window: str = "1 ho
                       "posts", "keyword_posts")
 
 
-def sentiment_by_day_stream(messages: DataFrame, scorer: Scorer) -> DataFrame:
+def stream_keyword_windows(messages: DataFrame, keyword: str, folder: str, checkpoint: str,
+                           window: str = "1 hour") -> DataFrame:
+    """Per window of the post's date: posts and keyword hits, however late they come."""
+    return run_counts(messages, lambda batch: keyword_window_counts(batch, keyword, window),
+                      ["window_start", "window_end"], folder, checkpoint)
+
+
+def stream_sentiment_by_day(messages: DataFrame, scorer: Scorer, folder: str, checkpoint: str) -> DataFrame:
     """Per UTC day of the post's date: posts, scored posts and mean score."""
-    _require_literal(scorer)
-    posts = with_score(decode_stream(messages).select("date", "text"), scorer, scored="scored")
-    return posts.groupBy(utc_day("date").alias("day")).agg(
-        F.count(F.lit(1)).alias("posts"),
-        F.count_if(F.col("scored")).alias("scored_posts"),
-        F.avg(F.when(F.col("scored"), F.col("score"))).alias("mean_score"),
-    )
 
+    def count(batch: DataFrame) -> DataFrame:
+        posts = with_score(decode_stream(batch).select("date", "text"), scorer, scored="scored")
+        return posts.groupBy(utc_day("date").alias("day")).agg(
+            F.count(F.lit(1)).alias("posts"),
+            F.count_if(F.col("scored")).alias("scored_posts"),
+            F.sum(F.when(F.col("scored"), F.col("score"))).alias("score_sum"),
+        )
+
+    return run_counts(messages, count, ["day"], folder, checkpoint).select(
+        "day", "posts", "scored_posts", ratio(F.col("score_sum"), F.col("scored_posts")).alias("mean_score"))
 
-def match_summary_stream(messages: DataFrame, keyword: str, terms: Iterable[str]) -> DataFrame:
+
+def stream_match_summary(messages: DataFrame, keyword: str, terms: Iterable[str] | TermTable,
+                         folder: str, checkpoint: str) -> DataFrame:
     """Running totals: messages, good posts, keyword and topic hits among them."""
-    _require_literal_terms(terms)
-    decoded = with_decoded_post(messages)
-    good = F.col("valid")
-    agg = decoded.agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(good).alias("good_posts"),
-        F.count_if(good & keyword_hit(keyword)).alias("keyword_posts"),
-        F.count_if(good & topic_hit(list(terms))).alias("topic_posts"),
-    )
-    return agg.select(
-        "messages", "good_posts", "keyword_posts", "topic_posts",
+    terms = terms if isinstance(terms, TermTable) else list(terms)
+
+    def count(batch: DataFrame) -> DataFrame:
+        good = F.col("valid")
+        decoded = with_decoded_post(batch).select("valid", "text", "hashtags")
+        return with_topic_hit(decoded, terms).agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if(good).alias("good_posts"),
+            F.count_if(good & keyword_hit(keyword)).alias("keyword_posts"),
+            F.count_if(good & F.col("__topic_hit")).alias("topic_posts"),
+        )
+
+    return run_counts(messages, count, [], folder, checkpoint).select(
+        *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("messages", "good_posts", "keyword_posts", "topic_posts")),
         ratio(F.col("keyword_posts"), F.col("good_posts")).alias("keyword_share"),
         ratio(F.col("topic_posts"), F.col("good_posts")).alias("topic_share"),
     )
 
 
-def topic_counts_stream(messages: DataFrame, topics: Mapping[str, Iterable[str]],
-                        lateness: str | None = None) -> DataFrame:
+def stream_topic_counts(messages: DataFrame, topics: Mapping[str, Iterable[str]] | TermTable,
+                        folder: str, checkpoint: str) -> DataFrame:
     """Per UTC day of the post's date and topic: posts and topic hits."""
-    _require_literal_terms(topics)
-    posts = _with_lateness(decode_stream(messages).where(F.col("date").isNotNull()), lateness)
-    if lateness:
-        day = F.window("date", "1 day").start.alias("day_start")
-        hits = with_topic_hits(posts.select("date", "text", "hashtags"), topics)
-        return hits.groupBy(day, "topic").agg(
-            F.count(F.lit(1)).alias("posts"), F.count_if(F.col("topic_hit")).alias("hit_posts")
-        ).select(utc_day("day_start").alias("day"), "topic", "posts", "hit_posts")
-    posts = posts.select(utc_day("date").alias("day"), "text", "hashtags")
-    return with_topic_hits(posts, topics).groupBy("day", "topic").agg(
-        F.count(F.lit(1)).alias("posts"), F.count_if(F.col("topic_hit")).alias("hit_posts")
-    )
+
+    def count(batch: DataFrame) -> DataFrame:
+        posts = decode_stream(batch).where(F.col("date").isNotNull())
+        return topic_daily_counts(posts, topics).drop("share")
+
+    return run_counts(messages, count, ["day", "topic"], folder, checkpoint)
 
 
 __all__ = [
@@ -358,18 +367,19 @@ __all__ = [
     "decode_stream",
     "incremental_post_report",
     "keyword_window_counts",
-    "match_summary_stream",
     "read_batches",
     "read_message_stream",
     "latest_updates",
-    "run_snapshot",
+    "run_counts",
     "run_updates",
     "run_until_idle",
-    "sentiment_by_day_stream",
     "stream_decode_posts",
     "stream_dedupe_messages",
     "stream_glob",
+    "stream_keyword_windows",
+    "stream_match_summary",
     "stream_post_report",
+    "stream_sentiment_by_day",
+    "stream_topic_counts",
     "stream_upsert_posts",
-    "topic_counts_stream",
 ]

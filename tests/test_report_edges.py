@@ -160,3 +160,20 @@ def test_word_list_from_text_files(spark, scratch):
     with pytest.raises(Exception):
         read_word_list(spark, f"{scratch}/missing.txt").collect()
     assert words_df(spark, ["a"]).count() == 1
+
+
+def test_pooled_report_counts_the_copies_of_the_joined_report(spark):
+    rows = [{"id": 1, "text": f"{word} day"} for word in ("good", "bad manchester", "football")] + [{"id": 2, "text": "good"}]
+    posts, scorer = posts_df(spark, rows), Scorer(lexicon_df(spark))
+    pooled = report.pooled_report_by_id(posts, scorer, KEYWORD, TERMS).collect()
+    joined = report.joined_report_by_id(posts, scorer, KEYWORD, TERMS).collect()
+    assert len(joined) == 3**3 + 1
+    assert Counter({tuple(r)[:-1]: r.copies for r in pooled}) == Counter(map(tuple, joined))
+
+
+def test_an_id_on_very_many_rows_is_pooled(spark):
+    n = 10_000
+    post = posts_df(spark, [{"id": 1, "text": "good football"}])
+    posts = post.withColumn("retweets", F.explode(F.sequence(F.lit(1), F.lit(n))))
+    got = report.pooled_report_by_id(posts, Scorer(lexicon_df(spark)), KEYWORD, TERMS)
+    assert got.agg(F.count("*"), F.sum("copies")).head() == (n, n**3)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators import report
 from postpulse.operators.summaries import topic_daily_counts
+from postpulse.plans import jobs
 from postpulse.plans.catalog import TableSet
 from postpulse.sources.messages import good_posts, latest_post_versions
 from postpulse.sources.posts import POST_COLUMNS
@@ -74,8 +75,23 @@ def test_stream_report_with_a_term_table(spark, tables, message_parts, scratch):
     got = run_in_two_steps(spark, message_parts, scratch, run)
     batch = report.post_report(good_posts(tables.decoded_messages()), scorer, "manchester", tables.terms("football"))
     assert normalise(got.collect()) == normalise(batch.collect())
-    with pytest.raises(ValueError):
-        stream.match_summary_stream(stream.read_message_stream(spark, f"{scratch}/inbox"), "manchester", terms)
+
+
+def test_running_counts_with_long_lists(spark, tables, message_parts, scratch):
+    # Both lists count as too long for the plan, so every batch matches them with joins.
+    joined = TableSet(spark, data_path("sf0.01"), max_literal_terms=2, max_literal_words=0)
+    stage(message_parts, f"{scratch}/inbox")
+
+    def both(name, run):
+        return [
+            normalise(run(stream.read_message_stream(spark, f"{scratch}/inbox"), t, f"{scratch}/{name}{k}").collect())
+            for k, t in enumerate((tables, joined))
+        ]
+
+    want, got = both("match", lambda m, t, at: stream.stream_match_summary(m, "manchester", t.terms("football"), f"{at}/out", f"{at}/ck"))
+    assert got == want
+    want, got = both("day", lambda m, t, at: stream.stream_sentiment_by_day(m, t.scorer(), f"{at}/out", f"{at}/ck"))
+    assert got == want
 
 
 def test_stream_decode_and_dedupe(spark, tables, message_parts, scratch):
@@ -106,21 +122,32 @@ def test_running_counts_equal_batch(spark, tables, message_parts, scratch):
     topics = tables.topics()
     got = run_in_two_steps(
         spark, message_parts, scratch,
-        lambda m: stream.run_snapshot(spark, stream.topic_counts_stream(m, topics), f"{scratch}/snap", f"{scratch}/ck"),
+        lambda m: stream.stream_topic_counts(m, topics, f"{scratch}/days", f"{scratch}/ck"),
     )
     posts = good_posts(tables.decoded_messages()).where(F.col("date").isNotNull())
     want = topic_daily_counts(posts, topics).drop("share")
     assert normalise(got.collect()) == normalise(want.collect())
 
-    summary = stream.run_snapshot(
-        spark, stream.match_summary_stream(stream.read_message_stream(spark, f"{scratch}/inbox"), "manchester",
-                                           tables.terms("football")),
-        f"{scratch}/snap2", f"{scratch}/ck2",
+    summary = stream.stream_match_summary(
+        stream.read_message_stream(spark, f"{scratch}/inbox", max_files_per_trigger=2), "manchester",
+        tables.terms("football"), f"{scratch}/totals", f"{scratch}/ck2",
     ).collect()[0]
     assert summary.messages == tables.messages().count()
     assert summary.good_posts == tables.decoded_messages().where("valid").count()
 
 
+@pytest.mark.parametrize("job", [jobs.stream_decode_posts, jobs.stream_match_summary, jobs.stream_upsert_posts])
+def test_jobs_resume_on_a_growing_log(spark, message_parts, scratch, job):
+    log, run = f"{scratch}/post_messages.parquet", f"{scratch}/run"
+    shutil.copy(data_path("sf0.01/topic_terms.parquet"), scratch)
+    stage(message_parts[:2], log)
+    first = job(spark, scratch, run_folder=run).collect()
+    stage(message_parts[2:], log)
+    second = job(spark, scratch, run_folder=run)
+    assert normalise(second.collect()) == normalise(job(spark, scratch).collect()) != normalise(first)
+    assert normalise(job(spark, scratch, run_folder=run).collect()) == normalise(second.collect())
+
+
 def test_incremental_report_appends_only_new_files(spark, tables, scratch):
     scorer, terms = tables.scorer(), tables.terms("football")
     first, second = tables.posts().randomSplit([0.5, 0.5], seed=7)
@@ -158,14 +185,6 @@ def test_update_mode_with_a_lateness_bound(spark, tables, message_parts, scratch
     ).select(F.col("w.start"), F.col("w.end"), "posts", "kw")
     assert normalise(got.collect()) == normalise(want.collect())
 
-    days = stream.run_updates(
-        spark, stream.topic_counts_stream(stream.read_message_stream(spark, f"{scratch}/inbox"), tables.topics(),
-                                          lateness="3650 days"),
-        f"{scratch}/days", f"{scratch}/ck2", ["day", "topic"],
-    )
-    want_days = topic_daily_counts(posts, tables.topics()).drop("share")
-    assert normalise(days.collect()) == normalise(want_days.collect())
-
 
 def test_dedupe_with_a_key_expiry_bound(spark, tables, message_parts, scratch):
     stage(message_parts, f"{scratch}/inbox")

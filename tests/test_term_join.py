@@ -112,6 +112,10 @@ def test_summaries_match_literal_lists(spark, posts, scorer):
     assert_same_rows(
         summaries.topic_daily_counts(posts, topic_table(spark, TOPICS)), summaries.topic_daily_counts(posts, TOPICS)
     )
+    assert_same_rows(
+        summaries.topic_keyword_matrix(posts, scorer, topic_table(spark, TOPICS), keyword_table(spark, WATCHED)),
+        summaries.topic_keyword_matrix(posts, scorer, TOPICS, WATCHED),
+    )
 
 
 def test_report_matches_literal_terms(spark, posts, scorer):
