@@ -190,3 +190,16 @@ def watch_keyword_flags(posts: DataFrame, keywords: Iterable[str]) -> DataFrame:
     return with_keyword_hits(posts.select("id", "text", "hashtags"), keywords).select(
         "id", "keyword", flag_value(F.col("keyword_hit")).alias("keyword_flag")
     )
+
+
+def subscriber_matches(posts: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """(subscriber, id, terms): the posts that mention a term a subscriber
+    tracks, with how many of their terms do.
+
+    Posts are matched once with the distinct terms of all subscribers, however
+    many track a term, and the hits are then handed to the subscribers.
+    """
+    tracked = subscriptions.where(F.col("subscriber").isNotNull() & F.col("term").isNotNull()).select("subscriber", "term").distinct()
+    terms = TermTable(tracked.select(F.col("term").alias("label"), "term").distinct(), ())
+    hits = with_hit_labels(posts.select("id", "text", "hashtags"), terms).select("id", F.explode(LABELS).alias("term")).distinct()
+    return hits.join(tracked, "term").groupBy("subscriber", "id").agg(F.count(F.lit(1)).alias("terms"))

@@ -259,3 +259,21 @@ def account_daily_activity(posts: DataFrame, scorer: Scorer, keyword: str) -> Da
         .agg(*_score_aggs(), F.count_if(keyword_hit(keyword)).alias("keyword_posts"))
         .select("name", "day", "posts", "keyword_posts", "scored_posts", "mean_score")
     )
+
+
+def trending_hashtags(posts: DataFrame) -> DataFrame:
+    """Per UTC day and hashtag: posts, posts in the week before, and the rank of
+    the rise among the day's tags.
+
+    Tags are split at spaces and commas, lower-cased, and count once per post.
+    The windows run over counts: one row per tag and day.
+    """
+    tags = F.array_distinct(F.array_remove(F.split(F.lower("hashtags"), "[ ,]"), ""))
+    counts = (
+        posts.where(F.col("date").isNotNull()).select(utc_day("date").alias("day"), F.explode(tags).alias("hashtag"))
+        .groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("posts"))
+    )
+    week = Window.partitionBy("hashtag").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    counts = counts.withColumn("week_before", F.coalesce(F.sum("posts").over(week), F.lit(0).cast("long")))
+    rise = Window.partitionBy("day").orderBy((7 * F.col("posts") - F.col("week_before")).desc(), "hashtag")
+    return counts.withColumn("rank", F.row_number().over(rise))

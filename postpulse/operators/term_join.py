@@ -7,16 +7,15 @@ every row, so it is matched with joins instead, with the same result:
 1. the distinct lower-cased texts and, separately, the distinct lower-cased
    hashtags are collected (partial aggregation per executor first, so a text
    repeated on many rows is shuffled once per executor, not once per row);
-2. each distinct string emits its distinct substrings of every length that
-   some term has, and these are equi-joined with the terms, which gives
-   exactly the (string, label) pairs where the string contains a term;
+2. each distinct string emits its substrings of up to ``START_CHARS``
+   characters, and these are equi-joined with the starts of the terms; a pair
+   found this way counts if the string contains the whole term;
 3. each post picks up the labels hit by its text and by its hashtags with two
    left joins on the string value; AQE splits a skewed hot string's partition.
 
-The work per distinct string is its length times the number of distinct term
-lengths, instead of its length times the number of terms. Only the distinct
-term lengths and the label names are fetched to the driver, each behind a
-checked bound.
+The work per distinct string is its length times ``START_CHARS`` at most,
+instead of its length times the number of terms, and terms may have any length.
+Only the lengths of the starts and the label names are fetched to the driver.
 """
 
 from __future__ import annotations
@@ -26,8 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Most distinct term lengths handled; a term longer than any post cannot hit.
-MAX_TERM_LENGTHS = 4_096
+# Characters of a term that are looked up before the whole term is compared.
+START_CHARS = 6
 # Most labels (topics, keywords) whose names are listed in a plan.
 MAX_LABELS = 50_000
 
@@ -63,11 +62,10 @@ class TermTable:
         return TermTable(table, (label,) if label in self.labels else ())
 
 
-def term_lengths(terms: DataFrame) -> list[int]:
+def start_lengths(terms: DataFrame) -> list[int]:
     from .flags import bounded_rows
 
-    rows = bounded_rows(terms.select(F.length("term").alias("n")).distinct(), MAX_TERM_LENGTHS,
-                        "distinct term length list")
+    rows = bounded_rows(terms.select(F.length("start").alias("n")).distinct(), START_CHARS + 1, "start length list")
     return sorted(r.n for r in rows)
 
 
@@ -106,8 +104,9 @@ def substring_rows(strings: DataFrame, lengths: list[int], window: int = WINDOW)
 
 def string_labels(strings: DataFrame, terms: TermTable) -> DataFrame:
     """(s, labels): for each distinct string that hits, the labels it hits."""
-    pieces = substring_rows(strings, term_lengths(terms.table))
-    matched = pieces.join(terms.table, "term")
+    table = terms.table.withColumn("start", F.substring("term", 1, START_CHARS))
+    pieces = substring_rows(strings, start_lengths(table)).withColumnRenamed("term", "start")
+    matched = pieces.join(table, "start").where(F.contains("s", "term"))
     return matched.groupBy("s").agg(F.collect_set("label").alias(LABELS))
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.keys import post_digest
 from ..sources.messages import good_posts
 from ..sources.posts import POST_COLUMNS
 
@@ -47,3 +48,27 @@ def merge_posts(posts: DataFrame, decoded_messages: DataFrame) -> DataFrame:
     )
     winners = from_table.unionByName(from_messages).groupBy("id").agg(F.max("__v").alias("__v"))
     return winners.select(*[F.col(f"__v.post.{c}").alias(c) for c in POST_COLUMNS])
+
+
+def reconcile_posts(posts: DataFrame, decoded_messages: DataFrame) -> DataFrame:
+    """(id, status, seen_at): how the post table stands against the message log.
+
+    ``unlogged`` ids have no good message and ``missing`` ones no post. Others are
+    ``current`` if a post of the id equals its latest message in all columns, else
+    ``outdated``. ``seen_at`` is the time of the latest message.
+
+    Only digests of the posts are shuffled, and equal rows are merged first.
+    """
+    stored = posts.select("id", post_digest().alias("content"), F.lit(True).alias("stored"),
+                          F.lit(None).cast("struct<timestamp:timestamp,offset:bigint>").alias("place"))
+    logged = good_posts(decoded_messages).select("id", post_digest().alias("content"), F.lit(False).alias("stored"),
+                                                 F.struct("timestamp", "offset").alias("place"))
+    contents = stored.unionByName(logged).groupBy("id", "content").agg(
+        F.max("place").alias("place"), F.max("stored").alias("stored"))
+    # Of the contents seen last, one that is stored comes first.
+    ids = contents.groupBy("id").agg(F.max(F.struct("place", "stored")).alias("latest"), F.max("stored").alias("stored"))
+    status = (
+        F.when(F.col("latest.place").isNull(), "unlogged").when(~F.col("stored"), "missing")
+        .when(F.col("latest.stored"), "current").otherwise("outdated")
+    )
+    return ids.select("id", status.alias("status"), F.col("latest.place.timestamp").alias("seen_at"))

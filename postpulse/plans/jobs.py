@@ -454,3 +454,20 @@ def account_daily_activity(spark: SparkSession, root: str, keyword: str = DEFAUL
     """Per account and UTC day: posts, keyword hits and sentiment."""
     t = TableSet(spark, root)
     return summaries.account_daily_activity(t.posts(), t.scorer(), keyword)
+
+
+def trending_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """The hashtags of each UTC day, ranked by their rise against the week before."""
+    return summaries.trending_hashtags(TableSet(spark, root).posts())
+
+
+def subscriber_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The posts that mention a term a subscriber tracks."""
+    t = TableSet(spark, root)
+    return flag_ops.subscriber_matches(t.posts(), t.read("term_subscriptions"))
+
+
+def reconcile_posts_with_log(spark: SparkSession, root: str) -> DataFrame:
+    """Which posts are missing, outdated or current against the message log."""
+    t = TableSet(spark, root)
+    return upsert.reconcile_posts(t.posts(), t.decoded_messages())

@@ -8,7 +8,8 @@ from postpulse.plans.oracle import sql_files
 from .compare import diff_summary, duckdb_rows, normalise
 from .conftest import data_path
 
-TABLES = ("posts", "post_messages", "positive_words", "negative_words", "topic_terms", "watch_keywords")
+TABLES = ("posts", "post_messages", "positive_words", "negative_words", "topic_terms", "watch_keywords",
+          "term_subscriptions")
 SQL = sql_files()
 
 
