@@ -2,7 +2,8 @@
 
 ``run(spark, folder)`` reads ``documents`` and ``labels`` from ``folder``. Each
 stage works on all that the one before it kept, written as Parquet to the shared
-work folder. All stages but the last return the columns of ``documents``.
+work folder. All stages but the last return the columns of ``documents``; the mix
+adds ``first_word``, as it may take parts of a document.
 """
 
 from __future__ import annotations
@@ -30,13 +31,14 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take of each source what its weight asks for, up to twice over."""
+    """Take of each source what its weight asks for, up to twice over; a row for each unbroken part of a document."""
     return mixing.mixed_documents(docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode every document; returns ``doc_id, ids, n_tokens``."""
-    return byte_bpe.encode_documents(docs, jobs.vocabulary(spark)).withColumn("n_tokens", F.size("ids"))
+    """Encode every part; returns ``doc_id, first_word, ids, n_tokens``."""
+    parts = docs.withColumn("doc_id", F.struct("doc_id", "first_word"))
+    return byte_bpe.encode_documents(parts, jobs.vocabulary(spark)).select("doc_id.*", "ids", F.size("ids").alias("n_tokens"))
 
 
 STAGES = [

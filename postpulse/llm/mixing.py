@@ -151,15 +151,32 @@ def mix(docs: DataFrame, weights=WEIGHTS, total: float = TOTAL, most: float = MO
     )
 
 
+def _runs(pieces: Column) -> Column:
+    """The unbroken runs (``first_word``, ``words``) of a document's pieces, for each time they are taken."""
+    def end(piece: Column) -> Column:
+        return piece["first_word"] + piece["words"]
+
+    def of_chosen(chosen: Column) -> Column:
+        firsts = F.filter(chosen, lambda p, i: ~end(F.get(chosen, i - 1)).eqNullSafe(p["first_word"]))
+        lasts = F.filter(chosen, lambda p, i: ~F.get(chosen, i + 1)["first_word"].eqNullSafe(end(p)))
+        return F.zip_with(firsts, lasts, lambda a, b: F.struct(a["first_word"].alias("first_word"), (end(b) - a["first_word"]).alias("words")))
+
+    times = F.sequence(F.lit(1).cast("long"), F.array_max(pieces["times"]))
+    # An array of one, so that the pieces are chosen once and not for each run.
+    return F.flatten(F.transform(times, lambda time: F.transform(F.array(F.filter(pieces, lambda p: p["times"] >= time)), of_chosen)[0]))
+
+
 def mixed_documents(docs: DataFrame, weights=WEIGHTS, total: float = TOTAL, most: float = MOST_REPEATS,
                     block_words: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = 0) -> DataFrame:
-    """The documents of the mix, with the columns of ``docs``.
-
-    A document has a row for each time the mix goes through its source. The row
-    holds the words of the blocks taken that time, in order and with the white
-    space that follows them; documents of which nothing is taken are left out.
-    ``n_chars``, if there, is counted anew. Rows equal in ``doc_id``, ``source``
-    and text are taken alike.
+    """The documents of the mix, with the columns of ``docs`` and ``first_word``.
+
+    Each time the mix goes through a source, it takes some blocks of a document. Every
+    unbroken run of them is a row, so no text goes on across words that weren't taken.
+    ``first_word`` is the run's place in the document, in words from 0. A run has the
+    white space that follows its words; a whole document is returned as it is, and one
+    of which nothing is taken is left out. ``n_chars``, if there, is counted anew, and
+    a ``first_word`` of ``docs`` is replaced. Rows equal in ``doc_id``, ``source`` and
+    text are taken alike.
     """
     placed, sizes = _packed(docs)
     targets = stored(source_targets(sizes, weights, total, most), "source-targets")
@@ -168,23 +185,27 @@ def mixed_documents(docs: DataFrame, weights=WEIGHTS, total: float = TOTAL, most
         pieces.filter("times > 0").groupBy("row", "doc_id", "source", "text_hash", "size")
         .agg(F.sort_array(F.collect_list(F.struct("first_word", "words", "times"))).alias("pieces"))
         .groupBy("doc_id", "source", "text_hash").agg(F.min_by(F.struct("pieces", "size"), "row").alias("taken"))
-        .select(F.struct("doc_id", "source", "text_hash").alias("key"), "taken")
+        .select(F.struct("doc_id", "source", "text_hash").alias("key"), _runs(F.col("taken.pieces")).alias("runs"), "taken.size")
     )
-    rows = docs.select(F.struct("*").alias("document"),
+    others = [c for c in docs.columns if c not in ("text", "n_chars", "first_word")]
+    rows = docs.select(F.struct(*others).alias("document"), F.col("text").alias("whole_text"),
                        F.struct("doc_id", "source", F.xxhash64(whole_text()).alias("text_hash")).alias("key"))
-    words = F.regexp_extract_all(F.col("document.text"), F.lit(f"{NOT_WHITE_SPACE}+{WHITE_SPACE}*"), F.lit(0))
-    chosen = F.filter("taken.pieces", lambda p: p["times"] >= F.col("time"))
-    whole = F.aggregate(chosen, F.lit(0).cast("long"), lambda n, p: n + p["words"]) == F.col("taken.size")
+    words = F.regexp_extract_all("whole_text", F.lit(f"{NOT_WHITE_SPACE}+{WHITE_SPACE}*"), F.lit(0))
+
+    def texts(cut) -> Column:
+        return F.transform("runs", lambda r: F.struct(r["first_word"].alias("first_word"), F.when(
+            r["words"] == F.col("size"), F.col("whole_text")).otherwise(cut(r)).alias("text")))
 
-    def cut(words):
-        return F.flatten(F.transform(chosen, lambda p: F.slice(words, p["first_word"].cast("int") + 1, p["words"].cast("int"))))
+    def cut_texts(words: Column) -> Column:
+        return texts(lambda r: F.array_join(F.slice(words, r["first_word"].cast("int") + 1, r["words"].cast("int")), ""))
 
-    # The words are an array of one, so that the text is split once and not for each piece.
-    text = F.when(whole, F.col("document.text")).otherwise(F.array_join(F.transform(F.array(words), cut)[0], ""))
-    new = {"text": F.col("new_text"), "n_chars": F.length("new_text").cast("long")}
+    # The words are an array of one, so that the text is split once and not for each run.
+    found = F.when(F.forall("runs", lambda r: r["words"] == F.col("size")), texts(lambda r: F.lit(None).cast("string"))).otherwise(
+        F.transform(F.array(words), cut_texts)[0])
+    new = {"text": F.col("run.text"), "n_chars": F.length("run.text").cast("long"), "first_word": F.col("run.first_word")}
     return (
-        rows.join(taken, rows["key"].eqNullSafe(taken["key"])).select("document", "taken")
-        .withColumn("time", F.explode(F.sequence(F.lit(1), F.array_max("taken.pieces.times").cast("int"))))
-        .withColumn("new_text", text)
-        .select(*(new[c].alias(c) if c in new else F.col("document").getField(c).alias(c) for c in docs.columns))
+        rows.join(taken, rows["key"].eqNullSafe(taken["key"]))
+        .select("document", F.explode(found).alias("run"))
+        .select(*(new[c].alias(c) if c in new else F.col("document").getField(c).alias(c)
+                  for c in dict.fromkeys([*docs.columns, "first_word"])))
     )

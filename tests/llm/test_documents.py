@@ -148,10 +148,25 @@ def test_mix_comes_near_its_targets(docs):
     key = ["doc_id", "source", "size", "taken"]
     assert collections.Counter(map(str, found[key].values.tolist())) == collections.Counter(map(str, again[key].values.tolist()))
     mixed = mixing.mixed_documents(docs, block_words=16)
-    assert mixed.columns == docs.columns
+    assert mixed.columns == [*docs.columns, "first_word"]
     assert {r.doc_id for r in mixed.collect()} == set(found[found["taken"] > 0]["doc_id"].astype(object).where(lambda x: x.notna(), None))
 
 
+def test_mixed_texts_never_go_on_across_a_gap(spark):
+    texts = {(i, s): [f"{s}{i}w{k}" for k in range(n)] for s in "abc" for i, n in enumerate((3, 40, 170, 900))}
+    rows = spark.createDataFrame([(i, s, " ".join(t), 0) for (i, s), t in texts.items()], "doc_id long, source string, text string, n_chars long")
+    taken = {(r.doc_id, r.source): r.taken for r in mixing.mix(rows, block_words=16).collect()}
+    found = mixing.mixed_documents(rows, block_words=16).collect()
+    total, places = collections.Counter(), collections.defaultdict(list)
+    for r in found:
+        words = r.text.split()
+        assert words == texts[r.doc_id, r.source][r.first_word:r.first_word + len(words)] and r.n_chars == len(r.text)
+        total[r.doc_id, r.source] += len(words)
+        places[r.doc_id, r.source].append((r.first_word, r.first_word + len(words)))
+    assert total == collections.Counter({k: n for k, n in taken.items() if n})
+    assert any(taken[k] < len(t) for k, t in texts.items()) and max(map(len, places.values())) > 2
+
+
 def test_every_block_of_a_source_is_drawn_alike(spark):
     targets = spark.createDataFrame([("a", 1000, 1500.0), (None, 640, 640.0), ("b", 5, 10.0), ("c", 0, 0.0)], "source string, source_size long, target double")
     slots = mixing.draw_slots(targets, block_words=10).groupBy("source", "block").count().collect()
