@@ -2,7 +2,8 @@
 
 A text becomes a row of lower-case words. One expression tells which texts could
 hold a statement at all. On those, the rules are tried in order of priority: the
-full statements ("licensed under ...") of every licence first, bare names last. A
+full statements ("licensed under ...") of every licence first, bare names last. Short
+names that also mean other things ("MIT", "Apache") count only in a statement. A
 rule runs only if the text has its keyword. What a rule finds is taken out of the
 text, so a later rule can't report a part of it again.
 
@@ -35,18 +36,22 @@ PHRASES = {
 LICENCES = (
     ("agpl-3.0", "affero", r"(?:gnu )?affero general public licen[sc]e(?: version| v)? ?3(?: 0)?"),
     ("agpl", "affero", r"(?:gnu )?affero general public licen[sc]e"),
-    ("agpl-3.0", "agpl", r"agpl ?v?3(?: 0)?"),
+    ("agpl-3.0", "agpl", r"agpl(?: version)? ?v?3(?: 0)?(?: only| or later)?"),
+    ("agpl", "agpl", r"agpl"),
     ("lgpl-2.1", "lesser", r"(?:gnu )?lesser general public licen[sc]e(?: version| v)? ?2 1"),
     ("lgpl-3.0", "lesser", r"(?:gnu )?lesser general public licen[sc]e(?: version| v)? ?3(?: 0)?"),
     ("lgpl", "lesser", r"(?:gnu )?lesser general public licen[sc]e"),
-    ("lgpl-2.1", "lgpl", r"lgpl ?v?2 1"),
-    ("lgpl-3.0", "lgpl", r"lgpl ?v?3(?: 0)?"),
+    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl(?: version)? ?v?2 1(?: only| or later)?"),
+    ("lgpl-3.0", "lgpl", r"(?:gnu )?lgpl(?: version)? ?v?3(?: 0)?(?: only| or later)?"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
     ("gpl-2.0", "general public", r"(?:gnu )?general public licen[sc]e(?: version| v)? ?2(?: 0)?"),
     ("gpl-3.0", "general public", r"(?:gnu )?general public licen[sc]e(?: version| v)? ?3(?: 0)?"),
     ("gpl", "general public", r"(?:gnu )?general public licen[sc]e"),
-    ("gpl-2.0", "gpl", r"(?:gnu )?gpl ?v?2(?: 0)?"),
-    ("gpl-3.0", "gpl", r"(?:gnu )?gpl ?v?3(?: 0)?"),
+    ("gpl-2.0", "gpl", r"(?:gnu )?gpl(?: version)? ?v?2(?: 0)?(?: only| or later)?"),
+    ("gpl-3.0", "gpl", r"(?:gnu )?gpl(?: version)? ?v?3(?: 0)?(?: only| or later)?"),
+    ("gpl", "gpl", r"(?:gnu )?gpl"),
     ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[sc]e"),
+    ("gfdl", "gfdl", r"(?:gnu )?gfdl(?: v?1 [1-3])?(?: only| or later)?"),
     ("apache-2.0", "apache", r"apache (?:software )?(?:licen[sc]e )?(?:version |v)?2(?: 0)?"),
     ("apache-1.1", "apache", r"apache (?:software )?licen[sc]e (?:version |v)?1 1"),
     ("apache", "apache", r"apache (?:software )?licen[sc]e"),
@@ -71,7 +76,8 @@ LICENCES = (
     ("cc-by", "creativecommons", r"creativecommons org licen[sc]es by"),
     ("cc0-1.0", "creativecommons", r"creativecommons org publicdomain zero"),
     ("mit-0", "mit no attribution", r"mit no attribution(?: licen[sc]e)?"),
-    ("mit", "mit", r"(?:mit|expat) licen[sc]e"),
+    ("mit", "mit", r"mit licen[sc]e"),
+    ("mit", "expat", r"expat licen[sc]e"),
     ("x11", "x11", r"x11 licen[sc]e"),
     ("bsd-3-clause", "bsd", r"(?:3|three) clause bsd(?: licen[sc]e)?|bsd (?:3|three) clause(?: licen[sc]e)?"),
     ("bsd-2-clause", "bsd", r"(?:2|two) clause bsd(?: licen[sc]e)?|bsd (?:2|two) clause(?: licen[sc]e)?"),
@@ -81,26 +87,56 @@ LICENCES = (
     ("mpl-2.0", "mozilla", r"mozilla public licen[sc]e(?: version| v)? ?2(?: 0)?"),
     ("mpl-1.1", "mozilla", r"mozilla public licen[sc]e(?: version| v)? ?1 1"),
     ("mpl", "mozilla", r"mozilla public licen[sc]e"),
+    ("mpl-2.0", " mpl", r"mpl(?: version)? v?2(?: 0)?"),
+    ("mpl-1.1", " mpl", r"mpl(?: version)? v?1 1"),
     ("epl-2.0", "eclipse", r"eclipse public licen[sc]e(?: version| v)? ?2(?: 0)?"),
     ("epl-1.0", "eclipse", r"eclipse public licen[sc]e"),
     ("eupl-1.2", "european", r"european union public licen[sc]e"),
+    ("eupl-1.2", "eupl", r"eupl(?: v?1 2)?(?! v?[0-9])"),
     ("cddl-1.0", "common development", r"common development and distribution licen[sc]e"),
+    ("cddl-1.0", "cddl", r"cddl(?: v?1 0)?(?! v?[0-9])"),
     ("artistic-2.0", "artistic", r"artistic licen[sc]e(?: 2(?: 0)?)?"),
     ("bsl-1.0", "boost", r"boost software licen[sc]e"),
     ("zlib", "zlib", r"zlib(?: libpng)? licen[sc]e"),
     ("unlicense", "unlicense", r"(?:the )?unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
     ("odbl-1.0", "open database", r"open database licen[sc]e"),
+    ("odbl-1.0", "odbl", r"odbl(?: v?1 0)?"),
     ("odc-by", "open data commons", r"open data commons attribution(?: licen[sc]e)?"),
     ("ofl-1.1", "open font", r"(?:sil )?open font licen[sc]e"),
     ("psf-2.0", "python software", r"python software foundation licen[sc]e"),
     ("postgresql", "postgresql", r"postgresql licen[sc]e"),
     ("ogl-uk", "open government", r"open government licen[sc]e"),
     ("busl-1.1", "business source", r"business source licen[sc]e"),
+    ("busl-1.1", "busl", r"busl(?: 1 1)?"),
     ("public-domain", "public domain", r"(?:in|to|into) the public domain"),
     ("all-rights-reserved", "rights reserved", r"all rights reserved"),
 )
 
+#: Identifiers and short names that give their label only where a statement leads to them.
+SHORT_NAMES = (
+    ("mit-0", " mit 0", r"mit 0"),
+    ("mit", " mit", r"mit"),
+    ("mit", " expat", r"expat"),
+    ("x11", " x11", r"x11"),
+    ("bsd", " bsd", r"(?:new |modified |simplified )?bsd"),
+    ("isc", " isc", r"isc"),
+    ("apache-1.1", " apache", r"apache 1 1"),
+    ("apache", " apache", r"apache(?! v?[0-9])"),
+    ("mpl", " mpl", r"mpl(?! v?[0-9])"),
+    ("epl-2.0", " epl", r"epl(?: version)? v?2(?: 0)?"),
+    ("epl-1.0", " epl", r"epl(?:(?: version)? v?1 0)?(?! v?[0-9])"),
+    ("artistic-2.0", " artistic", r"artistic 2(?: 0)?"),
+    ("bsl-1.0", " bsl", r"bsl 1 0"),
+    ("zlib", " zlib", r"zlib"),
+    ("odc-by", " odc by", r"odc by(?: 1 0)?"),
+    ("ofl-1.1", " ofl", r"(?:sil )?ofl(?: 1 1)?(?! v?[0-9])"),
+    ("psf-2.0", " psf", r"psf(?: 2 0)?"),
+    ("psf-2.0", " python 2", r"python 2 0"),
+    ("postgresql", " postgresql", r"postgresql"),
+    ("ogl-uk", " ogl", r"ogl(?: uk)?(?: [1-3] 0)?"),
+)
+
 #: How a statement leads to the name, and how sure a find then is; best first.
 FORMS = (
     (r"spdx licen[sc]e identifier ", 1.0),
@@ -108,23 +144,42 @@ FORMS = (
     (r"(?:subject to|covered by|governed by|under) (?:the )?(?:terms of )?(?:the |an? )?", 0.85),
     (r"", 0.7),
 )
+#: How many of the forms, from the first, lead to a short name.
+_SHORT_FORMS = 2
+#: What stands between a name that was found and the next one of the same statement, and how sure that one is.
+_NEXT = (r"/ (?:and|or) (?:the |an? )?", 0.85)
 #: How sure a phrase alone is.
 _PHRASE_SCORE = 0.6
 
-#: Every rule and phrase has one of these in it, or the words "cc by".
-_NEEDLES = ("licen", "gpl", "cc0", "wtfpl", "creativecommons", "apache", "rights", "domain", "clause", "attribution")
+#: Every rule and phrase has one of these in it, or fits one of the patterns below, which are tried where their first word is.
+_NEEDLES = ("licen", "gpl", "cc0", "wtfpl", "creativecommons", "apache", "rights", "domain", "clause", "attribution",
+            "gfdl", "eupl", "cddl", "odbl", "busl")
+_PATTERNS = {
+    "cc": f"cc{_BETWEEN}by",
+    "mpl": f"mpl{_BETWEEN}(?:version{_BETWEEN})?v?[12]",
+    "under": f"under{_BETWEEN}(?:(?:the|terms|of|an?){_BETWEEN})*(?:new|modified|simplified|sil|{'|'.join(sorted({k.split()[0] for _, k, _ in SHORT_NAMES}))})",
+}
 
 
 def signature_rules() -> list[tuple[str, str, str, float]]:
     """All rules by priority: keyword, regular expression, label, score."""
-    return [(keyword, f" {lead}(?:{name})(?= )", label, score) for lead, score in FORMS for label, keyword, name in LICENCES]
+    def rules(names, lead, score):
+        return [(keyword, f" {lead}(?:{name})(?= )", label, score) for label, keyword, name in names]
+
+    found = []
+    for i, form in enumerate(FORMS[:-1]):
+        found += rules(LICENCES, *form) + (rules(SHORT_NAMES, *form) if i < _SHORT_FORMS else [])
+    # Both ways through the list, as a statement can name them in any order.
+    return found + rules(SHORT_NAMES, *_NEXT) + rules(SHORT_NAMES[::-1], *_NEXT) + rules(LICENCES, *FORMS[-1])
 
 
 def _candidate(lower_text: Column) -> Column:
     """False only for texts that can't hold a statement."""
-    found = F.contains(lower_text, F.lit("cc")) & lower_text.rlike(f"cc{_BETWEEN}by")
+    found = F.lit(False)
     for needle in _NEEDLES:
         found = found | F.contains(lower_text, F.lit(needle))
+    for word, pattern in _PATTERNS.items():
+        found = found | (F.contains(lower_text, F.lit(word)) & lower_text.rlike(pattern))
     return found
 
 

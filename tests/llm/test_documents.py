@@ -196,6 +196,49 @@ def test_every_license_name_gives_its_label(spark):
     assert len(licenses.signature_rules()) > 200
 
 
+#: Label: SPDX identifier, name after "released under", name alone.
+LICENCE_FORMS = {
+    "agpl-3.0": ("AGPL-3.0-only", "the AGPL version 3", "AGPLv3"), "agpl": (None, "the AGPL", "AGPL"),
+    "lgpl-2.1": ("LGPL-2.1-or-later", "LGPL v2.1", "LGPL 2.1"), "lgpl-3.0": ("LGPL-3.0", "the LGPL version 3", "LGPLv3"),
+    "lgpl": (None, "the GNU LGPL", "LGPL"), "gpl-2.0": ("GPL-2.0-only", "GPLv2", "GPL version 2"),
+    "gpl-3.0": ("GPL-3.0-or-later", "the GNU GPL v3", "GPL version 3"), "gpl": (None, "the GPL", "GPL"),
+    "gfdl": ("GFDL-1.3-or-later", "the GFDL", "GNU Free Documentation License"),
+    "apache-2.0": ("Apache-2.0", "Apache 2.0", "Apache License, Version 2.0"),
+    "apache-1.1": ("Apache-1.1", "Apache 1.1", "Apache License 1.1"), "apache": (None, "Apache", "Apache License"),
+    "cc0-1.0": ("CC0-1.0", "CC0", "CC0 1.0 Universal"), "cc-by-nc-nd": ("CC-BY-NC-ND-4.0", "CC BY-NC-ND", "CC BY-NC-ND 4.0"),
+    "cc-by-nc-sa": ("CC-BY-NC-SA-4.0", "CC BY-NC-SA", "CC BY-NC-SA 3.0"), "cc-by-nc": ("CC-BY-NC-4.0", "CC BY-NC", "CC BY-NC 4.0"),
+    "cc-by-nd": ("CC-BY-ND-4.0", "CC BY-ND", "CC BY-ND 4.0"), "cc-by-sa": ("CC-BY-SA-4.0", "CC BY-SA", "CC BY-SA 4.0"),
+    "cc-by-4.0": ("CC-BY-4.0", "CC BY 4.0", "CC BY 4.0"), "cc-by-3.0": ("CC-BY-3.0", "CC BY 3.0", "CC BY 3.0"),
+    "cc-by": (None, "CC BY", "Creative Commons Attribution"), "mit-0": ("MIT-0", "MIT-0", "MIT No Attribution"),
+    "mit": ("MIT", "MIT", "Expat License"), "x11": ("X11", "X11", "X11 License"),
+    "bsd-3-clause": ("BSD-3-Clause", "BSD-3-Clause", "3-Clause BSD"), "bsd-2-clause": ("BSD-2-Clause", "BSD-2-Clause", "2-Clause BSD"),
+    "bsd-4-clause": ("BSD-4-Clause", "BSD-4-Clause", "4-Clause BSD"), "bsd": (None, "BSD", "BSD license"),
+    "isc": ("ISC", "ISC", "ISC License"), "mpl-2.0": ("MPL-2.0", "the MPL 2.0", "MPL-2.0"), "mpl-1.1": ("MPL-1.1", "MPL 1.1", "MPL 1.1"),
+    "mpl": (None, "the MPL", "Mozilla Public License"), "epl-2.0": ("EPL-2.0", "EPL 2.0", "Eclipse Public License 2.0"),
+    "epl-1.0": ("EPL-1.0", "the EPL", "Eclipse Public License"), "eupl-1.2": ("EUPL-1.2", "the EUPL", "EUPL"),
+    "cddl-1.0": ("CDDL-1.0", "the CDDL", "CDDL"), "artistic-2.0": ("Artistic-2.0", "Artistic 2.0", "Artistic License"),
+    "bsl-1.0": ("BSL-1.0", "BSL-1.0", "Boost Software License"), "zlib": ("Zlib", "zlib", "zlib License"),
+    "unlicense": ("Unlicense", "the Unlicense", "Unlicense"), "wtfpl": ("WTFPL", "the WTFPL", "WTFPL"),
+    "odbl-1.0": ("ODbL-1.0", "the ODbL", "ODbL"), "odc-by": ("ODC-By-1.0", "ODC-By", "Open Data Commons Attribution License"),
+    "ofl-1.1": ("OFL-1.1", "the SIL OFL", "Open Font License"), "psf-2.0": ("PSF-2.0", "the PSF", "Python Software Foundation License"),
+    "postgresql": ("PostgreSQL", "PostgreSQL", "PostgreSQL License"), "ogl-uk": ("OGL-UK-3.0", "the OGL", "Open Government Licence"),
+    "busl-1.1": ("BUSL-1.1", "BUSL 1.1", "Business Source License"),
+    "public-domain": (None, None, "in the public domain"), "all-rights-reserved": (None, None, "All rights reserved"),
+}
+
+
+def test_every_license_is_found_in_each_form(spark):
+    assert set(LICENCE_FORMS) == {label for _, _, label, _ in licenses.signature_rules()}
+    leads = ("x\n# SPDX-License-Identifier: {}\n", "It is released under {}.", "See {}.")
+    want = {lead.format(name): {label} for label, names in LICENCE_FORMS.items() for lead, name in zip(leads, names) if name}
+    want |= {"Licensed under MIT": {"mit"}, "SPDX-License-Identifier: Zlib OR ISC OR MIT": {"zlib", "isc", "mit"},
+             "He left MIT for the Apache coast, under a boost.": set()}
+    rows = spark.createDataFrame([(t, t) for t in want], "doc_id string, text string")
+    # A phrase such as "CC BY" gives its own label too.
+    found = {r.doc_id: (set(filter(None, r.labels.split(","))), set(filter(None, r.base_labels.split(",")))) for r in licenses.scan_licenses(rows).collect()}
+    assert {t: (sorted(labels), sorted(want[t])) for t, (labels, base) in found.items() if labels - base != want[t] - base} == {}
+
+
 def test_fingerprints_follow_likeness(spark):
     rng = random.Random(8)
     a, b = sentence(rng, 150), sentence(rng, 150)
