@@ -5,7 +5,8 @@ one. A line is observed by its speaker marker, its length, whether it asks somet
 and whether a blank line stands before it.
 Viterbi's algorithm finds the likeliest roles of all lines together, so a line
 without a marker gets its role from its form and its neighbours. Neighbouring lines
-of one role are a turn, which is written in one canonical form.
+of one role are a turn, which is written in one canonical form. A marker is cut off
+only where a turn starts: within one, "Answer: 42" is text.
 
 A very long transcript comes in parts, decoded apart with the result of one pass
 over the whole. First, each part gives the best score from every state before it to
@@ -19,6 +20,7 @@ import dataclasses
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -41,18 +43,27 @@ _MARKER = re.compile(
     r"\s*(?:\*\*)?(?:(?P<a>{0})(?:\*\*)?\s*:(?:\*\*)?|\[(?P<b>{0})\]:?|#+\s*(?P<c>{0})\s*:?\s*$|<\|?(?P<d>{0})\|?>)\s*".format("|".join(SPEAKERS)), re.I)
 
 
-def observed_lines(text: str) -> list[tuple[str, str]]:
-    """The lines that aren't blank, without markers, each with its observation."""
-    lines, blank = [], False
+class Line(NamedTuple):
+    """A line as it stands, the length of its marker and the blank lines before it."""
+
+    text: str
+    marker: int
+    blanks: list[str]
+
+
+def observed_lines(text: str) -> list[tuple[Line, str]]:
+    """The lines that aren't blank, each with its observation."""
+    lines, blanks = [], []
     for line in re.split(r"\r\n|\r|\n", text):
         if not line.strip():
-            blank = bool(lines)
+            blanks.append(line)
             continue
         marker = _MARKER.match(line)
         role = SPEAKERS[marker[marker.lastgroup].lower()] if marker else "none"
         rest = line[marker.end():] if marker else line
-        lines.append((rest, f"{role} {len(rest).bit_length() // 2} {rest.rstrip().endswith('?'):d} {blank:d}"))
-        blank = False
+        blank = bool(lines and blanks)
+        lines.append((Line(line, len(line) - len(rest), blanks), f"{role} {len(rest).bit_length() // 2} {rest.rstrip().endswith('?'):d} {blank:d}"))
+        blanks = []
     return lines
 
 
@@ -167,7 +178,8 @@ def recover_turns(transcripts: DataFrame, model: TurnModel) -> DataFrame:
     ``role, text, rendered`` and ``continued``, true where a part's first turn goes
     on from the part before. Null texts count as empty and have no turns. Null parts
     come first, rows that repeat a part follow each other, and rows without a
-    ``conv_id`` are one transcript. Other columns are ignored.
+    ``conv_id`` are one transcript. Blank lines within a turn stay, those around it
+    and at the end of a part don't. Other columns are ignored.
     """
     rows = stored(transcripts.select("conv_id", "part", F.coalesce("text", F.lit("")).alias("text"),
                                      F.monotonically_increasing_id().alias("row")), "transcripts")
@@ -192,10 +204,13 @@ def recover_turns(transcripts: DataFrame, model: TurnModel) -> DataFrame:
             b, e = (None if pd.isna(x) else int(x) for x in (b, e))
             for (line, _), state in zip(lines, model.decode([o for _, o in lines], b, e)):
                 role, starts = STATES[state]
-                if starts or not found or found[-1][0] != role:
+                starts = starts or (found[-1][0] != role if found else b is None)
+                if starts or not found:
                     found.append((role, [], not starts))
-                found[-1][1].append(line)
-            bodies = [(role, "\n".join(body).strip(), continued) for role, body, continued in found]
+                found[-1][1].extend([line.text[line.marker:]] if starts else [*line.blanks, line.text])
+            # What goes on from the part before keeps its first blank lines and indent.
+            bodies = [(role, body.rstrip() if continued else body.strip(), continued)
+                      for role, body, continued in ((r, "\n".join(lines), c) for r, lines, c in found)]
             out.append([{"role": r, "text": t, "rendered": render(r, t), "continued": c} for r, t, c in bodies])
         return pd.Series(out, dtype=object)
 

@@ -65,3 +65,17 @@ def test_turns_of_held_out_chats_and_parts(spark):
     lines = {c: [(r.role, line) for r in found if r.conv_id == c for line in r.text.split("\n")] for c in (1, 2, 3, None)}
     assert lines[1] == lines[2] and lines[3] == [] and lines[None] == [("user", "hi")]
     assert all(r.rendered == f"<|{r.role}|>\n{r.text}\n<|end|>" for r in found)
+
+
+def test_replies_keep_names_and_blank_lines_within_them(spark):
+    # Made-up chats whose replies have a line that looks like a speaker's.
+    reply = "Let me add up the two numbers you gave.\n\n    x = 40 + 2\n\nAnswer: 42"
+    chat = f"User: What is the sum?\nAssistant: {reply}\nUser: And the capital?\nAssistant: {reply}"
+    roles = (["user"] + ["assistant"] * 3) * 2
+    model = transcripts.train(spark.createDataFrame([(chat, roles)] * 50, "text string, roles array<string>"))
+    parts = [(1, 0, chat), (2, 0, chat[:chat.index("\n\nAnswer")]), (2, 1, chat[chat.index("\n\nAnswer") + 1:])]
+    found = transcripts.recover_turns(spark.createDataFrame(parts, "conv_id long, part int, text string"), model).orderBy("conv_id", "part", "turn").collect()
+    want = [("user", "What is the sum?"), ("assistant", reply), ("user", "And the capital?"), ("assistant", reply)]
+    assert [(r.role, r.text) for r in found if r.conv_id == 1] == want
+    first, second = ([r for r in found if (r.conv_id, r.part) == (2, k)] for k in (0, 1))
+    assert second[0].continued and first[-1].text + "\n" + second[0].text == reply
