@@ -251,6 +251,19 @@ def test_fingerprints_follow_likeness(spark):
     assert (found[4].near_edited, found[4].near_other, found[5].near_edited) == (0, 1, 0)
 
 
+def test_fingerprints_find_passages_of_long_and_unspaced_texts(spark):
+    rng = random.Random(5)
+    a, b, shared = ([f"w{rng.randrange(10**9)}" for _ in range(n)] for n in (5000, 5000, 50))
+    unspaced = "".join(chr(rng.randrange(0x4E00, 0x9F00)) for _ in range(600))
+    rows = [(1, " ".join(a + shared), " ".join(b[:999] + shared + b[999:]), " ".join(b)), (2, unspaced, "水" + unspaced, unspaced[::-1])]
+    found = {r.doc_id: r for r in fingerprints.compare_versions(spark.createDataFrame(rows, "doc_id long, text string, edited_text string, other_text string")).collect()}
+    assert found[1].near_edited > 0 and found[1].near_other == 0
+    assert found[2].near_edited > 0.97 and found[2].near_other == 0
+    digits = found[1].fingerprint
+    positions = [int(digits[i + 8:i + 16], 16) for i in range(0, len(digits), 16)]
+    assert positions == sorted(set(positions)) and len(positions) > 2500 and positions[-1] <= 5047
+
+
 def test_quality_is_learnt_from_positives_alone(spark):
     # Made-up good and bad texts; a third of the unlabelled ones are bad.
     rng = random.Random(6)
