@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.llm import byte_bpe, exact_dedup, licenses, mixing, page_text, quality, simhash
+from postpulse.llm import byte_bpe, embeddings, exact_dedup, licenses, mixing, page_text, quality, simhash
 from postpulse.llm.tables import table
 
 
@@ -48,3 +48,8 @@ def license_statements(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return page_text.extract_pages(table(spark, folder, "pages"))
+
+
+def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return embeddings.near_duplicate_vectors(table(spark, folder, "embeddings"))
