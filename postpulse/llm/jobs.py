@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.llm import byte_bpe, embeddings, exact_dedup, licenses, mixing, page_text, quality, simhash
+from postpulse.llm import byte_bpe, embeddings, exact_dedup, licenses, mixing, page_text, quality, resampling, simhash
 from postpulse.llm.tables import table
 
 
@@ -53,3 +53,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return embeddings.near_duplicate_vectors(table(spark, folder, "embeddings"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance score of every document for the benchmark's texts, and its rank if drawn."""
+    sample = resampling.importance_sample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return sample.select("doc_id", "n_features", "weight", "score", "rank")
