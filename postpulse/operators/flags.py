@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import flag_value, text_or_tags_hit
-from .term_join import LABELS, TermTable, with_any_hit, with_hit_labels, with_label_rows
+from .term_join import LABELS, TermTable, literal_array, with_any_hit, with_hit_labels, with_label_rows
 
 # Largest term or keyword list compiled into a plan.
 MAX_TERMS = 5_000
@@ -118,8 +118,7 @@ def keyword_labels(keywords: Iterable[str] | TermTable) -> dict[str, tuple[str,
 
 def label_names(labels: Mapping[str, Iterable[str]] | TermTable) -> Column:
     """All labels (topics or keywords) as one array."""
-    names = labels.labels if isinstance(labels, TermTable) else list(labels)
-    return F.array(*map(F.lit, names)).cast("array<string>")
+    return literal_array(labels.labels if isinstance(labels, TermTable) else labels)
 
 
 def with_labels_hit(df: DataFrame, labels: Mapping[str, Iterable[str]] | TermTable, name: str) -> DataFrame:

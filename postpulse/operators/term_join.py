@@ -7,32 +7,49 @@ every row, so it is matched with joins instead, with the same result:
 1. the distinct lower-cased texts and, separately, the distinct lower-cased
    hashtags are collected (partial aggregation per executor first, so a text
    repeated on many rows is shuffled once per executor, not once per row);
-2. each distinct string emits its substrings of up to ``START_CHARS``
-   characters, and these are equi-joined with the starts of the terms; a pair
-   found this way counts if the string contains the whole term;
+2. each distinct string emits the substrings that are as long as the starts of
+   terms, and these are looked up among the starts; a pair found this way
+   counts if the string contains the whole term;
 3. each post picks up the labels hit by its text and by its hashtags with two
    left joins on the string value; AQE splits a skewed hot string's partition.
 
-The work per distinct string is its length times ``START_CHARS`` at most,
-instead of its length times the number of terms, and terms may have any length.
-Only the lengths of the starts and the label names are fetched to the driver.
+A start is a term's first 32, 16 or 6 characters, or a shorter term itself, so
+the work per distinct string is its length times ten at most instead of its
+length times the number of terms. Terms may have any length, and long ones that
+begin alike, such as links, still differ in their starts.
+
+A term table of up to ``BROADCAST_BYTES``, counted beforehand, is sent to all
+executors, and substrings that start no term are dropped where they are made. A
+larger one is joined by sorting. A substring travels with an 8-byte key in place
+of its string, and the substrings themselves are never broadcast.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Characters of a term that are looked up before the whole term is compared.
-START_CHARS = 6
-# Most labels (topics, keywords) whose names are listed in a plan.
-MAX_LABELS = 50_000
+# Lengths of the starts that are looked up before whole terms are compared.
+START_CHARS = (32, 16, 6)
+# Largest term table that is sent to every executor.
+BROADCAST_BYTES = 32 << 20
+# Most labels (topics, keywords) that every row can be reported for.
+MAX_LABELS = 1_000_000
+
+LABELS = 50_000
 
 LABELS = "__labels"
 
 
+def literal_array(values: Iterable[str]) -> Column:
+    """An array of strings as one literal, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 @dataclass(frozen=True)
 class TermTable:
     """A (label, term) table of distinct non-null pairs, matched by joins.
@@ -62,11 +79,11 @@ class TermTable:
         return TermTable(table, (label,) if label in self.labels else ())
 
 
-def start_lengths(terms: DataFrame) -> list[int]:
-    from .flags import bounded_rows
-
-    rows = bounded_rows(terms.select(F.length("start").alias("n")).distinct(), START_CHARS + 1, "start length list")
-    return sorted(r.n for r in rows)
+def term_start(term: str = "term") -> Column:
+    """The part of a term that is looked up: a term shorter than every start is its own."""
+    length = F.length(term)
+    chars = F.coalesce(*(F.when(length >= n, n) for n in START_CHARS), length)
+    return F.substring(term, F.lit(1), chars)
 
 
 # Start positions per window when cutting a string into substrings.
@@ -74,9 +91,9 @@ WINDOW = 64
 
 
 def substring_rows(strings: DataFrame, lengths: list[int], window: int = WINDOW) -> DataFrame:
-    """(s, term): every substring of each string ``s`` whose length is one of
+    """(key, term): every substring of each string ``s`` whose length is one of
     ``lengths``, each at least once (length 0 gives the empty string, which
-    every non-null string contains).
+    every non-null string contains), with the string's ``key``.
 
     ``substring`` finds a character position by walking from the start of
     the string, so cutting a long string directly would cost its length
@@ -86,28 +103,37 @@ def substring_rows(strings: DataFrame, lengths: list[int], window: int = WINDOW)
     functions, so they stay in generated code; lengths count characters.
     """
     if not lengths:
-        return strings.select("s", F.lit(None).cast("string").alias("term")).where(F.lit(False))
+        return strings.select("key", F.lit(None).cast("string").alias("term")).where(F.lit(False))
     reach = max(lengths) - 1
     chunks = strings.select(
-        "s",
+        "key", "s",
         F.explode(F.sequence(F.lit(0), F.floor(F.length("s") / window).cast("int"))).alias("__c"),
-    ).select("s", F.substring("s", F.col("__c") * window + 1, window + reach).alias("__w"))
-    starts = chunks.select("s", "__w", F.explode(F.sequence(F.lit(1), F.least(F.lit(window), F.length("__w") + 1)))
+    ).select("key", F.substring("s", F.col("__c") * window + 1, window + reach).alias("__w"))
+    starts = chunks.select("key", "__w", F.explode(F.sequence(F.lit(1), F.least(F.lit(window), F.length("__w") + 1)))
                            .alias("__i"))
     pieces = F.array(*[
         F.struct(F.lit(k).alias("k"), F.substring("__w", F.col("__i"), F.lit(k)).alias("term"))
         for k in lengths
     ])
-    cut = starts.select("s", F.explode(pieces).alias("__p"))
-    return cut.where(F.length("__p.term") == F.col("__p.k")).select("s", F.col("__p.term").alias("term"))
+    cut = starts.select("key", F.explode(pieces).alias("__p"))
+    return cut.where(F.length("__p.term") == F.col("__p.k")).select("key", F.col("__p.term").alias("term"))
+
 
+def string_labels(strings: DataFrame, terms: TermTable, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """(s, labels): for each distinct string that hits, the labels it hits.
 
-def string_labels(strings: DataFrame, terms: TermTable) -> DataFrame:
-    """(s, labels): for each distinct string that hits, the labels it hits."""
-    table = terms.table.withColumn("start", F.substring("term", 1, START_CHARS))
-    pieces = substring_rows(strings, start_lengths(table)).withColumnRenamed("term", "start")
-    matched = pieces.join(table, "start").where(F.contains("s", "term"))
-    return matched.groupBy("s").agg(F.collect_set("label").alias(LABELS))
+    Strings that share a key only share the terms they are tested for.
+    """
+    table = terms.table.withColumn("start", term_start())
+    size, lengths = table.agg(
+        F.coalesce(F.sum(F.octet_length("label") + 2 * F.octet_length("term") + 64), F.lit(0)), F.collect_set(F.length("start"))).head()
+    table = F.broadcast(table) if size <= broadcast_bytes else table.hint("merge")
+    keyed = strings.select(F.xxhash64("s").alias("key"), "s")
+    found = substring_rows(keyed, sorted(lengths)).withColumnRenamed("term", "start").join(table, "start")
+    found = found.groupBy("key").agg(F.collect_set(F.struct("term", "label")).alias("found"))
+    contained = F.filter("found", lambda x: F.contains(F.col("s"), x["term"]))
+    hits = found.join(keyed.hint("merge"), "key").select("s", F.array_distinct(F.transform(contained, lambda x: x["label"])).alias(LABELS))
+    return hits.where(F.size(LABELS) > 0)
 
 
 def with_hit_labels(df: DataFrame, terms: TermTable, text: str = "text", hashtags: str = "hashtags") -> DataFrame:
@@ -142,8 +168,7 @@ def with_any_hit(df: DataFrame, terms: TermTable, name: str, text: str = "text",
 def with_label_rows(df: DataFrame, terms: TermTable, label_name: str, hit_name: str) -> DataFrame:
     """Each row of ``df`` once per label, with the label and its boolean hit."""
     hits = with_hit_labels(df, terms)
-    names = F.array(*[F.lit(x) for x in terms.labels]) if terms.labels else F.array().cast("array<string>")
-    exploded = hits.withColumn(label_name, F.explode(names))
+    exploded = hits.withColumn(label_name, F.explode(literal_array(terms.labels)))
     return exploded.select(
         *df.columns, label_name, F.array_contains(F.col(LABELS), F.col(label_name)).alias(hit_name)
     )

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postpulse.functions.sentiment import Scorer
-from postpulse.operators import flags, report, summaries
+from postpulse.operators import flags, report, summaries, term_join
 from postpulse.operators.term_join import TermTable, substring_rows
 from postpulse.plans.catalog import TableSet
 
@@ -64,7 +64,7 @@ def test_substrings_cover_every_position(spark, window):
     text = "abcab\u00e9\U0001f600x"
     strings = spark.createDataFrame([(text,), ("",), ("a",)], "s string")
     lengths = [0, 1, 2, 5, 9, 10]
-    got = {(r.s, r.term) for r in substring_rows(strings, lengths, window).collect()}
+    got = {(r.key, r.term) for r in substring_rows(strings.withColumn("key", F.col("s")), lengths, window).collect()}
     want = {(s, s[i:i + k]) for s in (text, "", "a") for k in lengths for i in range(len(s) + 1)
             if len(s[i:i + k]) == k}
     assert got == want
@@ -149,6 +149,34 @@ def test_catalog_switches_to_joins_beyond_the_literal_bound(spark, sf):
     )
 
 
+LINKS = [f"https://news.example/{n}" for n in range(40)] + ["https:", "a.b", "${metro}", "", "n", "Ü"]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [term_join.BROADCAST_BYTES, 0])
+def test_long_and_like_terms_hit_where_they_occur(spark, broadcast_bytes):
+    texts = [f"see https://news.example/{n} {'now ' * n}" for n in range(0, 60, 3)] + ["a.b axb ${metro}", "", "x" * 100_000 + LINKS[7], "ü"]
+    table = TermTable.of(spark.createDataFrame([(t,) for t in LINKS], "term string"), "term", "term")
+    found = term_join.string_labels(spark.createDataFrame([(t,) for t in texts], "s string"), table, broadcast_bytes)
+    assert {r.s: set(r[1]) for r in found.collect()} == {t: {x for x in LINKS if x in t} for t in texts}
+
+
+def test_substrings_are_never_broadcast(spark, posts):
+    terms = TermTable.of(spark.createDataFrame([(t,) for t in LINKS], "term string"), "term", "term")
+    strings = posts.select(F.col("text").alias("s")).distinct()
+    plan = term_join.string_labels(strings, terms, 0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_long_watch_lists(spark, posts):
+    """Every row is reported for each of 60,000 keywords."""
+    keywords = spark.range(60_000).select(F.concat(F.lit("keyword "), "id").alias("keyword")).union(
+        spark.createDataFrame([("madrid",)], "keyword string"))
+    table = TermTable.of(keywords, "keyword", "keyword")
+    found = flags.watch_keyword_flags(posts, table).groupBy("keyword_flag").count().collect()
+    hits = flags.watch_keyword_flags(posts, ["madrid"]).where("keyword_flag = 'SI'").count()
+    assert {r.keyword_flag: r["count"] for r in found} == {"SI": hits, "NO": posts.count() * 60_001 - hits}
+
+
 def test_dashboards_and_keyed_joins_match_literal_terms(spark, posts, scorer):
     table = topic_table(spark, TOPICS).for_label("football")
     for build in (
