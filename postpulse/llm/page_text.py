@@ -26,11 +26,14 @@ from pyspark.sql import functions as F
 from postpulse.llm.labelled_pages import PAGES
 
 #: Elements whose content is never page text.
-_DROPPED = frozenset("head script style template noscript svg math iframe object select textarea button canvas audio video".split())
+_DROPPED = frozenset("head title script style template noscript svg annotation iframe object select textarea button canvas audio video".split())
+#: What a head can hold; any other element ends it.
+_IN_HEAD = frozenset("title meta link base script style template noscript".split())
 #: Elements that run within a line of text; all others are blocks.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meter q s samp small span"
-    " strike strong sub sup time tt u var wbr".split()
+    " strike strong sub sup time tt u var wbr"
+    " math semantics mi mn mo ms mtext mrow mfrac msqrt mroot mstyle msub msup msubsup munder mover munderover mtable mtr mtd".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An opening tag ends these open elements, unless one of the second set stands between.
@@ -40,14 +43,31 @@ _ENDS = {
 }
 #: Words in class, id and role that tell what an element and those within are for.
 _NAMES = (
-    ("aside", r"nav|menu|breadcrumb|side|footer|header|masthead|copyright|widget|related|share|social|tags?\b"),
-    ("reader", r"comment|disqus|repl(?:y|ies)"),
-    ("offer", r"\bads?\b|advert|sponsor|promo|banner|cookie|consent|notice|alert|popup|modal|newsletter|subscri|login|search"),
-    ("text", r"article|content|entry|post|story|body|text|main"),
+    ("aside", r"nav|navigation|\w*(?:navbar|menus?|sidebar|footer|header|breadcrumbs?)|side|masthead|copyright|widgets?|related|shar(?:e|ing)|social|tags?"),
+    ("reader", r"\w*comments?|disqus|repl(?:y|ies)"),
+    ("offer", r"ads?|advert\w*|sponsor\w*|promo\w*|\w*banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscri\w*|login|search"),
+    ("text", r"\w*(?:article|content)|entry|post|story|body|text|main"),
 )
+#: Words that say how an element is built or placed, not what it holds.
+_PLACES = frozenset("area bar block bottom box buttons col column container group icons inner items item left links list media outer panel right row section slot this top wrap wrapper".split())
 #: The same for elements that say it by their tag; a header within an article is its title.
 _TAG_NAMES = {"nav": "aside", "aside": "aside", "footer": "aside", "header": "aside", "form": "offer", "article": "text", "main": "text"}
-_NAME = re.compile("|".join(f"(?P<{name}>{words})" for name, words in _NAMES), re.I)
+_NAME = re.compile("|".join(f"(?P<{name}>{words})" for name, words in _NAMES))
+_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+
+
+@functools.lru_cache(4096)
+def named_purpose(names: str) -> str | None:
+    """What the first telling name of ``names`` says.
+
+    The last word of a name counts: "share-buttons" are for sharing, but
+    "social-history" is a history.
+    """
+    for name in names.split():
+        words = [w for w in map(str.lower, _WORD.findall(name)) if w not in _PLACES]
+        if words and (found := _NAME.fullmatch(words[-1])):
+            return found.lastgroup
+    return None
 
 
 @dataclasses.dataclass
@@ -73,7 +93,7 @@ class _Tree(HTMLParser):
         self.blocks: list[tuple[int, list[str]]] = [(0, [])]
 
     def handle_starttag(self, tag, attrs):
-        if tag == "body" and self.dropped == ["head"]:
+        if self.dropped == ["head"] and tag not in _IN_HEAD:
             self.dropped = []
         if self.dropped or tag in _DROPPED:
             if tag not in _VOID:
@@ -94,10 +114,10 @@ class _Tree(HTMLParser):
                 del self.open[k:]
                 break
         attributes = dict(attrs)
-        found = _NAME.search(" ".join(attributes.get(k) or "" for k in ("class", "id", "role")))
+        found = named_purpose(" ".join(attributes.get(k) or "" for k in ("class", "id", "role")))
         parent = self.open[-1]
         above = self.nodes[parent].name
-        name = found.lastgroup if found else above if tag == "header" and above == "text" else _TAG_NAMES.get(tag, above)
+        name = found if found else above if tag == "header" and above == "text" else _TAG_NAMES.get(tag, above)
         content = "content" in attributes or (self.nodes[parent].content and "other" not in attributes)
         self.nodes.append(Node(tag, parent, name, content))
         if tag not in _VOID:
@@ -109,7 +129,10 @@ class _Tree(HTMLParser):
         if self.dropped:
             if tag in self.dropped:
                 del self.dropped[len(self.dropped) - 1 - self.dropped[::-1].index(tag):]
-            return
+                return
+            if all(self.nodes[k].tag != tag for k in self.open[1:]):
+                return
+            self.dropped = []  # the end of an element is that of all within
         if tag in _INLINE:
             self.links = max(0, self.links - (tag == "a"))
             return

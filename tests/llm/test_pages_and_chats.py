@@ -34,6 +34,28 @@ def test_main_text_of_pages(spark):
     assert [found[k].text for k in (2, 3, 4, 5)] == ["", "", "", ""]
 
 
+STORY = "The water rose on Tuesday and fell on Friday, said the mayor of the town, who had asked for help. " * 3
+MENU = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/s>Sport</a></ul>"
+
+
+def test_main_text_of_other_layouts():
+    """Made-up layouts that the model hasn't learnt from; each must give the story, and nothing else."""
+    plain = [f"<nav>{MENU}</nav><article><h1>High water</h1><section class='{name}'><p>{STORY}</p></section></article>" for name in (
+        "president", "shareholders", "social-history", "inside-story", "naval-history", "headersection adverse-weather", "sidewalks")]
+    plain += [
+        f"<html><head><title>x</title><meta charset=utf-8><article><h1>High water</h1><p>{STORY}</p></article>",
+        f"<title>x</title><div class=topmenu>{MENU}</div><div class=maincontent><h1>High water</h1><p>{STORY}</p></div><div class=pageFooter>Town</div>",
+        f"<body><div><button>Open<div>menu</div></div><article><h1>High water</h1><p>{STORY}</p></article><select><option>a</body>",
+        f"<div id=siteNavBar>{MENU}</div><main><div class=story-text><h1>High water</h1><p>{STORY}</p><div class=share-buttons><a>Send</a></div></div></main>",
+        f"<article><h1>High water</h1><p>{STORY}</p></article><div class=comments-area><p>{STORY}</p></div><div class='widget recent'>{MENU}</div>",
+    ]
+    for page in plain:
+        assert page_text.main_text(page) == "High water\n\n" + STORY.strip(), page
+    formula = f"<article><p>{STORY}</p><p>So <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>"
+    assert page_text.main_text(formula).endswith("So a=2 holds.")
+    assert page_text.main_text("<article><p>" + "long " * 300_000 + "</article>") == ("long " * 300_000).strip()
+
+
 def made_up_chat(rng, turns):
     """A made-up chat; some turns lack a marker but follow a blank line."""
     lines, roles = [], []
