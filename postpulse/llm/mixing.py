@@ -57,7 +57,7 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, total: float = TOTAL, most
     by_level = Window.orderBy("level", F.col("source").isNull(), "source").rowsBetween(Window.unboundedPreceding, -1)
     weight = F.element_at(F.array(*map(F.lit, weights)), turn + 1).cast("double")
     return (
-        sizes.filter("source_size > 0").withColumn("weight", weight)
+        sizes.withColumn("weight", weight).filter("source_size > 0")  # sources without words have their turn too
         .withColumn("most", F.lit(most) * F.col("source_size"))
         .withColumn("level", F.col("most") / F.col("weight"))
         # Words per weight if all sources of a lower level are at their most; the right share is the largest of these.

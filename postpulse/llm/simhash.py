@@ -144,6 +144,22 @@ def fingerprint_links(nodes: DataFrame, radius: int = RADIUS) -> DataFrame:
     )
 
 
+def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """``doc_id, text_hash, fingerprint`` and ``component_id`` of every document."""
+    docs = stored(
+        docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), simhash(whole_text(), shingle_words).alias("fingerprint")),
+        "fingerprints",
+    )
+    nodes = stored(docs.groupBy("fingerprint").agg(F.min("doc_id").alias("id")).filter("id is not null"), "fingerprint-nodes")
+    components = connected_components(fingerprint_links(nodes, radius))
+    groups = stored(
+        nodes.join(components, nodes["id"] == components["node"], "left")
+        .select("fingerprint", F.coalesce("component", "id").alias("component_id")),
+        "fingerprint-groups",
+    )
+    return docs.join(groups, "fingerprint", "left")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """One row per document with its near-duplicate group.
 
@@ -153,22 +169,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     fingerprint zero. Rows without a ``doc_id`` get the group of their
     fingerprint, if it has one, but link nothing. Other columns are ignored.
     """
-    docs = stored(docs.select("doc_id", simhash(whole_text(), shingle_words).alias("fingerprint")), "fingerprints")
-    nodes = stored(docs.groupBy("fingerprint").agg(F.min("doc_id").alias("id")).filter("id is not null"), "fingerprint-nodes")
-    components = connected_components(fingerprint_links(nodes, radius))
-    groups = stored(
-        nodes.join(components, nodes["id"] == components["node"], "left")
-        .select("fingerprint", F.coalesce("component", "id").alias("component_id")),
-        "fingerprint-groups",
-    )
-    return docs.join(groups, "fingerprint", "left").select(
+    return _grouped(docs, shingle_words, radius).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """The documents with one of each near-duplicate group, all columns as they
-    were. The smallest ``doc_id`` of a group stays, and so do rows without one."""
-    found = near_duplicates(docs, shingle_words, radius)
-    dropped = found.filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    were. The smallest ``doc_id`` of a group stays, and so do rows without one.
+    Rows that share a ``doc_id`` are told apart by their texts."""
+    dropped = _grouped(docs, shingle_words, radius).filter("doc_id != component_id").select("doc_id", "text_hash").distinct()
+    same = (docs["doc_id"] == dropped["doc_id"]) & (F.xxhash64(whole_text(docs["text"])) == dropped["text_hash"])
+    return docs.join(dropped, same, "left_anti")

@@ -16,9 +16,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def whole_text(column: str = "text") -> Column:
+def whole_text(column: str | Column = "text") -> Column:
     """The text of a row; a missing text counts as an empty one."""
-    return F.coalesce(F.col(column), F.lit(""))
+    return F.coalesce(column, F.lit(""))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -152,6 +152,34 @@ def test_mix_comes_near_its_targets(docs):
     assert {r.doc_id for r in mixed.collect()} == set(found[found["taken"] > 0]["doc_id"].astype(object).where(lambda x: x.notna(), None))
 
 
+def targets_by_filling(sizes, weights=(3, 1, 2)):
+    """Share 150% of all words by weight; what goes above twice a source's size is shared anew."""
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[k % len(weights)] for k, s in enumerate(names)}
+    total, full = 1.5 * sum(sizes.values()), {s for s in names if not sizes[s]}
+    while True:
+        left = total - sum(2 * sizes[s] for s in full)
+        share = {s: 2 * sizes[s] if s in full else left * weight[s] / sum(weight[x] for x in names if x not in full) for s in names}
+        over = {s for s in names if s not in full and share[s] > 2 * sizes[s]}
+        if not over:
+            return share
+        full |= over
+
+
+@pytest.mark.parametrize("sizes", [
+    {"a": 0, "b": 2000, "c": 2000, "d": 2000}, {"a": 5, "b": 0, "": 700, None: 300, "É": 9000}, {"x": 10}, {"x": 0, None: 4}, {"a": 1, "b": 1, "c": 10**6, "d": 40, "e": 0, "f": 9}])
+def test_targets_equal_sharing_step_by_step(spark, sizes):
+    table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+    found = {r.source: r.target for r in mixing.source_targets(table).collect()}
+    assert found == pytest.approx(targets_by_filling(sizes))
+
+
+def test_texts_that_share_an_id_stay_apart(spark):
+    a, b = "the river rose on tuesday and fell on friday", "people of the lower town moved what they could carry"
+    rows = spark.createDataFrame([(3, a), (7, a), (7, b)], "doc_id long, text string")
+    assert sorted(map(tuple, simhash.drop_near_duplicates(rows).collect())) == [(3, a), (7, b)]
+
+
 def test_mixed_texts_never_go_on_across_a_gap(spark):
     texts = {(i, s): [f"{s}{i}w{k}" for k in range(n)] for s in "abc" for i, n in enumerate((3, 40, 170, 900))}
     rows = spark.createDataFrame([(i, s, " ".join(t), 0) for (i, s), t in texts.items()], "doc_id long, source string, text string, n_chars long")
