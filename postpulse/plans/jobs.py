@@ -12,12 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approx, quality, report, scoring, summaries, token_stats, upsert
+from ..operators import approx, post_store, quality, report, scoring, summaries, token_stats, upsert
 from ..operators import flags as flag_ops
 from ..sources import lexicon as lexicon_src
 from ..sources import messages as message_src
 from ..sources import serialized
+from ..sources.posts import POST_COLUMNS
+from ..sources.versioned import VersionedTable, in_buckets
 from ..streaming import jobs as stream
+from ..streaming import tables
 from .catalog import DEFAULT_KEYWORD, DEFAULT_TOPIC, TableSet, new_run_dir
 
 # --- reading and typing ------------------------------------------------------
@@ -346,18 +349,43 @@ def lateness_profile(spark: SparkSession, root: str) -> DataFrame:
     return message_src.lateness_profile(TableSet(spark, root).decoded_messages())
 
 
-def upsert_posts_from_messages(spark: SparkSession, root: str) -> DataFrame:
-    """The post table with the message log merged in by id."""
-    t = TableSet(spark, root)
-    return upsert.merge_posts(t.posts(), t.decoded_messages())
+def _merged_posts(t: TableSet, run: str) -> VersionedTable:
+    """The stored post table in the run folder, with the posts and the message log merged in."""
+    table = post_store.post_table(t.spark, f"{run}/posts")
+    seen = post_store.seen_posts(t.decoded_messages())
+    post_store.merge_latest(table, post_store.unseen_posts(t.posts()).unionByName(seen))
+    return table
+
+
+def upsert_posts_from_messages(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:
+    """The stored post table after merging the message log by id.
+
+    Run again with the same folder, it merges only what is newer.
+    """
+    run = run_folder or new_run_dir(spark, "upsert_posts_from_messages")
+    return _merged_posts(TableSet(spark, root), run).read().select(*POST_COLUMNS)
 
 
 def current_report(spark: SparkSession, root: str, keyword: str = DEFAULT_KEYWORD,
-                   topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """The report over the post table after merging the message log."""
+                   topic: str = DEFAULT_TOPIC, run_folder: str | None = None) -> DataFrame:
+    """The stored report over the merged post table.
+
+    Run again with the same folder, it recomputes only posts that the merge changed.
+    """
     t = TableSet(spark, root)
-    merged = upsert.merge_posts(t.posts(), t.decoded_messages())
-    return report.post_report(merged, t.scorer(), keyword, t.terms(topic))
+    run = run_folder or new_run_dir(spark, "current_report")
+    table = VersionedTable(spark, f"{run}/report", stream.REPORT_SCHEMA, in_buckets("id", post_store.BUCKETS))
+    scorer, terms = t.scorer(), t.terms(topic)
+    post_store.update_report(table, _merged_posts(t, run), lambda posts: report.post_report(posts, scorer, keyword, terms))
+    return table.read()
+
+
+def post_version_history(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:
+    """Every version of each post in the message log, with the time in which it was current."""
+    run = run_folder or new_run_dir(spark, "post_version_history")
+    table = post_store.history_table(spark, f"{run}/history")
+    post_store.merge_history(table, post_store.seen_posts(TableSet(spark, root).decoded_messages()))
+    return post_store.history(table)
 
 
 # --- streams over the message log -------------------------------------------------
@@ -406,9 +434,23 @@ def stream_dedupe_messages(spark: SparkSession, root: str, run_folder: str | Non
 
 def stream_upsert_posts(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:
     """The keyed post table kept current from the message stream."""
-    t = TableSet(spark, root)
-    run = run_folder or new_run_dir(spark, "stream_upsert_posts")
-    return stream.stream_upsert_posts(spark, _message_stream(t), f"{run}/changes", f"{run}/checkpoint")
+    return compact_post_table(spark, root, run_folder).select(*POST_COLUMNS)
+
+
+def compact_post_table(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:
+    """The streamed post table after folding its changes into the snapshot, with when each post was seen."""
+    run = run_folder or new_run_dir(spark, "compact_post_table")
+    posts = tables.StreamedPosts(spark, run)
+    return tables.stream_post_table(_message_stream(TableSet(spark, root)), posts, f"{run}/checkpoint").select(
+        *POST_COLUMNS, "seen_at", "offset")
+
+
+def stream_archive_messages(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:
+    """The raw message stream archived by day, each message once."""
+    run = run_folder or new_run_dir(spark, "stream_archive_messages")
+    archive = tables.archive_table(spark, f"{run}/archive")
+    return tables.stream_archive(_message_stream(TableSet(spark, root)), archive, f"{run}/checkpoint").select(
+        *tables.MESSAGE_KEY, "key", "value", "timestamp", "timestampType", "day")
 
 
 def stream_keyword_window_counts(spark: SparkSession, root: str, keyword: str = DEFAULT_KEYWORD,
