@@ -9,13 +9,17 @@ the per-post work linear in its length.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.sentiment import Scorer
 from ..functions.text import tokens
+from .flags import with_labels_hit
 from .scoring import with_polarity
-from .summaries import ranked_top
+from .summaries import label_counts, ranked_top
+from .term_join import TermTable
 
 
 def token_occurrences(posts: DataFrame) -> DataFrame:
@@ -75,3 +79,31 @@ def top_tokens(posts: DataFrame, k: int = 100, tracked: int = 10_000) -> DataFra
         F.expr(f"approx_top_k(token, {int(k)}, {int(tracked)})").alias("__top"))
     return top.select(F.inline("__top").alias("token", "occurrences")).select(
         "token", F.col("occurrences").cast("double").alias("occurrences"))
+
+
+def topic_term_candidates(posts: DataFrame, topics: Mapping[str, Iterable[str]] | TermTable) -> DataFrame:
+    """(topic, word, hit_posts, posts, lift): how much more often a topic's posts have a word.
+
+    Words are the distinct lower-cased tokens of a post. Those that contain a term of the
+    topic are left out. ``lift`` is the topic's share of the posts with the word, divided
+    by its share of all posts.
+
+    Each post is counted once per word under the null topic and once under each topic it
+    hits. The word's own total then comes from one small row per topic.
+    """
+    words = F.array_remove(F.array_distinct(F.transform(tokens("text"), F.lower)), "")
+    hits = with_labels_hit(posts.select("text", "hashtags"), topics, "__topics")
+    counts = (
+        hits.select(words.alias("words"), F.explode(F.concat("__topics", F.array(F.lit(None).cast("string")))).alias("topic"))
+        .select("topic", F.explode("words").alias("word"))
+        .groupBy("topic", "word").agg(F.count(F.lit(1)).alias("hit_posts"))
+        .withColumn("posts", F.max(F.when(F.col("topic").isNull(), F.col("hit_posts"))).over(Window.partitionBy("word")))
+        .where(F.col("topic").isNotNull())
+    )
+    # A word is tested for terms like a post that has no other text.
+    tested = counts.withColumns({"text": F.col("word"), "hashtags": F.lit(None).cast("string")})
+    new = with_labels_hit(tested, topics, "__named").where(~F.array_contains("__named", F.col("topic")))
+    totals = label_counts(posts.select("text", "hashtags"), topics, "topic").select(
+        "topic", (F.col("hit_posts") / F.col("posts")).alias("__share"))
+    return new.join(totals, "topic").select(
+        "topic", "word", "hit_posts", "posts", (F.col("hit_posts") / F.col("posts") / F.col("__share")).alias("lift"))

@@ -10,9 +10,11 @@ fresh folder under the session's shared work root and return what it wrote.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approx, post_store, quality, report, scoring, summaries, token_stats, upsert
+from ..operators import approx, influence, learned, post_store, quality, report, scoring, summaries, token_stats, upsert
 from ..operators import flags as flag_ops
 from ..sources import lexicon as lexicon_src
 from ..sources import messages as message_src
@@ -513,3 +515,27 @@ def reconcile_posts_with_log(spark: SparkSession, root: str) -> DataFrame:
     """Which posts are missing, outdated or current against the message log."""
     t = TableSet(spark, root)
     return upsert.reconcile_posts(t.posts(), t.decoded_messages())
+
+
+def topic_term_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Words that the posts of a topic use more often than others, as new terms for it."""
+    t = TableSet(spark, root)
+    return token_stats.topic_term_candidates(t.posts(), t.topics())
+
+
+def mention_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts ranked by the rank of the accounts that mention them."""
+    run, rounds = new_run_dir(spark, "mention_influence"), count()
+
+    def store(df: DataFrame) -> DataFrame:
+        path = f"{run}/{next(rounds)}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    return influence.mention_influence(TableSet(spark, root).posts(), store)
+
+
+def learned_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """The sentiment of every post by a classifier that learns from the scored ones."""
+    t = TableSet(spark, root)
+    return learned.learned_sentiment(t.posts(), t.scorer())
