@@ -137,6 +137,30 @@ SHORT_NAMES = (
     ("ogl-uk", " ogl", r"ogl(?: uk)?(?: [1-3] 0)?"),
 )
 
+#: Sentences of the licences' own texts and notices: label, keyword and words.
+TEXTS = (
+    ("bsl-1.0", "or organization obtaining", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("ofl-1.1", "font software", r"permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("mit", "hereby granted free", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("bsd-3-clause", "to endorse or promote", r"neither the names? of .{1,200} may be used to endorse or promote products derived from this software"),
+    ("bsd", "source and binary forms", r"redistribution and use in source and binary forms with or without modification are permitted"),
+    ("isc", "with or without fee", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("postgresql", "without a written agreement", r"for any purpose without fee and without a written agreement is hereby granted"),
+    ("zlib", "misrepresented", r"the origin of this software must not be misrepresented"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("apache-2.0", "may not use this file", r"you may not use this file except in compliance with the licen[sc]e"),
+    ("mpl-2.0", "source code form", r"this source code form is subject to the terms of the mozilla public licen[sc]e v 2 0"),
+    ("agpl-3.0", "affero", r"affero general public licen[sc]e as published by the free software foundation either version 3"),
+    ("lgpl-2.1", "lesser", r"lesser general public licen[sc]e as published by the free software foundation either version 2 1"),
+    ("lgpl-3.0", "lesser", r"lesser general public licen[sc]e as published by the free software foundation either version 3"),
+    ("gpl-2.0", "either version 2", r"general public licen[sc]e as published by the free software foundation either version 2"),
+    ("gpl-3.0", "either version 3", r"general public licen[sc]e as published by the free software foundation either version 3"),
+)
+#: How sure a sentence of a licence's text is.
+_TEXT_SCORE = 0.95
+#: A statement that something is not under a licence. It has no label, and its next words name none.
+_DENIAL = (" under", r" (?:not|never|no longer) (?:being )?(?:licen[sc]ed|released|distributed|published|available|provided) under(?: [^ /]+){1,5}(?= )", None, 0.0)
+
 #: How a statement leads to the name, and how sure a find then is; best first.
 FORMS = (
     (r"spdx licen[sc]e identifier ", 1.0),
@@ -153,7 +177,7 @@ _PHRASE_SCORE = 0.6
 
 #: Every rule and phrase has one of these in it, or fits one of the patterns below, which are tried where their first word is.
 _NEEDLES = ("licen", "gpl", "cc0", "wtfpl", "creativecommons", "apache", "rights", "domain", "clause", "attribution",
-            "gfdl", "eupl", "cddl", "odbl", "busl")
+            "gfdl", "eupl", "cddl", "odbl", "busl", "hereby", "endorse", "binary", "misrepresented", "unencumbered")
 _PATTERNS = {
     "cc": f"cc{_BETWEEN}by",
     "mpl": f"mpl{_BETWEEN}(?:version{_BETWEEN})?v?[12]",
@@ -161,12 +185,12 @@ _PATTERNS = {
 }
 
 
-def signature_rules() -> list[tuple[str, str, str, float]]:
+def signature_rules() -> list[tuple[str, str, str | None, float]]:
     """All rules by priority: keyword, regular expression, label, score."""
     def rules(names, lead, score):
         return [(keyword, f" {lead}(?:{name})(?= )", label, score) for label, keyword, name in names]
 
-    found = []
+    found = [_DENIAL, *rules(TEXTS, "", _TEXT_SCORE)]
     for i, form in enumerate(FORMS[:-1]):
         found += rules(LICENCES, *form) + (rules(SHORT_NAMES, *form) if i < _SHORT_FORMS else [])
     # Both ways through the list, as a statement can name them in any order.
@@ -199,7 +223,7 @@ def _detections(words: Column) -> Column:
         return F.when(found, F.struct(
             # A mark that no rule matches keeps the words around a find apart.
             F.regexp_replace(state["rest"], rule["pattern"], F.lit(" /")).alias("rest"),
-            F.array_append(state["labels"], rule["label"]).alias("labels"),
+            F.array_compact(F.array_append(state["labels"], rule["label"])).alias("labels"),
             F.greatest(state["score"], rule["score"]).alias("score"),
         )).otherwise(state)
 

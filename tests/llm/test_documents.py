@@ -256,7 +256,7 @@ LICENCE_FORMS = {
 
 
 def test_every_license_is_found_in_each_form(spark):
-    assert set(LICENCE_FORMS) == {label for _, _, label, _ in licenses.signature_rules()}
+    assert set(LICENCE_FORMS) == {label for _, _, label, _ in licenses.signature_rules() if label}
     leads = ("x\n# SPDX-License-Identifier: {}\n", "It is released under {}.", "See {}.")
     want = {lead.format(name): {label} for label, names in LICENCE_FORMS.items() for lead, name in zip(leads, names) if name}
     want |= {"Licensed under MIT": {"mit"}, "SPDX-License-Identifier: Zlib OR ISC OR MIT": {"zlib", "isc", "mit"},
@@ -267,6 +267,21 @@ def test_every_license_is_found_in_each_form(spark):
     assert {t: (sorted(labels), sorted(want[t])) for t, (labels, base) in found.items() if labels - base != want[t] - base} == {}
 
 
+def test_license_texts_and_denials(spark):
+    texts = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\n of this software and associated files",
+        "bsd": "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that",
+        "bsd-3-clause": "Neither the name of the Town nor the names of its contributors may be used to endorse or promote products derived from this software",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "gpl-3.0": "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+        "": "This map is not licensed under the GPL.", "x": "It was never released under MIT or any other name.",
+    }
+    rows = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    found = {r.doc_id: r for r in licenses.scan_licenses(rows).collect()}
+    assert all(k in r.labels.split(",") and r.score >= 0.95 for k, r in found.items() if k not in ("", "x"))
+    assert [(found[k].labels, found[k].score) for k in ("", "x")] == [("", 0.0)] * 2
+
+
 def test_fingerprints_follow_likeness(spark):
     rng = random.Random(8)
     a, b = sentence(rng, 150), sentence(rng, 150)
