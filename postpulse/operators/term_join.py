@@ -13,10 +13,11 @@ every row, so it is matched with joins instead, with the same result:
 3. each post picks up the labels hit by its text and by its hashtags with two
    left joins on the string value; AQE splits a skewed hot string's partition.
 
-A start is a term's first 32, 16 or 6 characters, or a shorter term itself, so
-the work per distinct string is its length times ten at most instead of its
-length times the number of terms. Terms may have any length, and long ones that
-begin alike, such as links, still differ in their starts.
+A start is the first characters of a term, as many as the largest of
+``START_CHARS`` that it has, or a shorter term itself. So the work per distinct
+string is its length times a dozen at most instead of its length times the number
+of terms. Terms may have any length, and long ones that begin alike, such as
+links, still differ in their starts.
 
 A term table of up to ``BROADCAST_BYTES``, counted beforehand, is sent to all
 executors, and substrings that start no term are dropped where they are made. A
@@ -34,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Lengths of the starts that are looked up before whole terms are compared.
-START_CHARS = (32, 16, 6)
+START_CHARS = (32, 20, 14, 10, 8, 6)
 # Largest term table that is sent to every executor.
 BROADCAST_BYTES = 32 << 20
 # Most labels (topics, keywords) that every row can be reported for.
