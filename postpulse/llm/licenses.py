@@ -4,8 +4,14 @@ A text becomes a row of lower-case words. One expression tells which texts could
 hold a statement at all. On those, the rules are tried in order of priority: the
 full statements ("licensed under ...") of every licence first, bare names last. Short
 names that also mean other things ("MIT", "Apache") count only in a statement. A
-rule runs only if the text has its keyword. What a rule finds is taken out of the
-text, so a later rule can't report a part of it again.
+rule runs only if the text has its keyword.
+
+Every find is an interval of words. Its words are overwritten by marks, the first of
+which tells the rule and the length, so a find within the interval of an earlier rule,
+or across its edge, is suppressed: "General Public License" is no find of its own in
+"GNU Affero General Public License". The marks keep the words' places, and the
+intervals are read off them at the end. The time grows with the length of the text,
+however many statements it has.
 
 The rules are a plain list and everything is a DataFrame expression. A statement
 of any length and place in the text is found. Null texts count as empty; repeated
@@ -159,7 +165,7 @@ TEXTS = (
 #: How sure a sentence of a licence's text is.
 _TEXT_SCORE = 0.95
 #: A statement that something is not under a licence. It has no label, and its next words name none.
-_DENIAL = (" under", r" (?:not|never|no longer) (?:being )?(?:licen[sc]ed|released|distributed|published|available|provided) under(?: [^ /]+){1,5}(?= )", None, 0.0)
+_DENIAL = (" under", r"(?:not|never|no longer) (?:being )?(?:licen[sc]ed|released|distributed|published|available|provided) under(?: [^ /]+){1,5}", None, 0.0)
 
 #: How a statement leads to the name, and how sure a find then is; best first.
 FORMS = (
@@ -170,8 +176,8 @@ FORMS = (
 )
 #: How many of the forms, from the first, lead to a short name.
 _SHORT_FORMS = 2
-#: What stands between a name that was found and the next one of the same statement, and how sure that one is.
-_NEXT = (r"/ (?:and|or) (?:the |an? )?", 0.85)
+#: What stands between a find's last mark and the next name of the same statement, and how sure that one is.
+_NEXT = (r"(?<=/[0-9:]{0,12} )(?:and|or) (?:the |an? )?", 0.85)
 #: How sure a phrase alone is.
 _PHRASE_SCORE = 0.6
 
@@ -186,9 +192,9 @@ _PATTERNS = {
 
 
 def signature_rules() -> list[tuple[str, str, str | None, float]]:
-    """All rules by priority: keyword, regular expression, label, score."""
+    """All rules by priority: keyword, regular expression of the words, label, score."""
     def rules(names, lead, score):
-        return [(keyword, f" {lead}(?:{name})(?= )", label, score) for label, keyword, name in names]
+        return [(keyword, f"{lead}(?:{name})", label, score) for label, keyword, name in names]
 
     found = [_DENIAL, *rules(TEXTS, "", _TEXT_SCORE)]
     for i, form in enumerate(FORMS[:-1]):
@@ -207,27 +213,41 @@ def _candidate(lower_text: Column) -> Column:
     return found
 
 
-def _rules() -> Column:
-    return F.array(*(
-        F.struct(F.lit(keyword).alias("keyword"), F.lit(pattern).alias("pattern"), F.lit(label).alias("label"), F.lit(score).alias("score"))
-        for keyword, pattern, label, score in signature_rules()
+def _marked(words: Column) -> Column:
+    """The words with every find overwritten: ``/rule:length`` for its first word and ``/`` for the others.
+
+    ``words`` have single spaces around them.
+    """
+    rules = F.array(*(
+        F.struct(F.lit(keyword).alias("keyword"), F.lit(f" ({pattern})(?= )").alias("pattern"), F.lit(f"/{k}:").alias("mark"))
+        for k, (keyword, pattern, _, _) in enumerate(signature_rules())
     ))
 
+    def overwrite(find: Column, rule: Column) -> Column:
+        others = F.regexp_replace(F.regexp_replace(find, "^[^ ]+", ""), "[^ ]+", "/")
+        return F.concat(rule["mark"], (F.length(others) / 2 + 1).cast("int").cast("string"), others)
+
+    def apply(state: Column, rule: Column) -> Column:
+        # No word has a control character, so every second piece is a find.
+        pieces = F.split(F.regexp_replace(state, rule["pattern"], F.lit(" \x01$1\x01")), "\x01")
+        marked = F.array_join(F.transform(pieces, lambda p, i: F.when(i % 2 == 1, overwrite(p, rule)).otherwise(p)), "")
+        return F.when(F.contains(state, rule["keyword"]) & F.regexp_like(state, rule["pattern"]), marked).otherwise(state)
+
+    return F.aggregate(rules, words, apply)
+
 
-def _detections(words: Column) -> Column:
-    """Labels and best score of the rules, for words with single spaces around them."""
-    start = F.struct(words.alias("rest"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
+def _finds(marked: Column) -> Column:
+    """The intervals of the finds, in the order of the text."""
+    rules = F.array(*(F.struct(F.lit(label).alias("label"), F.lit(score).alias("score")) for _, _, label, score in signature_rules()))
 
-    def apply(state, rule):
-        found = F.contains(state["rest"], rule["keyword"]) & F.regexp_like(state["rest"], rule["pattern"])
-        return F.when(found, F.struct(
-            # A mark that no rule matches keeps the words around a find apart.
-            F.regexp_replace(state["rest"], rule["pattern"], F.lit(" /")).alias("rest"),
-            F.array_compact(F.array_append(state["labels"], rule["label"])).alias("labels"),
-            F.greatest(state["score"], rule["score"]).alias("score"),
-        )).otherwise(state)
+    def find(word: Column, i: Column) -> Column:
+        rule = F.get(rules, F.regexp_extract(word, "^/([0-9]+)", 1).cast("int"))
+        return F.when(F.length(word) > 1, F.when(F.startswith(word, F.lit("/")), F.struct(
+            (i - 1).cast("long").alias("first_word"), F.substring_index(word, ":", -1).cast("long").alias("n_words"),
+            rule["label"].alias("label"), rule["score"].alias("score"))))
 
-    return F.aggregate(_rules(), start, apply)
+    found = F.array_compact(F.transform(F.split(marked, " "), find))
+    return F.filter(found, lambda f: f["label"].isNotNull())
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -236,8 +256,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, n_words``; of the ``PHRASES``, the number of places
     (``n_base``), the first and last word they start at (``first_word``,
     ``last_word``, from 0, null without any) and their labels (``base_labels``);
-    ``labels`` of phrases and rules together, both sorted and joined by commas; and
-    ``score``, 0 to 1, how sure the best find is.
+    ``labels`` of phrases and rules together, both sorted and joined by commas;
+    ``score``, 0 to 1, how sure the best find is; and ``finds``, what the rules found:
+    ``first_word, n_words, label, score`` of each, in the order of the text.
     """
     def n_words(part: Column) -> Column:
         return ((F.length(part) - F.length(F.replace(part, F.lit(" "), F.lit("")))) / 2).cast("long")
@@ -260,15 +281,18 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     found = F.when(F.col("words").isNotNull(), F.array_compact(F.array(*places)))
     rows = rows.select(
         "doc_id", "n_words", F.coalesce(found, F.array()).alias("base"),
-        F.when(F.col("words").isNotNull(), _detections(F.replace("words", F.lit("  "), F.lit(" ")))).alias("rules"),
+        F.when(F.col("words").isNotNull(), _marked(F.replace("words", F.lit("  "), F.lit(" ")))).alias("marked"),
     )
-    none = F.array().cast("array<string>")
+    none = F.array().cast("array<struct<first_word:bigint,n_words:bigint,label:string,score:double>>")
+    rows = rows.select("*", F.when(F.contains("marked", F.lit(" /")), _finds(F.col("marked"))).alias("found"))
+    rows = rows.select("doc_id", "n_words", "base", F.coalesce("found", none).alias("finds"))
     return rows.select(
         "doc_id", "n_words",
         F.aggregate("base", F.lit(0).cast("long"), lambda n, p: n + p["times"]).alias("n_base"),
         F.array_min("base.first").alias("first_word"),
         F.array_max("base.last").alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct("base.label")), ",").alias("base_labels"),
-        F.array_join(F.array_sort(F.array_union("base.label", F.coalesce("rules.labels", none))), ",").alias("labels"),
-        F.greatest(F.coalesce("rules.score", F.lit(0.0)), F.when(F.size("base") > 0, _PHRASE_SCORE).otherwise(0.0)).alias("score"),
+        F.array_join(F.array_sort(F.array_union("base.label", "finds.label")), ",").alias("labels"),
+        F.greatest(F.coalesce(F.array_max("finds.score"), F.lit(0.0)), F.when(F.size("base") > 0, _PHRASE_SCORE).otherwise(0.0)).alias("score"),
+        "finds",
     )

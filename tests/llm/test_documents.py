@@ -282,6 +282,43 @@ def test_license_texts_and_denials(spark):
     assert [(found[k].labels, found[k].score) for k in ("", "x")] == [("", 0.0)] * 2
 
 
+def test_license_finds_are_intervals_that_suppress_what_they_hold(spark):
+    rows = spark.createDataFrame([
+        (1, "Map: see the GNU Affero General Public License, version 3. Code is released under the MIT or ISC. GPL"),
+        (2, "GNU General Public License v2; " * 40_000), (3, "no licence"), (4, None)], "doc_id long, text string")
+    found = {r.doc_id: [tuple(f) for f in r.finds] for r in licenses.scan_licenses(rows).collect()}
+    assert found[1] == [(3, 7, "agpl-3.0", 0.7), (12, 4, "mit", 0.95), (16, 2, "isc", 0.85), (18, 1, "gpl", 0.7)]
+    assert found[2] == [(5 * k, 5, "gpl-2.0", 0.7) for k in range(40_000)] and found[3] == found[4] == []
+
+
+def rules_one_by_one(text):
+    """(first word, words, label) of every find: rules by priority, each on the words that no earlier find holds."""
+    words = re.sub(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ", text.lower()).split()
+    free, finds = [True] * len(words), []
+    for _, pattern, label, _ in licenses.signature_rules():
+        if "(?<=" in pattern:  # names that follow a find; the texts of this test have none
+            continue
+        start = 0
+        while start < len(words):
+            end = next((e for e in range(len(words), start, -1) if all(free[start:e])
+                        and re.fullmatch(pattern, " ".join(words[start:e]))), None)
+            if end:
+                free[start:end] = [False] * (end - start)
+                finds.append((start, end - start, label))
+            start = end or start + 1
+    return sorted(f for f in finds if f[2])
+
+
+def test_license_finds_equal_rules_tried_one_by_one(spark):
+    rng = random.Random(12)
+    parts = ["GNU", "General Public License", "Affero", "Lesser", "version 2", "v3", "MIT", "license", "Apache", "2.0", "BSD", "3-clause",
+             "licensed under the", "under", "river", "CC BY", "NC", "SA", "4.0", "public domain", "in the", "all rights reserved", "SPDX-License-Identifier:"]
+    texts = {" ".join(rng.choices(parts, k=rng.randrange(1, 9))) for _ in range(150)}
+    rows = spark.createDataFrame([(t, t) for t in sorted(texts)], "doc_id string, text string")
+    for r in licenses.scan_licenses(rows).collect():
+        assert [tuple(f)[:3] for f in r.finds] == rules_one_by_one(r.doc_id), r.doc_id
+
+
 def test_fingerprints_follow_likeness(spark):
     rng = random.Random(8)
     a, b = sentence(rng, 150), sentence(rng, 150)
