@@ -7,6 +7,10 @@ source keeps its exact total. A pseudorandom permutation of each source's block
 numbers says which block a slot takes, and the blocks are joined by number. All
 draws are hashes, so a rerun gives the same mix.
 
+``mixed_blocks`` returns the shards with their blocks, to write as they are;
+``mixed_documents`` returns the same words as parts of documents, and ``mix`` only
+counts them.
+
 Everything is a DataFrame operation. Positions within a source come from sums over
 ``PARTS`` parts of it, so no task sees a whole source.
 
@@ -120,7 +124,8 @@ def _taken_pieces(placed: DataFrame, slots: DataFrame, block_words: int) -> Data
     """The piece of each document that lies in each of its blocks (``first_word``,
     ``words``), and how many ``times`` the mix takes that block."""
     times = slots.groupBy("source", "block").agg(F.count("*").alias("times"))
-    times = times.select(F.col("source").alias("in_source"), F.col("block").alias("in_block"), "times")
+    # The table of blocks grows with the corpus, so it is merged and never broadcast.
+    times = times.select(F.col("source").alias("in_source"), F.col("block").alias("in_block"), "times").hint("merge")
     end = F.col("start") + F.col("size")
     blocks = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words)))
     low = F.greatest(F.col("start"), F.col("block") * block_words)
@@ -151,6 +156,49 @@ def mix(docs: DataFrame, weights=WEIGHTS, total: float = TOTAL, most: float = MO
     )
 
 
+def mixed_blocks(docs: DataFrame, weights=WEIGHTS, total: float = TOTAL, most: float = MOST_REPEATS,
+                 block_words: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = 0) -> DataFrame:
+    """The output shards: a row for every slot of the mix, with the block it takes.
+
+    Returns ``shard, source, slot, block`` and ``pieces``: ``doc_id, first_word, text``
+    of each document that the block holds words of, in their packed order. A piece has
+    the white space that follows its words. ``shard_counts`` of the slots tells how many
+    blocks of each source a shard has.
+    """
+    placed, sizes = _packed(docs)
+    targets = stored(source_targets(sizes, weights, total, most), "source-targets")
+    key = F.struct("doc_id", "source", "text_hash").alias("key")
+    texts = (
+        docs.select("doc_id", "source", F.xxhash64(whole_text()).alias("text_hash"), "text").select(key, "text")
+        .dropDuplicates(["key"]).withColumnRenamed("key", "text_key")
+    )
+    words = F.regexp_extract_all("text", F.lit(f"{NOT_WHITE_SPACE}+{WHITE_SPACE}*"), F.lit(0))
+    end = F.col("start") + F.col("size")
+
+    def cut(words: Column) -> Column:
+        def piece(block: Column) -> Column:
+            low = F.greatest(F.col("start"), block * block_words)
+            n = F.least(end, (block + 1) * block_words) - low
+            text = F.array_join(F.slice(words, (low - F.col("start") + 1).cast("int"), n.cast("int")), "")
+            return F.struct(block.alias("block"), low.alias("low"), (low - F.col("start")).alias("first_word"), text.alias("text"))
+
+        return F.transform(F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words)), piece)
+
+    placed = placed.filter("size > 0").select("*", key)
+    blocks = (
+        placed.join(texts, placed["key"].eqNullSafe(texts["text_key"]))
+        # The words are an array of one, so that the text is split once and not for each block.
+        .select("doc_id", F.col("source").alias("in_source"), F.explode(F.transform(F.array(words), cut)[0]).alias("piece"))
+        .groupBy("in_source", F.col("piece.block").alias("in_block"))
+        .agg(F.sort_array(F.collect_list(F.struct("piece.low", "doc_id", "piece.first_word", "piece.text"))).alias("pieces"))
+        .hint("merge")
+    )
+    slots = draw_slots(targets, block_words, shards, seed)
+    pieces = F.transform("pieces", lambda p: F.struct(p["doc_id"].alias("doc_id"), p["first_word"].alias("first_word"), p["text"].alias("text")))
+    return slots.join(blocks, F.col("source").eqNullSafe(F.col("in_source")) & (F.col("block") == F.col("in_block"))).select(
+        "shard", "source", "slot", "block", pieces.alias("pieces"))
+
+
 def _runs(pieces: Column) -> Column:
     """The unbroken runs (``first_word``, ``words``) of a document's pieces, for each time they are taken."""
     def end(piece: Column) -> Column:

@@ -195,6 +195,30 @@ def test_mixed_texts_never_go_on_across_a_gap(spark):
     assert any(taken[k] < len(t) for k, t in texts.items()) and max(map(len, places.values())) > 2
 
 
+def test_shards_hold_the_blocks_that_were_drawn(docs):
+    texts = {(r.doc_id, r.source, t): re.findall(r"[^\x20\x09-\x0D]+", t) for r in docs.collect() if (t := r.text or "").strip()}
+    by_document = collections.defaultdict(list)
+    for (doc_id, source, _), words in texts.items():
+        by_document[doc_id, source].append(words)
+    found = mixing.mixed_blocks(docs, block_words=16, shards=5).collect()
+    taken, counts, sizes = collections.Counter(), collections.Counter(), collections.defaultdict(dict)
+    for r in found:
+        n = 0
+        for p in r.pieces:
+            words = p.text.split()
+            assert any(w[p.first_word:p.first_word + len(words)] == words for w in by_document[p.doc_id, r.source])
+            taken[p.doc_id, r.source] += len(words)
+            n += len(words)
+        counts[r.shard, r.source] += 1
+        sizes[r.source][r.block] = n
+    assert all(n == 16 for blocks in sizes.values() for b, n in blocks.items() if b < max(blocks))
+    mixed = mixing.mix(docs, block_words=16, shards=5)
+    assert +taken == +collections.Counter({(r.doc_id, r.source): r.taken for r in mixed.groupBy("doc_id", "source").agg(F.sum("taken").alias("taken")).collect()})
+    targets = mixed.select("source", "source_size", "target").distinct()
+    drawn = mixing.shard_counts(mixing.draw_slots(targets, block_words=16, shards=5)).collect()
+    assert counts == {(r.shard, r.source): r.blocks for r in drawn} and len({r.shard for r in found}) == 5
+
+
 def test_every_block_of_a_source_is_drawn_alike(spark):
     targets = spark.createDataFrame([("a", 1000, 1500.0), (None, 640, 640.0), ("b", 5, 10.0), ("c", 0, 0.0)], "source string, source_size long, target double")
     slots = mixing.draw_slots(targets, block_words=10).groupBy("source", "block").count().collect()
@@ -363,7 +387,7 @@ def test_empty_tables(docs, ranks, spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     for found in (
         exact_dedup.exact_copies(none), exact_dedup.drop_exact_copies(none), simhash.near_duplicates(none),
-        simhash.drop_near_duplicates(none), mixing.mix(none), mixing.mixed_documents(none), byte_bpe.round_trip_digests(none, ranks),
+        simhash.drop_near_duplicates(none), mixing.mix(none), mixing.mixed_documents(none), mixing.mixed_blocks(none), byte_bpe.round_trip_digests(none, ranks),
         licenses.scan_licenses(none), quality.score_quality(none, labels),
     ):
         assert found.count() == 0
