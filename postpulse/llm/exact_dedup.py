@@ -7,9 +7,10 @@ set both of its bits twice. The second pass looks each digest up in that small
 filter. Digests that miss it occur once, and their rows pass straight through;
 only the others are shuffled and compared exactly.
 
-The filter has a fixed size (``FILTER_BITS``, at most 32 MB when broadcast). On
-a corpus far larger than the filter more unique rows are compared exactly; the
-result is the same.
+A filter has a fixed size (``FILTER_BITS``, at most 32 MB when broadcast) and serves
+so many rows that about one unique row in 20 is compared exactly. A corpus with more
+rows is dealt into parts by digest, each with a filter of its own, and the parts are
+done one after the other. Equal texts share a part. No part is shuffled to be made.
 
 Null texts count as empty. Rows without a ``doc_id`` are ordered last, so they
 stay only where no copy has one. Rows that repeat a ``doc_id`` are copies like
@@ -19,6 +20,10 @@ in ``drop_exact_copies``, returned unchanged whatever their names.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +31,8 @@ from postpulse.llm.tables import WHITE_SPACE, stored, whole_text
 
 #: Bits in the repeat filter.
 FILTER_BITS = 2**28
+#: Bits of a filter for each row that it serves.
+BITS_PER_ROW = 8
 #: Bits in one of Spark's bitmap values; the filter is a table of these.
 BITMAP_BITS = 32768
 
@@ -73,6 +80,16 @@ def with_maybe_repeated(rows: DataFrame, repeats: DataFrame, filter_bits: int =
     )
 
 
+def in_parts(rows: DataFrame, n_rows: int, filter_bits: int, done: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``done`` of ``rows``, in as many parts by ``digest`` as the filter's size asks for."""
+    parts = math.ceil(n_rows * BITS_PER_ROW / filter_bits)
+    if parts <= 1:
+        return done(rows)
+    part = F.pmod(F.xxhash64("digest", F.lit("part")), F.lit(parts)).cast("int")
+    dealt = stored(rows.withColumn("part", part), "digest-parts", by="part")
+    return reduce(DataFrame.unionByName, (stored(done(dealt.filter(F.col("part") == k).drop("part")), "digest-part") for k in range(parts)))
+
+
 def exact_copies(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
     """One row per document: the document of its text that stays.
 
@@ -83,6 +100,11 @@ def exact_copies(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
         docs.select("doc_id", text_digest(whole_text()).alias("digest"), F.monotonically_increasing_id().alias("row")),
         "text-digests",
     )
+    return in_parts(rows, rows.count(), filter_bits, lambda part: _copies(part, filter_bits))
+
+
+def _copies(rows: DataFrame, filter_bits: int) -> DataFrame:
+    """``exact_copies`` of stored ``doc_id, digest, row``."""
     rows = with_maybe_repeated(rows, repeat_filter(rows, filter_bits), filter_bits)
     once = rows.filter(~F.col("maybe_repeated"))
     repeated = rows.filter("maybe_repeated")
@@ -113,6 +135,11 @@ def drop_exact_copies(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFr
         text_digest(whole_text()).alias("digest"),
         F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text")).alias("place"),
     )
+    return in_parts(rows, docs.count(), filter_bits, lambda part: _first_of_each(part, filter_bits)).select("document.*")
+
+
+def _first_of_each(rows: DataFrame, filter_bits: int) -> DataFrame:
+    """The first ``document`` by ``place`` of each ``digest``."""
     rows = with_maybe_repeated(rows, repeat_filter(rows.select("digest"), filter_bits), filter_bits)
     first = rows.filter("maybe_repeated").groupBy("digest").agg(F.min_by("document", "place").alias("document"))
-    return rows.filter(~F.col("maybe_repeated")).select("document").unionByName(first.select("document")).select("document.*")
+    return rows.filter(~F.col("maybe_repeated")).select("document").unionByName(first.select("document"))

@@ -21,12 +21,13 @@ def whole_text(column: str | Column = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """Write ``df`` to the cluster's shared work folder and read it back.
 
     Later steps then start from files that survive the loss of an executor,
-    values such as row numbers stay fixed, and the planner knows the size.
+    values such as row numbers stay fixed, and the planner knows the size. With
+    ``by``, each value of that column has its own folder, and is read alone.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=by)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -44,7 +44,7 @@ def normal(text):
     return re.sub(r"[\x20\x09-\x0D]+", " ", text or "")
 
 
-@pytest.mark.parametrize("filter_bits", [exact_dedup.FILTER_BITS, exact_dedup.BITMAP_BITS])
+@pytest.mark.parametrize("filter_bits", [exact_dedup.FILTER_BITS, exact_dedup.BITMAP_BITS, 50])  # the last makes several parts
 def test_exact_copies(docs, filter_bits):
     groups = collections.defaultdict(list)
     for row in docs.collect():
