@@ -261,6 +261,11 @@ def account_daily_activity(posts: DataFrame, scorer: Scorer, keyword: str) -> Da
     )
 
 
+def distinct_hashtags(hashtags: str = "hashtags") -> Column:
+    """The hashtags of a post, split at spaces and commas and lower-cased, each once."""
+    return F.array_distinct(F.array_remove(F.split(F.lower(hashtags), "[ ,]"), ""))
+
+
 def trending_hashtags(posts: DataFrame) -> DataFrame:
     """Per UTC day and hashtag: posts, posts in the week before, and the rank of
     the rise among the day's tags.
@@ -268,9 +273,8 @@ def trending_hashtags(posts: DataFrame) -> DataFrame:
     Tags are split at spaces and commas, lower-cased, and count once per post.
     The windows run over counts: one row per tag and day.
     """
-    tags = F.array_distinct(F.array_remove(F.split(F.lower("hashtags"), "[ ,]"), ""))
     counts = (
-        posts.where(F.col("date").isNotNull()).select(utc_day("date").alias("day"), F.explode(tags).alias("hashtag"))
+        posts.where(F.col("date").isNotNull()).select(utc_day("date").alias("day"), F.explode(distinct_hashtags()).alias("hashtag"))
         .groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("posts"))
     )
     week = Window.partitionBy("hashtag").orderBy(F.unix_date("day")).rangeBetween(-7, -1)

@@ -14,6 +14,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import utc_day
 from ..functions.sentiment import Scorer
 from ..functions.text import tokens
 from .flags import with_labels_hit
@@ -59,6 +60,35 @@ def lexicon_hits(posts: DataFrame, scorer: Scorer) -> DataFrame:
     )
 
 
+def sentiment_shift_words(posts: DataFrame, scorer: Scorer, days: int = 7) -> DataFrame:
+    """Per UTC day and lexicon word: what the word adds to the day's mean polarity
+    against the ``days`` before it, pooled.
+
+    Returns ``day, word, polarity, occurrences, week_before, contribution``. The
+    contributions of a day add up to the mean polarity of its tokens minus that of the
+    tokens before. Days without tokens, or with none before them, have no rows.
+
+    Tokens are counted per day first. Each count is then handed to its own day and to
+    the days that look back on it, so no step orders the days.
+    """
+    def with_before(counts: DataFrame, *keys: str) -> DataFrame:
+        ahead = F.explode(F.sequence(F.lit(0), F.lit(days))).alias("__ahead")
+        spread = counts.select("day", *keys, "n", ahead).withColumn("day", F.date_add("day", F.col("__ahead")))
+        now = F.col("__ahead") == 0
+        return spread.groupBy("day", *keys).agg(
+            F.sum(F.when(now, F.col("n")).otherwise(0)).alias("on_day"), F.sum(F.when(now, 0).otherwise(F.col("n"))).alias("before"))
+
+    dated = posts.where(F.col("date").isNotNull()).select(utc_day("date").alias("day"), tokens("text").alias("tokens"))
+    totals = with_before(dated.groupBy("day").agg(F.sum(F.size("tokens")).alias("n")))
+    totals = totals.where("on_day > 0 AND before > 0").select("day", F.col("on_day").alias("__all"), F.col("before").alias("__all_before"))
+    found = with_polarity(dated.select("day", F.explode("tokens").alias("token")), scorer).where(F.col("polarity") != 0)
+    words = with_before(found.groupBy("day", "token", "polarity").agg(F.count(F.lit(1)).alias("n")), "token", "polarity")
+    change = F.col("on_day") / F.col("__all") - F.col("before") / F.col("__all_before")
+    return words.join(totals, "day").select(
+        "day", F.col("token").alias("word"), F.col("polarity").cast("int").alias("polarity"),
+        F.col("on_day").alias("occurrences"), F.col("before").alias("week_before"), (F.col("polarity") * change).alias("contribution"))
+
+
 def unmatched_tokens(posts: DataFrame, scorer: Scorer, k: int = 200) -> DataFrame:
     """The k most frequent tokens that no word list scores, ranked by
     occurrences (descending) then token (ascending by code point)."""

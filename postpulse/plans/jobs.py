@@ -10,11 +10,12 @@ fresh folder under the session's shared work root and return what it wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approx, influence, learned, post_store, quality, report, scoring, summaries, token_stats, upsert
+from ..operators import approx, associations, influence, learned, post_store, quality, report, scoring, summaries, token_stats, upsert
 from ..operators import flags as flag_ops
 from ..sources import lexicon as lexicon_src
 from ..sources import messages as message_src
@@ -523,19 +524,35 @@ def topic_term_candidates(spark: SparkSession, root: str) -> DataFrame:
     return token_stats.topic_term_candidates(t.posts(), t.topics())
 
 
-def mention_influence(spark: SparkSession, root: str) -> DataFrame:
-    """Accounts ranked by the rank of the accounts that mention them."""
-    run, rounds = new_run_dir(spark, "mention_influence"), count()
+def _store(spark: SparkSession, job: str) -> Callable[[DataFrame], DataFrame]:
+    """Writes DataFrames to a folder of this run of ``job`` and reads them back."""
+    run, steps = new_run_dir(spark, job), count()
 
     def store(df: DataFrame) -> DataFrame:
-        path = f"{run}/{next(rounds)}"
+        path = f"{run}/{next(steps)}"
         df.write.parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 
-    return influence.mention_influence(TableSet(spark, root).posts(), store)
+    return store
+
+
+def mention_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts ranked by the rank of the accounts that mention them."""
+    return influence.mention_influence(TableSet(spark, root).posts(), _store(spark, "mention_influence"))
 
 
 def learned_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """The sentiment of every post by a classifier that learns from the scored ones."""
     t = TableSet(spark, root)
     return learned.learned_sentiment(t.posts(), t.scorer())
+
+
+def sentiment_shift_words(spark: SparkSession, root: str) -> DataFrame:
+    """The words that push each day's sentiment above or below that of the week before."""
+    t = TableSet(spark, root)
+    return token_stats.sentiment_shift_words(t.posts(), t.scorer())
+
+
+def hashtag_associations(spark: SparkSession, root: str) -> DataFrame:
+    """Hashtags that go together, so that whoever tracks one learns of the others."""
+    return associations.hashtag_associations(TableSet(spark, root).posts(), _store(spark, "hashtag_associations"))
