@@ -23,7 +23,7 @@ from ..sources import serialized
 from ..sources.posts import POST_COLUMNS
 from ..sources.versioned import VersionedTable, in_buckets
 from ..streaming import jobs as stream
-from ..streaming import tables
+from ..streaming import sessions, tables
 from .catalog import DEFAULT_KEYWORD, DEFAULT_TOPIC, TableSet, new_run_dir
 
 # --- reading and typing ------------------------------------------------------
@@ -456,6 +456,13 @@ def stream_archive_messages(spark: SparkSession, root: str, run_folder: str | No
         *tables.MESSAGE_KEY, "key", "value", "timestamp", "timestampType", "day")
 
 
+def stream_account_sessions(spark: SparkSession, root: str, run_folder: str | None = None) -> DataFrame:
+    """The sessions in which each account of the message stream posts without a long pause."""
+    run = run_folder or new_run_dir(spark, "stream_account_sessions")
+    table = sessions.slot_table(spark, f"{run}/slots")
+    return sessions.stream_sessions(_message_stream(TableSet(spark, root)), table, f"{run}/checkpoint")
+
+
 def stream_keyword_window_counts(spark: SparkSession, root: str, keyword: str = DEFAULT_KEYWORD,
                                  run_folder: str | None = None) -> DataFrame:
     """Hourly posts and keyword hits of the message stream by post time."""
