@@ -10,12 +10,13 @@ fresh folder under the session's shared work root and return what it wrote.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approx, associations, influence, learned, post_store, quality, report, scoring, summaries, token_stats, upsert
+from ..operators import approx, associations, influence, learned, post_store, pseudonyms, quality, report, scoring, summaries, token_stats, upsert
 from ..operators import flags as flag_ops
 from ..sources import lexicon as lexicon_src
 from ..sources import messages as message_src
@@ -554,6 +555,18 @@ def learned_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return learned.learned_sentiment(t.posts(), t.scorer())
 
 
+def pseudonymous_posts(spark: SparkSession, root: str, secret: str | None = None, release: str | None = None) -> DataFrame:
+    """The post table written to the folder ``release``, without post ids and account names.
+
+    Runs with the same secret give the same pseudonyms. Without one, a new secret is used
+    and kept nowhere, so no later run can match this release.
+    """
+    release = release or f"{new_run_dir(spark, 'pseudonymous_posts')}/posts"
+    hidden = pseudonyms.pseudonymous_posts(TableSet(spark, root).posts(), secret or secrets.token_hex(32))
+    hidden.write.parquet(release)
+    return spark.read.schema(hidden.schema).parquet(release)
+
+
 def sentiment_shift_words(spark: SparkSession, root: str) -> DataFrame:
     """The words that push each day's sentiment above or below that of the week before."""
     t = TableSet(spark, root)
