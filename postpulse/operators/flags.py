@@ -8,7 +8,7 @@ lower-cased or trimmed). Null columns never hit. Flags are 'SI' or 'NO'.
 Term and keyword lists are small dimension tables. They are fetched with a
 checked row bound and compiled into substring tests, so flagging is a
 per-row projection: no join, no shuffle. A list beyond the bound is kept as a
-``TermTable`` and matched with joins instead (``term_join``), with the same
+``TermTable`` and looked up as a whole instead (``term_join``), with the same
 flags; the operators here accept either form.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import flag_value, text_or_tags_hit
-from .term_join import LABELS, TermTable, literal_array, with_any_hit, with_hit_labels, with_label_rows
+from .term_join import LABELS, TermTable, fits_into_tasks, literal_array, with_any_hit, with_hit_labels, with_label_rows
 
 # Largest term or keyword list compiled into a plan.
 MAX_TERMS = 5_000
@@ -196,9 +196,13 @@ def subscriber_matches(posts: DataFrame, subscriptions: DataFrame) -> DataFrame:
     tracks, with how many of their terms do.
 
     Posts are matched once with the distinct terms of all subscribers, however
-    many track a term, and the hits are then handed to the subscribers.
+    many track a term, and the hits are then handed to the subscribers. The rows
+    of an id are brought together once, as lists of hits, and stay so.
     """
     tracked = subscriptions.where(F.col("subscriber").isNotNull() & F.col("term").isNotNull()).select("subscriber", "term").distinct()
     terms = TermTable(tracked.select(F.col("term").alias("label"), "term").distinct(), ())
-    hits = with_hit_labels(posts.select("id", "text", "hashtags"), terms).select("id", F.explode(LABELS).alias("term")).distinct()
+    found = with_hit_labels(posts.select("id", "text", "hashtags"), terms).select("id", LABELS).repartition("id")
+    hits = found.select("id", F.explode(LABELS).alias("term")).distinct()
+    if fits_into_tasks(tracked, "subscriber", "term"):
+        tracked = F.broadcast(tracked)
     return hits.join(tracked, "term").groupBy("subscriber", "id").agg(F.count(F.lit(1)).alias("terms"))

@@ -1,8 +1,12 @@
-"""Exact substring hits against a term table too large to compile into a plan.
+"""Exact hits of terms from a table too large to compile into a plan.
 
 Small term lists become literal ``contains`` tests in one projection (see
 ``flags``). A list with thousands of terms would put thousands of tests on
-every row, so it is matched with joins instead, with the same result:
+every row. A table of up to ``BROADCAST_BYTES``, counted beforehand, is sent to the
+tasks instead, which look all terms up at once in a batch of rows
+(``functions.term_finder``). This too is a projection: no join, no shuffle.
+
+A larger table is matched with joins, with the same result:
 
 1. the distinct lower-cased texts and, separately, the distinct lower-cased
    hashtags are collected (partial aggregation per executor first, so a text
@@ -17,12 +21,8 @@ A start is the first characters of a term, as many as the largest of
 ``START_CHARS`` that it has, or a shorter term itself. So the work per distinct
 string is its length times a dozen at most instead of its length times the number
 of terms. Terms may have any length, and long ones that begin alike, such as
-links, still differ in their starts.
-
-A term table of up to ``BROADCAST_BYTES``, counted beforehand, is sent to all
-executors, and substrings that start no term are dropped where they are made. A
-larger one is joined by sorting. A substring travels with an 8-byte key in place
-of its string, and the substrings themselves are never broadcast.
+links, still differ in their starts. A substring travels with an 8-byte key in
+place of its string, and the substrings themselves are never broadcast.
 """
 
 from __future__ import annotations
@@ -31,12 +31,15 @@ import json
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.term_finder import TermFinder
+
 # Lengths of the starts that are looked up before whole terms are compared.
 START_CHARS = (32, 20, 14, 10, 8, 6)
-# Largest term table that is sent to every executor.
+# Largest term table that is sent to the tasks.
 BROADCAST_BYTES = 32 << 20
 # Most labels (topics, keywords) that every row can be reported for.
 MAX_LABELS = 1_000_000
@@ -120,34 +123,67 @@ def substring_rows(strings: DataFrame, lengths: list[int], window: int = WINDOW)
     return cut.where(F.length("__p.term") == F.col("__p.k")).select("key", F.col("__p.term").alias("term"))
 
 
+def fits_into_tasks(table: DataFrame, *columns: str, broadcast_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether the string columns of a table are short enough in all to be sent to every task."""
+    size = table.agg(F.sum(sum((F.octet_length(c) for c in columns), F.lit(64)))).head()[0]
+    return (size or 0) <= broadcast_bytes
+
+
+def term_finder(terms: TermTable, broadcast_bytes: int = BROADCAST_BYTES) -> TermFinder | None:
+    """The terms in the form that tasks look them up in; none if there are too many."""
+    if not fits_into_tasks(terms.table, "label", "term", "term", broadcast_bytes=broadcast_bytes):
+        return None
+    return TermFinder(terms.table.select(F.col("term").cast("binary"), F.col("label").cast("binary")).collect())
+
+
+def found_labels(finder: TermFinder, *columns: str) -> Column:
+    """The labels of all terms that stand in any of the string columns, each tested on its own."""
+
+    @F.arrow_udf("array<binary>")
+    def labels(*texts: pa.Array) -> pa.Array:
+        found: list[set[bytes]] = [set() for _ in range(len(texts[0]))]
+        for column in texts:
+            finder.add_labels(column.to_pylist(), found)
+        return pa.array([sorted(row) for row in found], pa.list_(pa.binary()))
+
+    # Spark repeats deterministic functions in the filters that it infers, which would search every row twice.
+    once = labels.asNondeterministic()
+    return once(*[F.col(c).cast("binary") for c in columns]).cast("array<string>")
+
+
 def string_labels(strings: DataFrame, terms: TermTable, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """(s, labels): for each distinct string that hits, the labels it hits.
 
     Strings that share a key only share the terms they are tested for.
     """
+    finder = term_finder(terms, broadcast_bytes)
+    if finder:
+        return strings.select("s", found_labels(finder, "s").alias(LABELS)).where(F.size(LABELS) > 0)
     table = terms.table.withColumn("start", term_start())
-    size, lengths = table.agg(
-        F.coalesce(F.sum(F.octet_length("label") + 2 * F.octet_length("term") + 64), F.lit(0)), F.collect_set(F.length("start"))).head()
-    table = F.broadcast(table) if size <= broadcast_bytes else table.hint("merge")
+    lengths = table.agg(F.collect_set(F.length("start"))).head()[0]
     keyed = strings.select(F.xxhash64("s").alias("key"), "s")
-    found = substring_rows(keyed, sorted(lengths)).withColumnRenamed("term", "start").join(table, "start")
+    found = substring_rows(keyed, sorted(lengths)).withColumnRenamed("term", "start").join(table.hint("merge"), "start")
     found = found.groupBy("key").agg(F.collect_set(F.struct("term", "label")).alias("found"))
     contained = F.filter("found", lambda x: F.contains(F.col("s"), x["term"]))
     hits = found.join(keyed.hint("merge"), "key").select("s", F.array_distinct(F.transform(contained, lambda x: x["label"])).alias(LABELS))
     return hits.where(F.size(LABELS) > 0)
 
 
-def with_hit_labels(df: DataFrame, terms: TermTable, text: str = "text", hashtags: str = "hashtags") -> DataFrame:
+def with_hit_labels(df: DataFrame, terms: TermTable, text: str = "text", hashtags: str = "hashtags",
+                    broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """``df`` with an array column of the labels whose terms its lower-cased
     text or lower-cased hashtags contain (each column tested on its own, as
     the literal tests do). Null columns hit nothing; every row is kept."""
     staged = df.withColumn("__lt", F.lower(F.col(text))).withColumn("__lh", F.lower(F.col(hashtags)))
+    finder = term_finder(terms, broadcast_bytes)
+    if finder:
+        return staged.select(*[F.col(c) for c in df.columns], found_labels(finder, "__lt", "__lh").alias(LABELS))
 
     def labels_of(column: str, name: str) -> DataFrame:
         # Each join gets the labels of its own column's distinct strings, so
         # every text and every hashtag string is cut into substrings once.
         strings = staged.select(F.col(column).alias("s")).where(F.col("s").isNotNull()).distinct()
-        return string_labels(strings, terms).select(F.col("s").alias(column), F.col(LABELS).alias(name))
+        return string_labels(strings, terms, broadcast_bytes).select(F.col("s").alias(column), F.col(LABELS).alias(name))
 
     by_text = labels_of("__lt", "__text_labels")
     by_tags = labels_of("__lh", "__tag_labels")

@@ -167,6 +167,38 @@ def test_substrings_are_never_broadcast(spark, posts):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_listed_terms_are_found_without_a_shuffle(spark, posts):
+    """Long lists of terms once made every text travel several times, cut into substrings."""
+    terms = TermTable.of(spark.createDataFrame([(t,) for t in LINKS], "term string"), "term", "term")
+    plan = term_join.with_hit_labels(posts, terms)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Generate" not in plan
+    # Explode makes Spark infer filters on the labels; the search still runs once.
+    rows = term_join.with_hit_labels(posts, terms).select("id", F.explode(term_join.LABELS))
+    assert rows._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_joined_terms_match_those_sent_to_tasks(spark, posts):
+    table = topic_table(spark, TOPICS)
+
+    def found(limit):
+        rows = term_join.with_hit_labels(posts, table, broadcast_bytes=limit).collect()
+        return sorted((r.id, r.text or "", sorted(r[term_join.LABELS])) for r in rows)
+
+    assert found(0) == found(term_join.BROADCAST_BYTES)
+
+
+def test_subscribers_get_each_post_once(spark):
+    """Repeated ids and rows, nulls, terms as stored, and terms shared by subscribers; all made up."""
+    posts = spark.createDataFrame(
+        [(1, "The Derby at a.b", "#Metro"), (1, "no more", None), (1, "no more", None), (2, None, "derby"), (3, None, None), (4, "axb", "")],
+        "id long, text string, hashtags string")
+    wanted = {"ann": ["derby", "more", "a.b", "Derby"], "bo": ["derby", "metro "], "cy": [""], "di": ["metro"]}
+    rows = [(who, term) for who, terms in wanted.items() for term in terms] * 2
+    got = flags.subscriber_matches(posts, spark.createDataFrame(rows, "subscriber string, term string")).collect()
+    assert sorted(map(tuple, got)) == [
+        ("ann", 1, 3), ("ann", 2, 1), ("bo", 1, 1), ("bo", 2, 1), ("cy", 1, 1), ("cy", 2, 1), ("cy", 4, 1), ("di", 1, 1)]
+
+
 def test_long_watch_lists(spark, posts):
     """Every row is reported for each of 60,000 keywords."""
     keywords = spark.range(60_000).select(F.concat(F.lit("keyword "), "id").alias("keyword")).union(
