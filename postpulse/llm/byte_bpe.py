@@ -16,9 +16,12 @@ import base64
 import functools
 import hashlib
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +32,8 @@ from postpulse.llm.tables import whole_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters encoded at a time, more where no safe boundary follows.
 CHUNK_CHARS = 100_000
+#: Ids a task gathers before it passes them on; a text's own ids stay together.
+IDS_AT_A_TIME = 250_000
 #: White space as the split pattern sees it (Unicode White_Space).
 _SPACES = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 _LONG_SPACES = re.compile(f"[{_SPACES}]{{1000,}}")
@@ -63,22 +68,46 @@ def safe_chunks(text: str, chars: int = CHUNK_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def encode(enc: tiktoken.Encoding, text: str, chars: int = CHUNK_CHARS) -> list[int]:
-    """The ids tiktoken gives for the whole text, without special tokens."""
-    ids: list[int] = []
+def encoded_chunks(enc: tiktoken.Encoding, text: str, chars: int = CHUNK_CHARS) -> Iterator[list[int]]:
+    """The ids of the whole text, some at a time."""
     start = 0
     for run in _LONG_SPACES.finditer(text) if len(text) >= 1000 else ():
         # Before other text, a run leaves its last character to the next match.
         end = run.end() - (run.end() < len(text))
         for chunk in safe_chunks(text[start:run.start()], chars):
-            ids += enc.encode_ordinary(chunk)
-        ids += enc._encode_single_piece(text[run.start():end])
+            yield enc.encode_ordinary(chunk)
+        yield enc._encode_single_piece(text[run.start():end])
         start = end
     for chunk in safe_chunks(text[start:], chars):
-        ids += enc.encode_ordinary(chunk)
+        yield enc.encode_ordinary(chunk)
+
+
+def encode(enc: tiktoken.Encoding, text: str, chars: int = CHUNK_CHARS) -> list[int]:
+    """The ids tiktoken gives for the whole text, without special tokens."""
+    ids: list[int] = []
+    for chunk in encoded_chunks(enc, text, chars):
+        ids += chunk
     return ids
 
 
+def id_arrays(enc: tiktoken.Encoding, texts: Iterable[pa.StringScalar], most: int = IDS_AT_A_TIME) -> Iterator[pa.ListArray]:
+    """The ids of every text, in arrays that end once they hold ``most`` ids.
+
+    A list of Python's integers takes about nine times the memory of the ids, so
+    only one chunk of a text is ever held as such a list.
+    """
+    ids, ends = array("i"), array("i", [0])
+    for text in texts:
+        for chunk in encoded_chunks(enc, text.as_py()):
+            ids.extend(chunk)
+        ends.append(len(ids))
+        if len(ids) >= most:
+            yield pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
+            ids, ends = array("i"), array("i", [0])
+    if len(ends) > 1:
+        yield pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
+
+
 def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
     """``doc_id`` and the token ids (``ids``, an int array) of every document.
 
@@ -86,10 +115,11 @@ def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
     columns are ignored.
     """
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         enc = encoding(ranks)
-        return pd.Series([encode(enc, text) for text in texts], dtype=object)
+        for texts in batches:
+            yield from id_arrays(enc, texts)
 
     return docs.select("doc_id", ids(whole_text()).alias("ids"))
 

@@ -6,8 +6,10 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,6 +121,23 @@ def test_long_texts_are_cut_where_ids_stay(ranks):
     assert len(byte_bpe.encode(enc, " " * 1_000_000 + "x")) > 0
 
 
+def test_ids_of_many_texts_take_little_memory(spark, ranks):
+    enc, rng = byte_bpe.encoding(ranks), random.Random(5)
+    texts = [sentence(rng, rng.randrange(800)) if i % 9 else "" for i in range(1000)]
+    want = [enc.encode_ordinary(t) for t in texts]
+    assert sum(map(len, want)) > 3 * byte_bpe.IDS_AT_A_TIME
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert [r.ids for r in byte_bpe.encode_documents(docs, ranks).orderBy("doc_id").collect()] == want
+    column = pa.array(texts)
+    tracemalloc.start()
+    try:
+        assert sum(len(part) for part in byte_bpe.id_arrays(enc, column)) == len(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * sum(map(len, want))  # bytes: less than the ids themselves take
+
+
 def test_edited_counts_equal_full_counts(spark, ranks):
     enc, rng = byte_bpe.encoding(ranks), random.Random(3)
     pieces = ["a", "the ", "'s", " ", "  ", "\n", "é", "12", "!", "word ", " of"]
